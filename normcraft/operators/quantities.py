@@ -76,7 +76,7 @@ def _key_lookup(norms: DataFrame) -> DataFrame:
 _NORM_JOIN = [("boq_file", "l_file"), ("item_key", "l_item"), ("rsrc_key", "l_rsrc")]
 
 
-def equipment_units_report(rows: DataFrame, norms: DataFrame) -> DataFrame:
+def equipment_units_report(rows: DataFrame, norms: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Material rows, then every equipment row once per matching norm line with its
     calculated units.
 
@@ -84,9 +84,10 @@ def equipment_units_report(rows: DataFrame, norms: DataFrame) -> DataFrame:
     norm lines. An equipment row matching no line appears once with a null norm.
     calc_ok is true when both the norm and the budgeted material total are present
     (a material group of nothing but junk totals 0 and counts as present). Labor and
-    other rows are not part of the report.
+    other rows are not part of the report. ``carry`` names extra row columns to keep
+    at the end (for example proj_id and data_date for trends).
     """
-    base = ["row_ord", "source_file", "task_key", "rsrc_key", "type_clean", "item_key", *UNITS]
+    base = ["row_ord", "source_file", "task_key", "rsrc_key", "type_clean", "item_key", *UNITS, *carry]
     equipment = rows.filter(F.col("type_key") == NONLABOR).select(*base, "boq_file")
     with_totals = attach_material_totals(equipment, material_totals(rows))
     lines = _norm_lines_lookup(norms)
@@ -114,6 +115,7 @@ def equipment_units_report(rows: DataFrame, norms: DataFrame) -> DataFrame:
         F.col("norm").cast("double"),
         *(F.col(f"calc_{u}").cast("double") for u in UNITS),
         F.col("calc_ok").cast("boolean"),
+        *carry,
     )
 
 
