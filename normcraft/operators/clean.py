@@ -1,9 +1,12 @@
 """Cleaning of raw export rows and norm lines, done once per job.
 
-Raw assignment rows may arrive twice (delivery copies share ``row_ord`` and are
-identical in every column); each job counts them once. Dropping them is a shuffle
-on ``row_ord``, which spreads evenly whatever the skew of exports or activities,
-and it happens after column pruning so only the needed columns move.
+Raw assignment rows may arrive twice: delivery copies share ``row_ord`` and are
+identical in every column, and each job counts them once. The copies are removed
+by a DISTINCT over only the columns the job needs: every column is a grouping key
+of a plain hash aggregate (partial on the map side, then one shuffle whose hash
+includes ``row_ord``, so it spreads evenly whatever the skew of exports or
+activities). Keying on ``row_ord`` alone would keep first() of every other column,
+which Spark can only run as a sort-based aggregate.
 """
 
 from __future__ import annotations
@@ -18,9 +21,18 @@ MEASURES = ("target_qty", "act_qty", "remain_qty")
 UNITS = ("budgeted", "actual", "remaining")
 
 
-def dedupe_copies(assignments: DataFrame) -> DataFrame:
-    """One row per ``row_ord``; copies are identical so any one may stand for all."""
-    return assignments.dropDuplicates(["row_ord"])
+# Columns the calculators and reports work from.
+WORK_COLUMNS = (
+    "row_ord", "source_file", "proj_id", "data_date", "task_id", "rsrc_id", "TASK__status_code",
+    "rsrc_type", "user_field_130", "target_cost", "act_cost", "remain_cost",
+    "target_qty", "act_qty", "remain_qty",
+)
+
+
+def dedupe_copies(assignments: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """One row per ``row_ord`` (copies are identical), keeping ``columns`` (all if None)."""
+    rows = assignments.select(*columns) if columns else assignments
+    return rows.distinct()
 
 
 def with_keys(rows: DataFrame) -> DataFrame:
@@ -29,24 +41,25 @@ def with_keys(rows: DataFrame) -> DataFrame:
     task_key, rsrc_key, item_key: keys stripped of white space, case kept.
     type_key: lower-cased clean type; type_clean: clean type with its case.
     budgeted, actual, remaining: quantities parsed as numbers (junk is null).
+    Only the derived columns whose source column is present are added.
     """
-    return rows.withColumns(
-        {
-            "task_key": clean_text("task_id"),
-            "rsrc_key": clean_text("rsrc_id"),
-            "item_key": clean_text("user_field_130"),
-            "type_clean": clean_text("rsrc_type"),
-            "type_key": fold_type("rsrc_type"),
-            "budgeted": parse_number("target_qty"),
-            "actual": parse_number("act_qty"),
-            "remaining": parse_number("remain_qty"),
-        }
-    )
-
-
-def clean_assignments(assignments: DataFrame) -> DataFrame:
-    """Deduplicated assignment rows with clean keys and parsed units."""
-    return with_keys(dedupe_copies(assignments))
+    derived = {
+        "task_key": ("task_id", clean_text),
+        "rsrc_key": ("rsrc_id", clean_text),
+        "item_key": ("user_field_130", clean_text),
+        "type_clean": ("rsrc_type", clean_text),
+        "type_key": ("rsrc_type", fold_type),
+        "budgeted": ("target_qty", parse_number),
+        "actual": ("act_qty", parse_number),
+        "remaining": ("remain_qty", parse_number),
+    }
+    present = set(rows.columns)
+    return rows.withColumns({k: fn(src) for k, (src, fn) in derived.items() if src in present})
+
+
+def clean_assignments(assignments: DataFrame, columns: tuple[str, ...] | None = WORK_COLUMNS) -> DataFrame:
+    """Deduplicated assignment rows (``columns`` only) with clean keys and parsed units."""
+    return with_keys(dedupe_copies(assignments, columns))
 
 
 def with_norm_set(rows: DataFrame, projects: DataFrame) -> DataFrame:

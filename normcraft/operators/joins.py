@@ -27,15 +27,28 @@ def null_safe_keys(pairs: Sequence[tuple[str, str]]) -> Column:
 
 
 def broadcast_bounded(
-    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, bound: DataFrame | None = None
+    df: DataFrame,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    bound: DataFrame | None = None,
+    rows: int | None = None,
 ) -> DataFrame:
     """Broadcast ``df`` only when a row count proves it small; otherwise return it as is.
 
-    ``bound`` is a cheap-to-count table whose row count bounds ``df``'s (for example
-    the export listing bounds any per-export result). The check reads at most
-    ``max_rows + 1`` rows. Without the proof the planner keeps a shuffle join, which
-    AQE may still turn into a broadcast from runtime statistics.
+    The proof is, in order of preference: ``rows``, an already known upper bound on
+    its row count (e.g. the size of the norm table every norm lookup is derived
+    from); the row count of ``bound``, a cheap-to-count table bounding ``df`` (the
+    export listing bounds any per-export result); or a count of ``df`` itself that
+    reads at most ``max_rows + 1`` rows. Without the proof the planner keeps a
+    shuffle join, which AQE may still turn into a broadcast from runtime statistics.
     """
-    probe = df if bound is None else bound
-    n = probe.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    if rows is None:
+        probe = df if bound is None else bound
+        rows = probe.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df
+
+
+def row_bound(df: DataFrame) -> int:
+    """Row count of a table used as a size bound for lookups derived from it.
+
+    For a plain Parquet scan Spark answers this from file footers."""
+    return df.count()

@@ -3,15 +3,20 @@
     units(activity, item, resource) = SUM(material units of the activity and item)
                                       * norm(item, resource)
 
-applied separately to budgeted, actual and remaining units. Totals are computed
-before any join (partial aggregation collapses hot activities on the map side), and
-the norm lookups are broadcast, so the only row-level shuffle is the join of
-equipment rows to their activity totals; AQE splits it when one activity is hot.
+applied separately to budgeted, actual and remaining units.
+
+Plan shape, the same for every calculator: the deduplicated rows feed one
+aggregate (partial aggregation collapses hot activities on the map side) and one
+linear chain: a shuffle join of every row to its (run, task, item) aggregate, then
+broadcast joins to the norm lookups, then a projection. Nothing branches after the
+shuffle join, so no exchange is computed twice; AQE splits the join's partitions
+when one activity is hot, and the norm lookups (small, bounded by the size of the
+norm table) never shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from normcraft.functions.text import MATERIAL, NONLABOR
@@ -20,6 +25,11 @@ from normcraft.operators.joins import broadcast_bounded, null_safe_keys
 from normcraft.operators.norms import norm_key_summary
 
 RUN_KEY = ("source_file", "task_key", "item_key")
+_NORM_JOIN = [("boq_file", "l_file"), ("item_key", "l_item"), ("rsrc_key", "l_rsrc")]
+
+
+def _is(kind: str) -> Column:
+    return F.coalesce(F.col("type_key") == kind, F.lit(False))
 
 
 def material_totals(rows: DataFrame, keys: tuple[str, ...] = RUN_KEY) -> DataFrame:
@@ -27,14 +37,19 @@ def material_totals(rows: DataFrame, keys: tuple[str, ...] = RUN_KEY) -> DataFra
 
     A group whose values are all missing totals 0; a group that does not exist has
     no row (so a lookup of it is null). ``rows`` counts the group's rows.
+
+    The sums are conditional rather than behind a filter, so the aggregate reads the
+    same rows as the rest of the job and shares its deduplication exchange.
     """
-    return (
-        rows.filter(F.col("type_key") == MATERIAL)
-        .groupBy(*keys)
-        .agg(
-            *(F.coalesce(F.sum(u), F.lit(0.0)).alias(f"mat_{u}") for u in UNITS),
-            F.count("*").alias("rows"),
-        )
+    material = F.col("type_key") == MATERIAL
+    agg = rows.groupBy(*keys).agg(
+        F.count_if(material).alias("rows"),
+        *(F.sum(F.when(material, F.col(u))).alias(f"_sum_{u}") for u in UNITS),
+    )
+    return agg.filter(F.col("rows") > 0).select(
+        *keys,
+        *(F.coalesce(F.col(f"_sum_{u}"), F.lit(0.0)).alias(f"mat_{u}") for u in UNITS),
+        "rows",
     )
 
 
@@ -47,36 +62,39 @@ def attach_material_totals(rows: DataFrame, totals: DataFrame, how: str = "left"
     return joined.drop(*(f"t_{k}" for k in RUN_KEY))
 
 
-def _norm_lines_lookup(norms: DataFrame) -> DataFrame:
+def norm_bound(norms: DataFrame, norm_rows: int | None) -> int:
+    """Row count bounding every lookup derived from the norm lines."""
+    return norm_rows if norm_rows is not None else norms.count()
+
+
+def key_lookup(norms: DataFrame, norm_rows: int | None = None) -> DataFrame:
+    """Broadcast lookup per norm key: lines, last/first norm, last line ordinal."""
     return broadcast_bounded(
-        norms.select(
+        norm_key_summary(norms).select(
             F.col("boq_file").alias("l_file"),
             F.col("n_item").alias("l_item"),
             F.col("n_rsrc").alias("l_rsrc"),
-            "norm_ord",
-            F.col("n_norm").alias("norm"),
-        )
+            "lines", "last_norm", "first_norm", "last_norm_ord",
+        ),
+        rows=norm_bound(norms, norm_rows),
     )
 
 
-def _key_lookup(norms: DataFrame) -> DataFrame:
+def _line_lookup(norms: DataFrame, norm_rows: int | None) -> DataFrame:
     return broadcast_bounded(
-        norm_key_summary(norms).select(
+        norms.select(
             F.col("boq_file").alias("l_file"),
             F.col("n_item").alias("l_item"),
             F.col("n_rsrc").alias("l_rsrc"),
-            "lines",
-            "last_norm",
-            "first_norm",
-            "last_norm_ord",
-        )
+            "norm_ord",
+            F.col("n_norm").alias("norm"),
+        ),
+        rows=norm_bound(norms, norm_rows),
     )
 
 
-_NORM_JOIN = [("boq_file", "l_file"), ("item_key", "l_item"), ("rsrc_key", "l_rsrc")]
-
-
-def equipment_units_report(rows: DataFrame, norms: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def equipment_units_report(rows: DataFrame, norms: DataFrame, carry: tuple[str, ...] = (),
+                           norm_rows: int | None = None) -> DataFrame:
     """Material rows, then every equipment row once per matching norm line with its
     calculated units.
 
@@ -87,22 +105,13 @@ def equipment_units_report(rows: DataFrame, norms: DataFrame, carry: tuple[str,
     other rows are not part of the report. ``carry`` names extra row columns to keep
     at the end (for example proj_id and data_date for trends).
     """
-    base = ["row_ord", "source_file", "task_key", "rsrc_key", "type_clean", "item_key", *UNITS, *carry]
-    equipment = rows.filter(F.col("type_key") == NONLABOR).select(*base, "boq_file")
-    with_totals = attach_material_totals(equipment, material_totals(rows))
-    lines = _norm_lines_lookup(norms)
-    eq = with_totals.join(lines, null_safe_keys(_NORM_JOIN), "left")
-    eq = eq.select(
-        *base,
-        "norm_ord",
-        *(f"mat_{u}" for u in UNITS),
-        "norm",
-        *((F.col(f"mat_{u}") * F.col("norm")).alias(f"calc_{u}") for u in UNITS),
-        (F.col("norm").isNotNull() & F.col("mat_budgeted").isNotNull()).alias("calc_ok"),
-    )
-    material = rows.filter(F.col("type_key") == MATERIAL).select(*base)
-    report = material.unionByName(eq, allowMissingColumns=True)
-    return report.select(
+    base = ["row_ord", "source_file", "task_key", "rsrc_key", "type_clean", "type_key", "item_key", *UNITS, *carry]
+    rows = rows.filter(_is(MATERIAL) | _is(NONLABOR)).select(*base, "boq_file")
+    joined = attach_material_totals(rows, material_totals(rows))
+    eq = _is(NONLABOR)
+    joined = joined.join(_line_lookup(norms, norm_rows), null_safe_keys(_NORM_JOIN) & eq, "left")
+    when_eq = lambda c: F.when(eq, c)
+    return joined.select(
         "row_ord",
         F.col("norm_ord").cast("bigint"),
         "source_file",
@@ -111,40 +120,41 @@ def equipment_units_report(rows: DataFrame, norms: DataFrame, carry: tuple[str,
         F.col("type_clean").alias("rsrc_type"),
         F.col("item_key").alias("boq_item"),
         *(F.col(u).alias(f"{u}_units") for u in UNITS),
-        *(F.col(f"mat_{u}").cast("double") for u in UNITS),
-        F.col("norm").cast("double"),
-        *(F.col(f"calc_{u}").cast("double") for u in UNITS),
-        F.col("calc_ok").cast("boolean"),
+        *(when_eq(F.col(f"mat_{u}")).alias(f"mat_{u}") for u in UNITS),
+        when_eq(F.col("norm")).alias("norm"),
+        *(when_eq(F.col(f"mat_{u}") * F.col("norm")).alias(f"calc_{u}") for u in UNITS),
+        when_eq(F.col("norm").isNotNull() & F.col("mat_budgeted").isNotNull()).alias("calc_ok"),
         *carry,
     )
 
 
-def equipment_norm_matches(rows: DataFrame, norms: DataFrame) -> DataFrame:
+def equipment_norm_matches(rows: DataFrame, norms: DataFrame, norm_rows: int | None = None) -> DataFrame:
     """Equipment rows with the line count and norms of their norm key (0 lines if none)."""
-    keys = _key_lookup(norms)
-    eq = rows.filter(F.col("type_key") == NONLABOR)
-    joined = eq.join(keys, null_safe_keys(_NORM_JOIN), "left")
+    eq = rows.filter(_is(NONLABOR))
+    joined = eq.join(key_lookup(norms, norm_rows), null_safe_keys(_NORM_JOIN), "left")
     return joined.withColumn("lines", F.coalesce("lines", F.lit(0))).drop("l_file", "l_item", "l_rsrc")
 
 
-def ambiguous_runs(rows: DataFrame, norms: DataFrame) -> DataFrame:
-    """Runs (source files) with an equipment row matching two or more norm lines.
+def ambiguous_runs(rows: DataFrame, norms: DataFrame, norm_rows: int | None = None) -> DataFrame:
+    """Equipment rows matching two or more norm lines; their runs cannot be recalculated
+    in place, since replacing units needs exactly one norm per row.
 
-    Replacing units in place needs exactly one norm per row, so such runs are
-    rejected. Returns source_file, the offending row_ord, its keys and line count.
+    Whether a run is ambiguous does not depend on delivery copies, so ``rows`` may be
+    the raw rows with keys (no deduplication shuffle). Returns source_file, the
+    offending row_ord, its keys and line count.
     """
-    return equipment_norm_matches(rows, norms).filter(F.col("lines") >= 2).select(
+    return equipment_norm_matches(rows, norms, norm_rows).filter(F.col("lines") >= 2).select(
         "source_file", "row_ord", "task_key", "rsrc_key", "item_key", "lines"
     )
 
 
-def recalculated_equipment(rows: DataFrame, norms: DataFrame, norm_col: str = "last_norm") -> DataFrame:
-    """Equipment rows with units = material total x the key's norm (null if either is missing).
-
-    Also returns the exported units as old_budgeted/old_actual/old_remaining.
-    """
-    eq = equipment_norm_matches(rows, norms)
-    eq = attach_material_totals(eq, material_totals(rows))
+def recalculated_equipment(rows: DataFrame, norms: DataFrame, norm_col: str = "last_norm",
+                           norm_rows: int | None = None) -> DataFrame:
+    """Equipment rows with units = material total x the key's norm (null if either is
+    missing), the exported units kept as old_budgeted/old_actual/old_remaining."""
+    joined = attach_material_totals(rows.filter(_is(MATERIAL) | _is(NONLABOR)), material_totals(rows))
+    eq = joined.filter(_is(NONLABOR)).join(key_lookup(norms, norm_rows), null_safe_keys(_NORM_JOIN), "left")
+    eq = eq.withColumn("lines", F.coalesce("lines", F.lit(0))).drop("l_file", "l_item", "l_rsrc")
     return eq.withColumns(
         {
             **{f"old_{u}": F.col(u) for u in UNITS},
@@ -159,39 +169,40 @@ ASSIGNMENT_COLUMNS = (
     "rsrc__rsrc_name", "target_cost", "act_cost", "remain_cost", "target_qty",
     "act_qty", "remain_qty", "user_field_130", "user_field_131", "delete_record_flag",
 )
+_RECLEANED = ("task_id", "rsrc_id", "rsrc_type", "user_field_130", "target_qty", "act_qty", "remain_qty")
 
 
-def recalculate_nonlabor(rows: DataFrame, norms: DataFrame, runs_bound: DataFrame | None = None) -> DataFrame:
+def recalculate_nonlabor(rows: DataFrame, norms: DataFrame, runs_bound: DataFrame | None = None,
+                         norm_rows: int | None = None, rejected: DataFrame | None = None) -> DataFrame:
     """Replace the units of every equipment row with material totals times its norm.
 
     One row per assignment row, export column names. Equipment rows get the product
     even where it is missing (a failed lookup erases the old value). Other rows keep
     their parsed numbers. Keys and type are output clean. Runs with an equipment row
-    matching several norm lines are rejected: none of their rows are returned (see
-    ``ambiguous_runs``). ``runs_bound`` (e.g. the export listing) bounds the number
-    of runs so the rejected list can be broadcast.
+    matching several norm lines are rejected: none of their rows are returned.
+    ``rejected`` may give the runs to leave out (see ``ambiguous_runs``); by default
+    they are found from ``rows``. ``runs_bound`` (e.g. the export listing) bounds the
+    number of runs so the rejected list can be broadcast.
     """
-    rejected = ambiguous_runs(rows, norms).select(F.col("source_file").alias("r_file")).distinct()
-    rejected = broadcast_bounded(rejected, bound=runs_bound) if runs_bound is not None else rejected
-    eq = recalculated_equipment(rows, norms).filter(F.col("lines") <= 1)
-    others = rows.filter(~F.coalesce(F.col("type_key") == NONLABOR, F.lit(False)))
-    out_cols = [
-        F.col(c) for c in ASSIGNMENT_COLUMNS
-        if c not in ("task_id", "rsrc_id", "rsrc_type", "user_field_130", "target_qty", "act_qty", "remain_qty")
-    ]
-
-    def shape(df: DataFrame) -> DataFrame:
-        return df.select(
-            *out_cols,
-            F.col("task_key").alias("task_id"),
-            F.col("rsrc_key").alias("rsrc_id"),
-            F.col("type_clean").alias("rsrc_type"),
-            F.col("item_key").alias("user_field_130"),
-            F.col("budgeted").cast("double").alias("target_qty"),
-            F.col("actual").cast("double").alias("act_qty"),
-            F.col("remaining").cast("double").alias("remain_qty"),
-        )
-
-    combined = shape(others).unionByName(shape(eq))
-    kept = combined.join(rejected, F.col("source_file") == F.col("r_file"), "left_anti")
-    return kept.select(*ASSIGNMENT_COLUMNS)
+    if rejected is None:
+        rejected = ambiguous_runs(rows, norms, norm_rows)
+    rejected = rejected.select(F.col("source_file").alias("r_file")).distinct()
+    if runs_bound is not None:
+        rejected = broadcast_bounded(rejected, bound=runs_bound)
+    kept = rows.join(rejected, F.col("source_file") == F.col("r_file"), "left_anti")
+    joined = attach_material_totals(kept, material_totals(kept))
+    eq = _is(NONLABOR)
+    joined = joined.join(key_lookup(norms, norm_rows), null_safe_keys(_NORM_JOIN) & eq, "left")
+    units = {u: F.when(eq, F.col(f"mat_{u}") * F.col("last_norm")).otherwise(F.col(u)) for u in UNITS}
+    return joined.select(
+        *(
+            F.col(c) for c in ASSIGNMENT_COLUMNS if c not in _RECLEANED
+        ),
+        F.col("task_key").alias("task_id"),
+        F.col("rsrc_key").alias("rsrc_id"),
+        F.col("type_clean").alias("rsrc_type"),
+        F.col("item_key").alias("user_field_130"),
+        units["budgeted"].cast("double").alias("target_qty"),
+        units["actual"].cast("double").alias("act_qty"),
+        units["remaining"].cast("double").alias("remain_qty"),
+    ).select(*ASSIGNMENT_COLUMNS)

@@ -12,14 +12,22 @@ from pyspark.sql import functions as F
 from normcraft.functions.text import LABOR, NONLABOR
 from normcraft.operators import generate, quantities
 from normcraft.operators.clean import UNITS
+from normcraft.operators.joins import broadcast_bounded
 from normcraft.operators.validate import require_columns, NORM_COLUMNS, TYPED_NORM_COLUMNS
-from normcraft.plans.common import clean_rows, load, norms
+from normcraft.plans.common import clean_rows, keyed_rows, load, norm_rows, norms
+
+
+TOTALS_COLUMNS = (
+    "row_ord", "source_file", "proj_id", "task_id", "rsrc_id", "rsrc_type", "user_field_130",
+    "target_qty", "act_qty", "remain_qty",
+)
 
 
 def equipment_units_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Calculated equipment units next to each export's material and equipment rows."""
     t = load(spark, base_dir)
-    return quantities.equipment_units_report(clean_rows(t, with_sets=True), norms(t))
+    rows = clean_rows(t, with_sets=True, columns=TOTALS_COLUMNS)
+    return quantities.equipment_units_report(rows, norms(t), norm_rows=norm_rows(t))
 
 
 def recalculate_nonlabor(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -30,32 +38,36 @@ def recalculate_nonlabor(spark: SparkSession, base_dir: str) -> DataFrame:
     ``sources.storage.replace_runs``.
     """
     t = load(spark, base_dir)
-    return quantities.recalculate_nonlabor(clean_rows(t, with_sets=True), norms(t), runs_bound=t.export_files)
+    nm, n = norms(t), norm_rows(t)
+    rejected = quantities.ambiguous_runs(keyed_rows(t, with_sets=True), nm, n)
+    return quantities.recalculate_nonlabor(
+        clean_rows(t, with_sets=True, columns=None), nm, runs_bound=t.export_files, norm_rows=n, rejected=rejected
+    )
 
 
 def rejected_recalculation_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Equipment rows matching several norm lines, which block recalculation of their run."""
     t = load(spark, base_dir)
-    return quantities.ambiguous_runs(clean_rows(t, with_sets=True), norms(t))
+    return quantities.ambiguous_runs(clean_rows(t, with_sets=True), norms(t), norm_rows(t))
 
 
 def assign_nonlabor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Existing rows plus one 'Nonlabor' row per row and norm line of its item, recalculated."""
     t = load(spark, base_dir)
     require_columns(t.boq_norms, NORM_COLUMNS, "norm set")
-    return generate.assign_nonlabor(clean_rows(t, with_sets=True), norms(t))
+    return generate.assign_nonlabor(clean_rows(t, with_sets=True), norms(t), norm_rows(t))
 
 
 def assign_labor_nonlabor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Existing rows plus BOQ-typed generated rows, labor and equipment recalculated (0 on failure)."""
     t = load(spark, base_dir)
     require_columns(t.boq_norms, TYPED_NORM_COLUMNS, "norm set")
-    return generate.assign_labor_nonlabor(clean_rows(t, with_sets=True), norms(t))
+    return generate.assign_labor_nonlabor(clean_rows(t, with_sets=True), norms(t), norm_rows(t))
 
 
 def material_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Material units per export, activity and BOQ item."""
-    rows = clean_rows(load(spark, base_dir))
+    rows = clean_rows(load(spark, base_dir), columns=TOTALS_COLUMNS)
     return quantities.material_totals(rows).select(
         "source_file",
         F.col("task_key").alias("task_id"),
@@ -66,7 +78,7 @@ def material_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def activity_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each activity's status per export: the first non-null status in file order."""
-    rows = clean_rows(load(spark, base_dir))
+    rows = clean_rows(load(spark, base_dir), columns=("row_ord", "source_file", "task_id", "TASK__status_code"))
     return generate.activity_status(rows).select(
         "source_file", F.col("task_key").alias("task_id"), "status", "distinct_statuses"
     )
@@ -74,7 +86,7 @@ def activity_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _report(spark: SparkSession, base_dir: str) -> DataFrame:
     t = load(spark, base_dir)
-    return quantities.equipment_units_report(clean_rows(t, with_sets=True), norms(t))
+    return quantities.equipment_units_report(clean_rows(t, with_sets=True), norms(t), norm_rows=norm_rows(t))
 
 
 def calc_coverage_by_export(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -105,11 +117,11 @@ def unmatched_equipment_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def nonlabor_recalc_delta(spark: SparkSession, base_dir: str) -> DataFrame:
     """Old and recalculated units of each equipment row in runs that recalculate."""
     t = load(spark, base_dir)
-    rows = clean_rows(t, with_sets=True)
-    nm = norms(t)
-    rejected = quantities.ambiguous_runs(rows, nm).select(F.col("source_file").alias("r_file")).distinct()
-    eq = quantities.recalculated_equipment(rows, nm)
-    eq = eq.join(rejected, F.col("source_file") == F.col("r_file"), "left_anti")
+    nm, n = norms(t), norm_rows(t)
+    rejected = quantities.ambiguous_runs(keyed_rows(t, with_sets=True), nm, n)
+    rejected = broadcast_bounded(rejected.select(F.col("source_file").alias("r_file")).distinct(), bound=t.export_files)
+    rows = clean_rows(t, with_sets=True).join(rejected, F.col("source_file") == F.col("r_file"), "left_anti")
+    eq = quantities.recalculated_equipment(rows, nm, norm_rows=n)
     return eq.select(
         "row_ord", "source_file",
         F.col("task_key").alias("task_id"),
@@ -124,7 +136,7 @@ def nonlabor_recalc_delta(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _typed_output(spark: SparkSession, base_dir: str) -> DataFrame:
     t = load(spark, base_dir)
-    return generate.assign_labor_nonlabor(clean_rows(t, with_sets=True), norms(t))
+    return generate.assign_labor_nonlabor(clean_rows(t, with_sets=True), norms(t), norm_rows(t))
 
 
 def resource_demand_by_export(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from normcraft.operators.clean import clean_assignments, clean_norms, with_norm_set
+from normcraft.operators.clean import WORK_COLUMNS, clean_assignments, clean_norms, with_keys, with_norm_set
+from normcraft.operators.joins import row_bound
 from normcraft.sources.tables import PlanningTables
 
 
@@ -12,11 +13,28 @@ def load(spark: SparkSession, base_dir: str) -> PlanningTables:
     return PlanningTables.load(spark, base_dir)
 
 
-def clean_rows(tables: PlanningTables, with_sets: bool = False) -> DataFrame:
-    """Deduplicated, cleaned assignment rows, optionally with each run's norm set."""
-    rows = clean_assignments(tables.assignments)
+def clean_rows(tables: PlanningTables, with_sets: bool = False,
+               columns: tuple[str, ...] | None = WORK_COLUMNS) -> DataFrame:
+    """Deduplicated, cleaned assignment rows, optionally with each run's norm set.
+
+    ``columns`` are the raw columns kept (all when None); removing copies shuffles
+    exactly these, so jobs name the ones they need.
+    """
+    rows = clean_assignments(tables.assignments, columns)
+    return with_norm_set(rows, tables.projects) if with_sets else rows
+
+
+def keyed_rows(tables: PlanningTables, with_sets: bool = False) -> DataFrame:
+    """Cleaned rows without removing delivery copies, for checks that copies cannot
+    change (such as whether a run has an ambiguous norm match)."""
+    rows = with_keys(tables.assignments)
     return with_norm_set(rows, tables.projects) if with_sets else rows
 
 
 def norms(tables: PlanningTables) -> DataFrame:
     return clean_norms(tables.boq_norms)
+
+
+def norm_rows(tables: PlanningTables) -> int:
+    """Size of the norm table; it bounds every norm lookup a job broadcasts."""
+    return row_bound(tables.boq_norms)

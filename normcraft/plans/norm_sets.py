@@ -119,7 +119,7 @@ def type_spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every raw spelling of resource types, its folded form and whether it is known."""
     t = load(spark, base_dir)
     a = (
-        t.assignments.select("row_ord", "rsrc_type").dropDuplicates(["row_ord"])
+        t.assignments.select("row_ord", "rsrc_type").distinct()
         .groupBy(F.col("rsrc_type").alias("raw_type")).agg(F.count("*").alias("rows"))
         .withColumn("source_table", F.lit("assignments"))
         .withColumn("known", F.coalesce(fold_type("raw_type").isin("material", "labor", "nonlabor"), F.lit(False)))

@@ -42,7 +42,7 @@ def start_ingest(spark: SparkSession, landing_path: str, table_path: str, checkp
     stream = reader.parquet(landing_path)
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        rows = clean_landing_rows(batch.dropDuplicates(["row_ord"]))
+        rows = clean_landing_rows(batch.distinct())
         if path_exists(spark, table_path):
             files = rows.select("source_file").distinct()
             stored = spark.read.parquet(table_path).select("source_file", "row_ord").join(
