@@ -89,3 +89,38 @@ def test_batch_manifest_and_resume(spark, scratch_dir):
     assert len(again) == 2
     assert spark.read.parquet(os.path.join(out, "output")).count() == 19
     assert spark.read.parquet(os.path.join(out, "rejections")).count() == 1
+
+
+def test_norm_workbooks_land_with_sheet_headers(spark, scratch_dir):
+    import pandas as pd
+
+    from normcraft.operators.clean import clean_norms
+    from normcraft.sources.workbooks import read_norm_workbooks, workbook_bytes
+
+    # Made-up norm sheet with the usual headers, a padded item and a junk norm.
+    sheet = pd.DataFrame({
+        "BOQ Item No.": ["B1", " B1", "B3"],
+        "Resource ID": ["EQ1", "LB1", "EQ2"],
+        "Resource Type": ["Nonlabor", " labor ", "NONLABOR"],
+        "Qty/Unit (Norms)": [0.5, "2", "tbd"],
+    })
+    folder = os.path.join(scratch_dir, "norm-books")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "NS.xlsx"), "wb") as fh:
+        fh.write(workbook_bytes(sheet, "Norms"))
+    landed = read_norm_workbooks(spark, folder)
+    rows = sorted(clean_norms(landed).collect(), key=lambda r: r.norm_ord)
+    assert [(r.boq_file, r.n_item, r.n_rsrc, r.n_type, r.n_norm) for r in rows] == [
+        ("NS.xlsx", "B1", "EQ1", "Nonlabor", 0.5),
+        ("NS.xlsx", "B1", "LB1", "Labor", 2.0),
+        ("NS.xlsx", "B3", "EQ2", "Nonlabor", None),
+    ]
+
+
+def test_logical_names_round_trip(spark):
+    from normcraft.operators.schema import to_export_names, to_logical_names
+
+    df = spark.createDataFrame([("A1", "EQ1", 1.0, "x")], "task_id string, rsrc_id string, target_qty double, other string")
+    logical = to_logical_names(df)
+    assert logical.columns == ["Activity ID", "Resource ID", "Budgeted Units", "other"]
+    assert to_export_names(logical).columns == df.columns
