@@ -6,9 +6,13 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on. AQE re-plans joins and coalesces partitions at run
 # time and splits skewed join partitions (one export or activity can hold a third
-# of all rows); timestamps are UTC throughout.
+# of all rows); timestamps are UTC throughout; streaming aggregates keep one state
+# entry per group for as long as the stream runs, so state lives in RocksDB rather
+# than on the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",

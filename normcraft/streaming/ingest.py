@@ -34,21 +34,19 @@ def clean_landing_rows(df: DataFrame) -> DataFrame:
 
 
 def start_ingest(spark: SparkSession, landing_path: str, table_path: str, checkpoint_path: str,
-                 files_per_trigger: int | None = None) -> StreamingQuery:
+                 files_per_trigger: int = 1000) -> StreamingQuery:
     """Start the landing -> assignments table stream (append, no duplicates)."""
-    reader = spark.readStream.schema(ASSIGNMENTS_SCHEMA)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(ASSIGNMENTS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
     stream = reader.parquet(landing_path)
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
         rows = clean_landing_rows(batch.distinct())
         if path_exists(spark, table_path):
-            files = rows.select("source_file").distinct()
-            stored = spark.read.parquet(table_path).select("source_file", "row_ord").join(
-                files, "source_file", "left_semi"
-            )
-            rows = rows.join(stored.select("row_ord"), "row_ord", "left_anti")
+            # The export files of one micro-batch are few (bounded by the files per
+            # trigger), so they are listed to prune the stored table to their partitions.
+            files = [r.source_file for r in rows.select("source_file").distinct().collect()]
+            stored = spark.read.parquet(table_path).filter(F.col("source_file").isin(files)).select("row_ord")
+            rows = rows.join(stored, "row_ord", "left_anti")
         rows.write.mode("append").partitionBy("source_file").parquet(table_path)
 
     return (
