@@ -4,9 +4,12 @@ Within one export, two activities are linked when both have a row with the same
 item. Components are found by min-label propagation over the bipartite
 activity-item graph: every activity starts with its own id as label, each item
 takes the least label of its activities, each activity the least label of its
-items, until no label changes. Every round is two aggregations and two joins over
-the (export, activity, item) edge list; lineage is cut with checkpoint() each round
-so the plan does not grow with the number of rounds.
+items, until no label changes. Each round also jumps every label to its own
+label's label (labels are activity ids of the same export), which halves the
+distance to the component's least id, so long chains settle in logarithmically
+many rounds instead of one round per link. Every round is a few aggregations and
+joins over the (export, activity, item) edge list; lineage is cut with
+checkpoint() each round so the plan does not grow with the number of rounds.
 """
 
 from __future__ import annotations
@@ -35,10 +38,20 @@ def activity_components(edges: DataFrame, activities: DataFrame, max_rounds: int
             edges.join(item_labels, ["source_file", "item"])
             .groupBy("source_file", "task").agg(F.min("item_label").alias("proposed"))
         )
-        updated = labels.join(proposed, ["source_file", "task"], "left").select(
-            "source_file", "task",
+        stepped = labels.join(proposed, ["source_file", "task"], "left").select(
+            "source_file", "task", F.col("label").alias("old"),
             F.least("label", F.coalesce("proposed", "label")).alias("label"),
-            (F.coalesce(F.col("proposed"), F.col("label")) < F.col("label")).alias("changed"),
+        )
+        target = stepped.select(
+            F.col("source_file").alias("j_file"), F.col("task").alias("j_task"), F.col("label").alias("j_label")
+        )
+        jumped = stepped.join(
+            target, (F.col("source_file") == F.col("j_file")) & (F.col("label") == F.col("j_task")), "left"
+        )
+        updated = jumped.select(
+            "source_file", "task",
+            F.least("label", F.coalesce("j_label", "label")).alias("label"),
+            (F.least("label", F.coalesce("j_label", "label")) < F.col("old")).alias("changed"),
         ).checkpoint()
         changed = updated.filter("changed").limit(1).count()
         labels = updated.drop("changed")

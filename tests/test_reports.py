@@ -134,3 +134,15 @@ def test_anomaly_scores_flag_outliers_only(spark, scratch_dir):
     mad = (pd.Series(budgets) - med).abs().median()
     assert abs(got[0].score - 0.6745 * (1000 - med) / mad) < 1e-6
     _ = clean_text
+
+
+def test_activity_groups_on_a_long_chain(spark, scratch_dir):
+    # Made-up chain: activity T{i} uses items I{i} and I{i+1}, so all 40 activities connect.
+    rows, n = [], 0
+    for i in range(40):
+        for item in (f"I{i:02d}", f"I{i + 1:02d}"):
+            n += 1
+            rows.append(assignment(n, f"T{39 - i:02d}", "M1", "Material", item, "1", "1", "1"))
+    base = write_tables(spark, os.path.join(scratch_dir, "chain"), rows, GOLDEN_NORMS)
+    got = {(r.group_id, r.group_size) for r in reports.activity_item_groups(spark, base).collect()}
+    assert got == {("T00", 40)}
