@@ -44,3 +44,22 @@ def test_latest_export_upsert_replaces_only_newer_projects(spark, scratch_dir):
     snapshots.upsert_latest_exports(spark, b2, table, staging)
     current = spark.read.parquet(table).collect()
     assert sorted((r.proj_id, r.source_file) for r in current) == [("P1", "F2.xlsx"), ("P2", "G1.xlsx")]
+
+
+def test_history_merge_matches_full_history_and_is_idempotent(spark, scratch_dir):
+    later = DAY + dt.timedelta(days=7)
+    w1 = [assignment(1, "A1", "R1", "Material", "B1", "10", None, None),
+          assignment(2, "A2", "R2", "Material", "B1", "5", None, None)]
+    w2 = [assignment(11, "A1", "R1", "Material", "B1", "12", None, None, source_file="F2.xlsx", data_date=later)]
+    b1 = write_tables(spark, os.path.join(scratch_dir, "h1"), w1, GOLDEN_NORMS)
+    b2 = write_tables(spark, os.path.join(scratch_dir, "h2"), w2, GOLDEN_NORMS)
+    both = write_tables(spark, os.path.join(scratch_dir, "h12"), w1 + w2, GOLDEN_NORMS)
+    facts, staging = os.path.join(scratch_dir, "facts"), os.path.join(scratch_dir, "staging")
+    snapshots.merge_history(spark, b1, facts, staging)
+    merged = snapshots.merge_history(spark, b2, facts, staging)
+    merged = snapshots.merge_history(spark, b2, facts, staging)
+    got = sorted((tuple(r) for r in merged.collect()), key=str)
+    full = sorted((tuple(r) for r in snapshots.assignment_history(spark, both).collect()), key=str)
+    assert got == full
+    rows = {(r.task_id, r.rsrc_id): r for r in merged.collect()}
+    assert rows["A1", "R1"].budget_changes == 1 and rows["A2", "R2"].present_in_latest is False
