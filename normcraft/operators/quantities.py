@@ -110,7 +110,10 @@ def equipment_units_report(rows: DataFrame, norms: DataFrame, carry: tuple[str,
     joined = attach_material_totals(rows, material_totals(rows))
     eq = _is(NONLABOR)
     joined = joined.join(_line_lookup(norms, norm_rows), null_safe_keys(_NORM_JOIN) & eq, "left")
-    when_eq = lambda c: F.when(eq, c)
+
+    def when_eq(c: Column) -> Column:
+        return F.when(eq, c)
+
     return joined.select(
         "row_ord",
         F.col("norm_ord").cast("bigint"),
