@@ -163,3 +163,20 @@ def labor_units_by_activity(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum("remain_qty").alias("labor_remaining"),
         F.count("*").alias("labor_rows"),
     )
+
+
+def write_generated(df: DataFrame, path: str) -> None:
+    """Write generation output per export: existing rows first by row_ord, then
+    generated rows by row_ord and norm_ord."""
+    from normcraft.sources.storage import write_runs
+
+    ordered = df.withColumn("generated", F.col("norm_ord").isNotNull())
+    write_runs(ordered, path, order=("generated", "row_ord", "norm_ord"))
+
+
+def write_report(df: DataFrame, path: str) -> None:
+    """Write the equipment units report per export: material rows, then equipment rows."""
+    from normcraft.sources.storage import write_runs
+
+    ordered = df.withColumn("equipment", F.col("calc_ok").isNotNull())
+    write_runs(ordered, path, order=("equipment", "row_ord", "norm_ord"))

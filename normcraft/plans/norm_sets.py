@@ -154,3 +154,10 @@ def merge_effective_norms(spark: SparkSession, base_dir: str, table_path: str, s
     w = Window.partitionBy("boq_file", "boq_item", "rsrc_id").orderBy(F.desc("norm_ord"))
     merged = merged.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
     replace_table(spark, merged, table_path, staging_root, partition_by=("boq_file",))
+
+
+def land_boq_norms(spark: SparkSession, base_dir: str, table_path: str) -> None:
+    """Write the cleaned, validated norm lines as a table partitioned by norm set
+    (overwritten whole, so a rerun gives the same table)."""
+    ingest_boq_norms(spark, base_dir).write.mode("overwrite").option(
+        "partitionOverwriteMode", "static").partitionBy("boq_file").parquet(table_path)

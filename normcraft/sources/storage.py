@@ -69,3 +69,18 @@ def write_sides(diff: DataFrame, path: str, side_column: str = "side") -> None:
     """Write a snapshot comparison as separate outputs, one folder per side
     (``side=removed``, ``side=added``, ``side=both``) in a single job."""
     diff.write.mode("overwrite").partitionBy(side_column).parquet(path)
+
+
+def write_runs(df: DataFrame, path: str, order: tuple[str, ...] = ("row_ord",), run_column: str = "source_file",
+               mode: str = "overwrite") -> None:
+    """Write ``df`` partitioned by run, rows of each run in ``order``.
+
+    A range-partitioned sort on (run, order) splits even a very large run over many
+    tasks, and each task's files hold a contiguous, sorted slice, so the files of a
+    run read in part-number order give the run's rows in order.
+    """
+    keys = [run_column, *order]
+    (
+        df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        .write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(run_column).parquet(path)
+    )

@@ -60,3 +60,49 @@ def test_history_and_latest(spark, scratch_dir):
     assert hist["A3", "R3"].present_in_latest is False and hist["A4", "R4"].present_in_latest is True
     latest = snapshots.latest_export_rows(spark, base).collect()
     assert {r.source_file for r in latest} == {"F2.xlsx"} and len(latest) == 5
+
+
+def test_compare_two_snapshot_tables(spark):
+    from normcraft.operators.snapshots import compare_snapshots
+
+    before = spark.createDataFrame(
+        [("A1", "R1", 10, "x"), ("A1", "R1", 11, "y"), (" A2 ", "R2", 20, "z"), ("A3", "R3", 30, "w"),
+         ("A3", "R3", 31, "v"), ("A5", None, 50, "u")],
+        "task_id string, rsrc_id string, qty int, note string")
+    after = spark.createDataFrame(
+        [("A1", "R1", 12, "t1"), ("A1", "R1", 13, "t2"), ("A2", "R2", 20, "t3"), ("A4", "R4", 40, "t4"),
+         ("A5", None, 51, "t5")],
+        "task_id string, rsrc_id string, qty int, kind string")
+    removed, added, both = compare_snapshots(before, after)
+    assert sorted(r.qty for r in removed.collect()) == [30, 31]
+    assert [r.task_id for r in added.collect()] == ["A4"]
+    assert both.columns == ["task_id", "rsrc_id", "qty_before", "note", "qty_after", "kind"]
+    pairs = sorted((r.task_id, r.qty_before, r.qty_after) for r in both.collect())
+    assert len(pairs) == 6 and ("A5", 50, 51) in pairs and ("A2", 20, 20) in pairs
+
+
+def test_compare_names_the_side_missing_a_key(spark):
+    import pytest
+
+    from normcraft.operators.snapshots import compare_snapshots
+
+    before = spark.createDataFrame([("A1", "R1")], "task_id string, rsrc_id string")
+    after = spark.createDataFrame([("A1",)], "task_id string")
+    with pytest.raises(ValueError, match="AFTER"):
+        compare_snapshots(before, after)
+
+
+def test_generated_rows_are_written_in_order_per_export(spark, scratch_dir):
+    from normcraft.plans import calculators
+    from tests.fixtures import GOLDEN_ASSIGNMENTS, GOLDEN_NORMS, write_tables
+
+    base = write_tables(spark, os.path.join(scratch_dir, "ord"), GOLDEN_ASSIGNMENTS, GOLDEN_NORMS)
+    out = os.path.join(scratch_dir, "gen-out")
+    calculators.write_generated(calculators.assign_labor_nonlabor(spark, base), out)
+    part = os.path.join(out, "source_file=F1.xlsx")
+    files = sorted(f for f in os.listdir(part) if f.endswith(".parquet"))
+    import pyarrow.parquet as pq
+
+    rows = [r for f in files for r in pq.read_table(os.path.join(part, f)).to_pylist()]
+    keys = [(r["generated"], r["row_ord"], r["norm_ord"] or 0) for r in rows]
+    assert len(rows) == 19 and keys == sorted(keys)
