@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from normcraft.functions.text import LABOR, NONLABOR
 from normcraft.operators import generate, quantities
-from normcraft.operators.clean import UNITS
 from normcraft.operators.joins import broadcast_bounded
 from normcraft.operators.validate import require_columns, NORM_COLUMNS, TYPED_NORM_COLUMNS
 from normcraft.plans.common import clean_rows, keyed_rows, load, norm_rows, norms

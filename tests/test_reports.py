@@ -8,7 +8,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from normcraft.functions import clean_text
 from normcraft.operators import generate
 from normcraft.operators.clean import with_keys
 from normcraft.plans import models, reports
@@ -133,7 +132,6 @@ def test_anomaly_scores_flag_outliers_only(spark, scratch_dir):
     med = pd.Series(budgets).median()
     mad = (pd.Series(budgets) - med).abs().median()
     assert abs(got[0].score - 0.6745 * (1000 - med) / mad) < 1e-6
-    _ = clean_text
 
 
 def test_activity_groups_on_a_long_chain(spark, scratch_dir):
