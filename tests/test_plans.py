@@ -45,3 +45,19 @@ def test_assignment_scan_prunes_columns(spark, sf_small):
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line and "assignments" in line)
     for unused in ("rsrc__rsrc_name", "user_field_131", "loaded_at", "role_id"):
         assert unused not in scan
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
+def test_results_do_not_depend_on_partitioning(spark, sf_small, job):
+    from tests.helpers import assert_same
+
+    results = []
+    for parts in ("1", "7"):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        try:
+            results.append(job(spark, sf_small).toPandas())
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+            spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert_same(results[0], results[1])
