@@ -166,6 +166,20 @@ def recalculated_equipment(rows: DataFrame, norms: DataFrame, norm_col: str = "l
     )
 
 
+def drop_ambiguous_runs(assignments: DataFrame, keyed: DataFrame, norms: DataFrame,
+                        runs_bound: DataFrame, norm_rows: int | None = None) -> DataFrame:
+    """Raw assignment rows of runs without an ambiguous equipment row.
+
+    ``keyed``: the same rows with clean keys and norm sets (copies may remain; they
+    cannot change whether a run is ambiguous). Applied before copies are removed,
+    so rejected runs never reach the deduplication shuffle. ``runs_bound`` (the
+    export listing) bounds the broadcast list of rejected runs.
+    """
+    rejected = ambiguous_runs(keyed, norms, norm_rows).select(F.col("source_file").alias("r_file")).distinct()
+    rejected = broadcast_bounded(rejected, bound=runs_bound)
+    return assignments.join(rejected, F.col("source_file") == F.col("r_file"), "left_anti")
+
+
 ASSIGNMENT_COLUMNS = (
     "row_ord", "source_file", "sheet_row", "proj_id", "data_date", "loaded_at",
     "task_id", "rsrc_id", "TASK__status_code", "role_id", "acct_id", "rsrc_type",
@@ -176,7 +190,8 @@ _RECLEANED = ("task_id", "rsrc_id", "rsrc_type", "user_field_130", "target_qty",
 
 
 def recalculate_nonlabor(rows: DataFrame, norms: DataFrame, runs_bound: DataFrame | None = None,
-                         norm_rows: int | None = None, rejected: DataFrame | None = None) -> DataFrame:
+                         norm_rows: int | None = None, rejected: DataFrame | None = None,
+                         runs_checked: bool = False) -> DataFrame:
     """Replace the units of every equipment row with material totals times its norm.
 
     One row per assignment row, export column names. Equipment rows get the product
@@ -185,14 +200,18 @@ def recalculate_nonlabor(rows: DataFrame, norms: DataFrame, runs_bound: DataFram
     matching several norm lines are rejected: none of their rows are returned.
     ``rejected`` may give the runs to leave out (see ``ambiguous_runs``); by default
     they are found from ``rows``. ``runs_bound`` (e.g. the export listing) bounds the
-    number of runs so the rejected list can be broadcast.
+    number of runs so the rejected list can be broadcast. ``runs_checked`` says the
+    caller has already removed the rejected runs (best done before copies are
+    removed, see ``drop_ambiguous_runs``).
     """
-    if rejected is None:
-        rejected = ambiguous_runs(rows, norms, norm_rows)
-    rejected = rejected.select(F.col("source_file").alias("r_file")).distinct()
-    if runs_bound is not None:
-        rejected = broadcast_bounded(rejected, bound=runs_bound)
-    kept = rows.join(rejected, F.col("source_file") == F.col("r_file"), "left_anti")
+    kept = rows
+    if not runs_checked:
+        if rejected is None:
+            rejected = ambiguous_runs(rows, norms, norm_rows)
+        rejected = rejected.select(F.col("source_file").alias("r_file")).distinct()
+        if runs_bound is not None:
+            rejected = broadcast_bounded(rejected, bound=runs_bound)
+        kept = rows.join(rejected, F.col("source_file") == F.col("r_file"), "left_anti")
     joined = attach_material_totals(kept, material_totals(kept))
     eq = _is(NONLABOR)
     joined = joined.join(key_lookup(norms, norm_rows), null_safe_keys(_NORM_JOIN) & eq, "left")

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from normcraft.functions.text import LABOR, NONLABOR
 from normcraft.operators import generate, quantities
+from normcraft.operators.clean import clean_assignments, with_norm_set
 from normcraft.operators.joins import broadcast_bounded
 from normcraft.operators.validate import require_columns, NORM_COLUMNS, TYPED_NORM_COLUMNS
-from normcraft.plans.common import clean_rows, keyed_rows, load, norm_rows, norms
+from normcraft.plans.common import clean_rows, keyed_rows, load, norm_rows, norms, typed_generation_rows
 
 
 TOTALS_COLUMNS = (
@@ -38,10 +39,9 @@ def recalculate_nonlabor(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     t = load(spark, base_dir)
     nm, n = norms(t), norm_rows(t)
-    rejected = quantities.ambiguous_runs(keyed_rows(t, with_sets=True), nm, n)
-    return quantities.recalculate_nonlabor(
-        clean_rows(t, with_sets=True, columns=None), nm, runs_bound=t.export_files, norm_rows=n, rejected=rejected
-    )
+    kept = quantities.drop_ambiguous_runs(t.assignments, keyed_rows(t, with_sets=True), nm, t.export_files, n)
+    rows = with_norm_set(clean_assignments(kept, None), t.projects)
+    return quantities.recalculate_nonlabor(rows, nm, norm_rows=n, runs_checked=True)
 
 
 def rejected_recalculation_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -61,7 +61,8 @@ def assign_labor_nonlabor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Existing rows plus BOQ-typed generated rows, labor and equipment recalculated (0 on failure)."""
     t = load(spark, base_dir)
     require_columns(t.boq_norms, TYPED_NORM_COLUMNS, "norm set")
-    return generate.assign_labor_nonlabor(clean_rows(t, with_sets=True), norms(t), norm_rows(t))
+    nm, n = norms(t), norm_rows(t)
+    return generate.assign_labor_nonlabor(typed_generation_rows(t, nm, n), nm, n)
 
 
 def material_totals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -117,9 +118,8 @@ def nonlabor_recalc_delta(spark: SparkSession, base_dir: str) -> DataFrame:
     """Old and recalculated units of each equipment row in runs that recalculate."""
     t = load(spark, base_dir)
     nm, n = norms(t), norm_rows(t)
-    rejected = quantities.ambiguous_runs(keyed_rows(t, with_sets=True), nm, n)
-    rejected = broadcast_bounded(rejected.select(F.col("source_file").alias("r_file")).distinct(), bound=t.export_files)
-    rows = clean_rows(t, with_sets=True).join(rejected, F.col("source_file") == F.col("r_file"), "left_anti")
+    kept = quantities.drop_ambiguous_runs(t.assignments, keyed_rows(t, with_sets=True), nm, t.export_files, n)
+    rows = with_norm_set(clean_assignments(kept), t.projects)
     eq = quantities.recalculated_equipment(rows, nm, norm_rows=n)
     return eq.select(
         "row_ord", "source_file",
@@ -135,7 +135,8 @@ def nonlabor_recalc_delta(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _typed_output(spark: SparkSession, base_dir: str) -> DataFrame:
     t = load(spark, base_dir)
-    return generate.assign_labor_nonlabor(clean_rows(t, with_sets=True), norms(t), norm_rows(t))
+    nm, n = norms(t), norm_rows(t)
+    return generate.assign_labor_nonlabor(typed_generation_rows(t, nm, n), nm, n)
 
 
 def resource_demand_by_export(spark: SparkSession, base_dir: str) -> DataFrame:

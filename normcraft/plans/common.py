@@ -24,6 +24,15 @@ def clean_rows(tables: PlanningTables, with_sets: bool = False,
     return with_norm_set(rows, tables.projects) if with_sets else rows
 
 
+def typed_generation_rows(tables: PlanningTables, norm_lines: DataFrame, bound: int) -> DataFrame:
+    """Clean rows with norm sets, leaving out projects whose norm set fails the type
+    check before copies are removed."""
+    from normcraft.operators.generate import drop_rejected_projects
+
+    kept = drop_rejected_projects(tables.assignments, tables.projects, norm_lines, bound)
+    return with_norm_set(clean_assignments(kept), tables.projects)
+
+
 def keyed_rows(tables: PlanningTables, with_sets: bool = False) -> DataFrame:
     """Cleaned rows without removing delivery copies, for checks that copies cannot
     change (such as whether a run has an ambiguous norm match)."""
