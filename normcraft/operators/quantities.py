@@ -104,29 +104,46 @@ def equipment_units_report(rows: DataFrame, norms: DataFrame, carry: tuple[str,
     (a material group of nothing but junk totals 0 and counts as present). Labor and
     other rows are not part of the report. ``carry`` names extra row columns to keep
     at the end (for example proj_id and data_date for trends).
-    """
-    base = ["row_ord", "source_file", "task_key", "rsrc_key", "type_clean", "type_key", "item_key", *UNITS, *carry]
-    rows = rows.filter(_is(MATERIAL) | _is(NONLABOR)).select(*base, "boq_file")
-    joined = attach_material_totals(rows, material_totals(rows))
-    eq = _is(NONLABOR)
-    joined = joined.join(_line_lookup(norms, norm_rows), null_safe_keys(_NORM_JOIN) & eq, "left")
-
-    def when_eq(c: Column) -> Column:
-        return F.when(eq, c)
 
-    return joined.select(
+    The type filters reach below the removal of copies, so material and equipment
+    rows are deduplicated by disjoint shuffles; the material branch feeds both the
+    totals and the output through one reused exchange, and only equipment rows
+    cross the totals join.
+    """
+    base = ["row_ord", "source_file", "task_key", "rsrc_key", "type_clean", "item_key", *UNITS, *carry]
+    material = rows.filter(_is(MATERIAL))
+    equipment = rows.filter(_is(NONLABOR)).select(*base, "boq_file")
+    joined = attach_material_totals(equipment, material_totals(material))
+    joined = joined.join(_line_lookup(norms, norm_rows), null_safe_keys(_NORM_JOIN), "left")
+    eq = joined.select(
+        *base,
+        F.col("norm_ord").cast("bigint").alias("norm_ord"),
+        *(F.col(f"mat_{u}") for u in UNITS),
+        F.col("norm"),
+        *((F.col(f"mat_{u}") * F.col("norm")).alias(f"calc_{u}") for u in UNITS),
+        (F.col("norm").isNotNull() & F.col("mat_budgeted").isNotNull()).alias("calc_ok"),
+    )
+    mat = material.select(
+        *base,
+        F.lit(None).cast("bigint").alias("norm_ord"),
+        *(F.lit(None).cast("double").alias(f"mat_{u}") for u in UNITS),
+        F.lit(None).cast("double").alias("norm"),
+        *(F.lit(None).cast("double").alias(f"calc_{u}") for u in UNITS),
+        F.lit(None).cast("boolean").alias("calc_ok"),
+    )
+    return mat.unionByName(eq).select(
         "row_ord",
-        F.col("norm_ord").cast("bigint"),
+        "norm_ord",
         "source_file",
         F.col("task_key").alias("task_id"),
         F.col("rsrc_key").alias("rsrc_id"),
         F.col("type_clean").alias("rsrc_type"),
         F.col("item_key").alias("boq_item"),
         *(F.col(u).alias(f"{u}_units") for u in UNITS),
-        *(when_eq(F.col(f"mat_{u}")).alias(f"mat_{u}") for u in UNITS),
-        when_eq(F.col("norm")).alias("norm"),
-        *(when_eq(F.col(f"mat_{u}") * F.col("norm")).alias(f"calc_{u}") for u in UNITS),
-        when_eq(F.col("norm").isNotNull() & F.col("mat_budgeted").isNotNull()).alias("calc_ok"),
+        *(F.col(f"mat_{u}").cast("double") for u in UNITS),
+        F.col("norm").cast("double"),
+        *(F.col(f"calc_{u}").cast("double") for u in UNITS),
+        "calc_ok",
         *carry,
     )
 
@@ -155,8 +172,9 @@ def recalculated_equipment(rows: DataFrame, norms: DataFrame, norm_col: str = "l
                            norm_rows: int | None = None) -> DataFrame:
     """Equipment rows with units = material total x the key's norm (null if either is
     missing), the exported units kept as old_budgeted/old_actual/old_remaining."""
-    joined = attach_material_totals(rows.filter(_is(MATERIAL) | _is(NONLABOR)), material_totals(rows))
-    eq = joined.filter(_is(NONLABOR)).join(key_lookup(norms, norm_rows), null_safe_keys(_NORM_JOIN), "left")
+    totals = material_totals(rows.filter(_is(MATERIAL)))
+    joined = attach_material_totals(rows.filter(_is(NONLABOR)), totals)
+    eq = joined.join(key_lookup(norms, norm_rows), null_safe_keys(_NORM_JOIN), "left")
     eq = eq.withColumn("lines", F.coalesce("lines", F.lit(0))).drop("l_file", "l_item", "l_rsrc")
     return eq.withColumns(
         {
@@ -212,19 +230,26 @@ def recalculate_nonlabor(rows: DataFrame, norms: DataFrame, runs_bound: DataFram
         if runs_bound is not None:
             rejected = broadcast_bounded(rejected, bound=runs_bound)
         kept = rows.join(rejected, F.col("source_file") == F.col("r_file"), "left_anti")
-    joined = attach_material_totals(kept, material_totals(kept))
-    eq = _is(NONLABOR)
-    joined = joined.join(key_lookup(norms, norm_rows), null_safe_keys(_NORM_JOIN) & eq, "left")
-    units = {u: F.when(eq, F.col(f"mat_{u}") * F.col("last_norm")).otherwise(F.col(u)) for u in UNITS}
-    return joined.select(
-        *(
-            F.col(c) for c in ASSIGNMENT_COLUMNS if c not in _RECLEANED
-        ),
-        F.col("task_key").alias("task_id"),
-        F.col("rsrc_key").alias("rsrc_id"),
-        F.col("type_clean").alias("rsrc_type"),
-        F.col("item_key").alias("user_field_130"),
-        units["budgeted"].cast("double").alias("target_qty"),
-        units["actual"].cast("double").alias("act_qty"),
-        units["remaining"].cast("double").alias("remain_qty"),
-    ).select(*ASSIGNMENT_COLUMNS)
+    # Disjoint type filters reach below the removal of copies: material, equipment
+    # and other rows are deduplicated by separate shuffles, and only equipment rows
+    # cross the totals join.
+    material = kept.filter(_is(MATERIAL))
+    equipment = kept.filter(_is(NONLABOR))
+    other = kept.filter(~_is(MATERIAL) & ~_is(NONLABOR))
+    eq = attach_material_totals(equipment, material_totals(material))
+    eq = eq.join(key_lookup(norms, norm_rows), null_safe_keys(_NORM_JOIN), "left")
+    eq = eq.withColumns({u: F.col(f"mat_{u}") * F.col("last_norm") for u in UNITS})
+
+    def shape(df: DataFrame) -> DataFrame:
+        return df.select(
+            *(F.col(c) for c in ASSIGNMENT_COLUMNS if c not in _RECLEANED),
+            F.col("task_key").alias("task_id"),
+            F.col("rsrc_key").alias("rsrc_id"),
+            F.col("type_clean").alias("rsrc_type"),
+            F.col("item_key").alias("user_field_130"),
+            F.col("budgeted").cast("double").alias("target_qty"),
+            F.col("actual").cast("double").alias("act_qty"),
+            F.col("remaining").cast("double").alias("remain_qty"),
+        ).select(*ASSIGNMENT_COLUMNS)
+
+    return shape(material).unionByName(shape(other)).unionByName(shape(eq))

@@ -27,9 +27,19 @@ def test_no_python_or_cartesian_operators(spark, sf_small, job):
         assert op not in plan
 
 
-@pytest.mark.parametrize("job", [calculators.assign_nonlabor, calculators.assign_labor_nonlabor,
-                                 calculators.equipment_units_report], ids=lambda j: j.__name__)
-def test_copies_are_removed_by_one_shared_exchange(spark, sf_small, job):
+@pytest.mark.parametrize(
+    "job, exchanges",
+    [
+        (calculators.assign_nonlabor, 1),
+        (calculators.assign_labor_nonlabor, 1),
+        # one per disjoint type branch: material (shared by totals and output) and equipment
+        (calculators.equipment_units_report, 2),
+        # material, other and equipment rows
+        (calculators.recalculate_nonlabor, 3),
+    ],
+    ids=lambda v: getattr(v, "__name__", str(v)),
+)
+def test_each_row_is_shuffled_once_to_remove_copies(spark, sf_small, job, exchanges):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         plan = _plan(job(spark, sf_small))
@@ -37,7 +47,7 @@ def test_copies_are_removed_by_one_shared_exchange(spark, sf_small, job):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     dedupe = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "row_ord" in line
               and "Reused" not in line]
-    assert len(dedupe) == 1
+    assert len(dedupe) == exchanges
 
 
 def test_assignment_scan_prunes_columns(spark, sf_small):
