@@ -62,13 +62,14 @@ def clean_assignments(assignments: DataFrame, columns: tuple[str, ...] | None =
     return with_keys(dedupe_copies(assignments, columns))
 
 
-def with_norm_set(rows: DataFrame, projects: DataFrame) -> DataFrame:
+def with_norm_set(rows: DataFrame, projects: DataFrame, project_rows: int | None = None) -> DataFrame:
     """Attach each row's norm set (``boq_file``) through its project.
 
-    The project listing is one row per project; it is broadcast after a size check.
+    The project listing is one row per project; it is broadcast after a size check
+    (``project_rows``, when the caller already knows the listing's size).
     """
     sets = broadcast_bounded(
-        projects.select(F.col("proj_id").alias("p_proj_id"), F.col("boq_file"))
+        projects.select(F.col("proj_id").alias("p_proj_id"), F.col("boq_file")), rows=project_rows
     )
     return rows.join(sets, F.col("proj_id") == F.col("p_proj_id"), "left").drop("p_proj_id")
 

@@ -45,10 +45,3 @@ def broadcast_bounded(
         probe = df if bound is None else bound
         rows = probe.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
-
-
-def row_bound(df: DataFrame) -> int:
-    """Row count of a table used as a size bound for lookups derived from it.
-
-    For a plain Parquet scan Spark answers this from file footers."""
-    return df.count()

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from normcraft.operators.clean import WORK_COLUMNS, clean_assignments, clean_norms, with_keys, with_norm_set
-from normcraft.operators.joins import row_bound
 from normcraft.sources.tables import PlanningTables
 
 
@@ -21,7 +20,7 @@ def clean_rows(tables: PlanningTables, with_sets: bool = False,
     exactly these, so jobs name the ones they need.
     """
     rows = clean_assignments(tables.assignments, columns)
-    return with_norm_set(rows, tables.projects) if with_sets else rows
+    return with_norm_set(rows, tables.projects, tables.count("projects")) if with_sets else rows
 
 
 def typed_generation_rows(tables: PlanningTables, norm_lines: DataFrame, bound: int) -> DataFrame:
@@ -29,15 +28,16 @@ def typed_generation_rows(tables: PlanningTables, norm_lines: DataFrame, bound:
     check before copies are removed."""
     from normcraft.operators.generate import drop_rejected_projects
 
-    kept = drop_rejected_projects(tables.assignments, tables.projects, norm_lines, bound)
-    return with_norm_set(clean_assignments(kept), tables.projects)
+    kept = drop_rejected_projects(tables.assignments, tables.projects, norm_lines, bound,
+                                  project_rows=tables.count("projects"))
+    return with_norm_set(clean_assignments(kept), tables.projects, tables.count("projects"))
 
 
 def keyed_rows(tables: PlanningTables, with_sets: bool = False) -> DataFrame:
     """Cleaned rows without removing delivery copies, for checks that copies cannot
     change (such as whether a run has an ambiguous norm match)."""
     rows = with_keys(tables.assignments)
-    return with_norm_set(rows, tables.projects) if with_sets else rows
+    return with_norm_set(rows, tables.projects, tables.count("projects")) if with_sets else rows
 
 
 def norms(tables: PlanningTables) -> DataFrame:
@@ -46,4 +46,4 @@ def norms(tables: PlanningTables) -> DataFrame:
 
 def norm_rows(tables: PlanningTables) -> int:
     """Size of the norm table; it bounds every norm lookup a job broadcasts."""
-    return row_bound(tables.boq_norms)
+    return tables.count("boq_norms")

@@ -7,7 +7,7 @@ makes a drifted export fail loudly instead of silently changing types.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -100,6 +100,14 @@ class PlanningTables:
     boq_norms: DataFrame
     projects: DataFrame
     export_files: DataFrame
+    _counts: dict = field(default_factory=dict, compare=False, repr=False)
+
+    def count(self, name: str) -> int:
+        """Row count of one of the tables, computed once per load (used as the size
+        proof of lookups derived from it)."""
+        if name not in self._counts:
+            self._counts[name] = getattr(self, name).count()
+        return self._counts[name]
 
     @classmethod
     def load(cls, spark: SparkSession, base_dir: str) -> "PlanningTables":
