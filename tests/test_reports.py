@@ -144,3 +144,36 @@ def test_activity_groups_on_a_long_chain(spark, scratch_dir):
     base = write_tables(spark, os.path.join(scratch_dir, "chain"), rows, GOLDEN_NORMS)
     got = {(r.group_id, r.group_size) for r in reports.activity_item_groups(spark, base).collect()}
     assert got == {("T00", 40)}
+
+
+def test_heavy_resources_with_a_hot_resource_over_many_partitions(spark, scratch_dir):
+    # Made-up rows: one resource on a third of 3,000 rows, 40 resources at 1.5% and a long tail.
+    rows, n = [], 0
+    for i in range(3000):
+        if i % 3 == 0:
+            r = "HOT"
+        elif i % 3 == 1 and i < 1800 + 1:
+            r = f"MID{i % 40:02d}"
+        else:
+            r = f"TAIL{i}"
+        n += 1
+        rows.append(assignment(n, f"A{i % 50}", r, "Material", "B1", "1", "1", "1"))
+    base = write_tables(spark, os.path.join(scratch_dir, "heavy"), rows, GOLDEN_NORMS)
+    spark.read.parquet(os.path.join(base, "assignments.parquet")).repartition(13).write.parquet(
+        os.path.join(scratch_dir, "heavy13", "assignments.parquet"))
+    for name in ("boq_norms", "projects", "export_files"):
+        spark.read.parquet(os.path.join(base, f"{name}.parquet")).write.parquet(
+            os.path.join(scratch_dir, "heavy13", f"{name}.parquet"))
+    counts = Counter(r["rsrc_id"] for r in rows)
+    got = {r.rsrc_id: r.est_rows for r in reports.approx_heavy_resources(spark, os.path.join(scratch_dir, "heavy13")).collect()}
+    for rsrc, c in counts.items():
+        assert (rsrc in got) == (c >= 0.01 * 3000) or 0.009 * 3000 <= c < 0.01 * 3000
+    assert abs(got["HOT"] - 1000) <= 3
+
+
+def test_sample_keeps_one_row_of_a_tiny_export(spark, scratch_dir):
+    rows = GOLDEN_ASSIGNMENTS + [assignment(99, "Z1", "M1", "Material", "B1", "1", "1", "1", source_file="TINY.xlsx")]
+    base = write_tables(spark, os.path.join(scratch_dir, "tiny"), rows, GOLDEN_NORMS)
+    got = reports.stratified_sample_rows(spark, base).collect()
+    assert {r.source_file for r in got} == {"F1.xlsx", "TINY.xlsx"}
+    assert [r.row_ord for r in got if r.source_file == "TINY.xlsx"] == [99]
