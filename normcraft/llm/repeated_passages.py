@@ -185,7 +185,9 @@ def _lengthened(groups: DataFrame) -> DataFrame:
         F.posexplode(F.transform(F.sequence(F.lit(1), F.col("runs")), lambda i: F.xxhash64("prefix", F.slice("words", i, WINDOW)))).alias("step", "node"),
         "start",
     )
-    repeated = windows.groupBy("node").agg(F.sum("copies").alias("leaves")).filter("leaves > 1")
+    repeated = materialize(
+        windows.groupBy("node").agg(F.sum("copies").alias("leaves")).filter("leaves > 1").drop("leaves"), "deep-nodes"
+    )
     return windows.join(repeated, "node").select("text_key", (F.col("start") + F.col("step")).alias("start"), F.lit(1).alias("runs"))
 
 
@@ -195,7 +197,12 @@ def find_repeats(texts: DataFrame) -> DataFrame:
     ``texts`` has ``text_key`` (equal for equal texts) and ``text``.
     """
     found = _candidates(texts, _prefix_census(texts))
-    equal = found.groupBy("prefix", "content").agg(F.count("*").alias("copies")).filter("copies > 1").drop("copies")
+    # Counts are stored before they are joined back: only a join of two plain shuffles can
+    # split a stretch that a third of all rows may hold.
+    equal = materialize(
+        found.groupBy("prefix", "content").agg(F.count("*").alias("copies")).filter("copies > 1").drop("copies"),
+        "equal-stretches",
+    )
     whole = found.select("prefix", "content", "text_key", "start", "runs").join(equal, ["prefix", "content"]).select("text_key", "start", "runs")
 
     differing = materialize(
@@ -205,7 +212,9 @@ def find_repeats(texts: DataFrame) -> DataFrame:
         ),
         "differing-stretches",
     )
-    sizes = differing.groupBy("prefix").agg(F.count("*").alias("stretches")).filter("stretches > 1")
+    sizes = materialize(
+        differing.groupBy("prefix").agg(F.count("*").alias("stretches")).filter("stretches > 1"), "prefix-sizes"
+    )
     groups = differing.join(sizes, "prefix")
     open_runs = _subtrees(groups.filter(F.col("stretches") <= SUBTREE_STRETCHES)).union(
         _lengthened(groups.filter(F.col("stretches") > SUBTREE_STRETCHES))

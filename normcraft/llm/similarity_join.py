@@ -224,7 +224,9 @@ def find_similar(
         F.count("*").alias("copies"), F.min(place).alias("place")
     )
     members = sketches.select("text_key", F.explode("nodes").alias("node")).distinct()
-    nodes = members.groupBy("node").agg(F.min("text_key").alias("least"), F.count("*").alias("n")).filter("n > 1")
+    nodes = materialize(
+        members.groupBy("node").agg(F.min("text_key").alias("least"), F.count("*").alias("n")).filter("n > 1"), "shared-nodes"
+    )
     meetings = members.join(nodes, "node").select(F.col("text_key").alias("a"), F.col("least").alias("b"))
     found = components(meetings)
     clusters = found.union(found.select("component", "component").distinct()).toDF("text_key", "cluster")
