@@ -179,7 +179,7 @@ def decoder(model_bytes: bytes):
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokenizer = build_tokenizer(model_bytes)
         for ids in batches:
-            yield pd.Series(tokenizer.decode_batch([[] if i is None else i.tolist() for i in ids]), index=ids.index)
+            yield pd.Series(tokenizer.decode_batch([[] if i is None else list(i) for i in ids]), index=ids.index)
 
     return decode
 
