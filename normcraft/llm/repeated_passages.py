@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from normcraft.llm import bitmap
 from normcraft.llm.storage import materialize
-from normcraft.llm.words import Words, grams, mix, powers, slices, split_words
+from normcraft.llm.words import Words, gather, grams, mix, powers, slices, split_words
 
 WINDOW = 35
 PREFIX = 8
@@ -80,10 +80,8 @@ def stretches(words: Words) -> dict[str, np.ndarray]:
 def _list_of(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, present: np.ndarray) -> pa.Array:
     """Array column of value ranges, null where not present."""
     lengths = np.where(present, lengths, 0)
-    ends = np.cumsum(lengths)
-    picks = np.repeat(starts - (ends - lengths), lengths) + np.arange(lengths.sum())
-    bounds = pa.array(np.concatenate([[0], ends]).astype(np.int32), mask=np.append(~present, False))
-    return pa.ListArray.from_arrays(bounds, pa.array(values[picks]))
+    bounds = pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), mask=np.append(~present, False))
+    return pa.ListArray.from_arrays(bounds, pa.array(gather(values, starts, lengths)))
 
 
 def _prefix_census(texts: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ A SentencePiece model file is a protobuf message. Its pieces, scores, normaliser
 and flags are read here and rebuilt as an equivalent tokenizer: character map, white
 space as the ``▁`` marker, unigram scores or byte-pair merges in score order, and byte
 fallback for characters outside the vocabulary. Texts are then encoded in batches on
-all threads of a task. ``check_parity`` compares the rebuilt tokenizer with the
+all threads of a task; where no piece runs across words, a task encodes each distinct word
+once. ``check_parity`` compares the rebuilt tokenizer with the
 SentencePiece library itself.
 
 Defined cases: a null text encodes like an empty one, to no ids; repeated rows give
@@ -17,12 +18,22 @@ from __future__ import annotations
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import partial
+from itertools import chain
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
+
+from normcraft.llm.words import fingerprints, gather, mix, slices, text_bytes
 
 MARK = "▁"
+_MARK_BYTES = MARK.encode()
+SLICE_BYTES = 4_000_000  # text encoded at a time, which bounds a task's memory
 # Piece types of the model format.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
@@ -106,8 +117,6 @@ def _merges(scores: dict[str, float]) -> list[tuple[str, str]]:
 
 def build_tokenizer(model_bytes: bytes):
     """The equivalent ``tokenizers.Tokenizer`` of a SentencePiece model."""
-    from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
-
     spec = PieceModel.parse(model_bytes)
     unknown = next(i for i, (_, _, kind) in enumerate(spec.pieces) if kind == UNKNOWN)
     if spec.kind == BPE:
@@ -156,20 +165,64 @@ def check_parity(model_bytes: bytes, texts: list[str]) -> list[str]:
     return [text for text, ids, own in zip(texts, reference.encode(texts), rebuilt) if ids != own.ids]
 
 
-def encoder(model_bytes: bytes, batch_chars: int = 4_000_000):
-    """Pandas UDF from text to token ids."""
+def words_stand_alone(spec: PieceModel) -> bool:
+    """Whether a word with the spaces before it always encodes to the same ids."""
+    across = any(MARK in piece.lstrip(MARK) for piece, _, kind in spec.pieces if kind in (NORMAL, USER_DEFINED))
+    return spec.mark_spaces and not (across or spec.charsmap or spec.squeeze_spaces)
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = build_tokenizer(model_bytes)
-        for texts in batches:
-            texts, ids = texts.fillna(""), []
-            part = texts.str.len().cumsum() // batch_chars
-            for _, some in texts.groupby(part, sort=False):
-                ids += [e.ids for e in tokenizer.encode_batch_fast(some.tolist(), add_special_tokens=False)]
-            yield pd.Series(ids, index=texts.index, dtype=object)
 
-    return encode
+def encode_texts(tokenizer, texts: pa.Array) -> pa.Array:
+    """Ids of whole texts, encoded on all threads of the task."""
+    found = tokenizer.encode_batch_fast(pc.fill_null(texts, "").to_pylist(), add_special_tokens=False)
+    return pa.array([e.ids for e in found], pa.list_(pa.int32()))
+
+
+class WordEncoder:
+    """Encodes texts word by word, and each word only when it is first met.
+
+    ``tokenizer`` adds no prefix of its own; the first word of a text gets the marker here.
+    """
+
+    def __init__(self, tokenizer, dummy_prefix: bool, most_words: int = 1_000_000) -> None:
+        self._tokenizer, self._dummy_prefix, self._most_words = tokenizer, dummy_prefix, most_words
+        self._forget()
+
+    def _forget(self) -> None:
+        self._keys, self._first = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self._counts, self._ids = np.zeros(0, np.int64), np.zeros(0, np.int32)
+
+    def _learn(self, keys: np.ndarray, words: list[str]) -> None:
+        encoded = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        first = len(self._ids) + np.cumsum(counts) - counts
+        order = np.argsort(all_keys := np.concatenate([self._keys, keys]))
+        self._keys = all_keys[order]
+        self._first, self._counts = (np.concatenate(p)[order] for p in ((self._first, first), (self._counts, counts)))
+        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(encoded), np.int32, int(counts.sum()))])
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        data, offsets = text_bytes(texts)
+        space = np.concatenate([[False], data == 32])
+        cut = space[1:] & ~space[:-1]
+        marks = np.flatnonzero((data[:-2] == _MARK_BYTES[0]) & (data[1:-1] == _MARK_BYTES[1]) & (data[2:] == _MARK_BYTES[2]))
+        cut[marks[marks + 3 < len(data)] + 3] = False  # a marker in the text counts as a space
+        opening = np.zeros(len(data), bool)
+        opening[offsets[:-1][np.diff(offsets) > 0]] = True
+        start = np.flatnonzero(cut | opening)
+        end, opens = np.append(start[1:], len(data)), opening[start]
+        keys, example, word = np.unique(
+            mix(fingerprints(data, start, end) + opens.astype(np.uint64)), return_index=True, return_inverse=True
+        )
+        if len(self._keys) > self._most_words:
+            self._forget()
+        new = np.isin(keys, self._keys, assume_unique=True, invert=True)
+        raw, example = data.tobytes(), example[new]
+        prefix = np.where(opens[example] & self._dummy_prefix, MARK, "").tolist()
+        self._learn(keys[new], [p + raw[a:b].decode() for p, a, b in zip(prefix, start[example].tolist(), end[example].tolist())])
+        place = np.searchsorted(self._keys, keys)[word]
+        ids = gather(self._ids, self._first[place], self._counts[place])
+        before = np.concatenate([[0], np.cumsum(self._counts[place])])
+        return pa.ListArray.from_arrays(pa.array(before[np.searchsorted(start, offsets)].astype(np.int32)), pa.array(ids))
 
 
 def decoder(model_bytes: bytes):
@@ -191,8 +244,19 @@ def encode(docs: DataFrame, model_bytes: bytes, id_col: str = "doc_id", text_col
     """
     if wrong := check_parity(model_bytes, list(PROBES)):
         raise ValueError(f"the rebuilt tokenizer disagrees with the model on {wrong}")
-    ids = docs.select(F.col(id_col).alias("doc_id"), encoder(model_bytes)(F.col(text_col)).alias("token_ids"))
-    return ids.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    id_type = docs.schema[id_col].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spec, tokenizer = PieceModel.parse(model_bytes), build_tokenizer(model_bytes)
+        to_ids = partial(encode_texts, tokenizer)
+        if words_stand_alone(spec):
+            tokenizer.normalizer = normalizers.Replace(" ", MARK)
+            to_ids = WordEncoder(tokenizer, spec.dummy_prefix)
+        for rows in slices(batches, "text", SLICE_BYTES):
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), to_ids(rows.column("text"))], ["doc_id", "token_ids"])
+
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    return texts.mapInArrow(run, f"doc_id {id_type}, token_ids array<int>").withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 def decode(model_bytes: bytes, token_ids: Column) -> Column:

@@ -64,13 +64,31 @@ class Words:
         return range(self.first[row], self.first[row + 1])
 
 
-def split_words(texts: pa.Array, separators: np.ndarray = SPACES, fold: np.ndarray | None = None) -> Words:
-    """Words of each text; a null text has none. ``fold`` maps bytes before the split."""
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of the texts, and where each text begins and ends; null is empty."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     _, offset_buffer, data_buffer = texts.buffers()
     offsets = np.frombuffer(offset_buffer, np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(data_buffer, np.uint8)[offsets[0]:offsets[-1]] if data_buffer else np.zeros(0, np.uint8)
-    offsets = offsets - offsets[0]
+    return data, offsets - offsets[0]
+
+
+def fingerprints(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit fingerprint of every byte range."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(_BASE, len(data))[:len(data)], out=sums[1:])
+    return mix((sums[end] - sums[start]) * powers(_INVERSE, len(data) + 1)[start])
+
+
+def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The ranges of the values, one after the other."""
+    ends = np.cumsum(lengths)
+    return values[np.repeat(starts - (ends - lengths), lengths) + np.arange(lengths.sum())]
+
+
+def split_words(texts: pa.Array, separators: np.ndarray = SPACES, fold: np.ndarray | None = None) -> Words:
+    """Words of each text; a null text has none. ``fold`` maps bytes before the split."""
+    data, offsets = text_bytes(texts)
     if fold is not None:
         data = fold[data]
     inside = np.zeros(len(data) + 2, bool)
@@ -80,10 +98,7 @@ def split_words(texts: pa.Array, separators: np.ndarray = SPACES, fold: np.ndarr
     touching = edges[inside[edges] & inside[edges + 1]]  # the last word of a text meets the first of the next
     begins[touching] = ends[touching] = True
     start, end = np.flatnonzero(begins), np.flatnonzero(ends)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(_BASE, len(data))[:len(data)], out=sums[1:])
-    prints = mix((sums[end] - sums[start]) * powers(_INVERSE, len(data))[start]) if len(start) else np.zeros(0, np.uint64)
-    return Words(data, start, end, prints, np.searchsorted(start, offsets))
+    return Words(data, start, end, fingerprints(data, start, end), np.searchsorted(start, offsets))
 
 
 def grams(prints: np.ndarray, size: int) -> np.ndarray:
