@@ -17,10 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
 
-
-def activity_components(edges: DataFrame, activities: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def activity_components(edges: DataFrame, activities: DataFrame) -> DataFrame:
     """Component of every activity.
 
     ``edges``: distinct (source_file, task, item) with task and item not null.
@@ -29,7 +27,8 @@ def activity_components(edges: DataFrame, activities: DataFrame, max_rounds: int
     order) and group_size.
     """
     labels = activities.select("source_file", "task", F.col("task").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         item_labels = (
             edges.join(labels, ["source_file", "task"])
             .groupBy("source_file", "item").agg(F.min("label").alias("item_label"))
@@ -55,10 +54,6 @@ def activity_components(edges: DataFrame, activities: DataFrame, max_rounds: int
         ).checkpoint()
         changed = updated.filter("changed").limit(1).count()
         labels = updated.drop("changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("source_file", "label").agg(F.count("*").alias("group_size"))
     return labels.join(sizes, ["source_file", "label"]).select(
         "source_file", "task", F.col("label").alias("group_id"), "group_size"

@@ -13,7 +13,7 @@ from normcraft.functions.text import LABOR, NONLABOR
 from normcraft.operators import generate, quantities
 from normcraft.operators.clean import clean_assignments, with_norm_set
 from normcraft.operators.joins import broadcast_bounded
-from normcraft.operators.validate import require_columns, NORM_COLUMNS, TYPED_NORM_COLUMNS
+from normcraft.operators.validate import NORM_COLUMNS, TYPED_NORM_COLUMNS, require_landed
 from normcraft.plans.common import clean_rows, keyed_rows, load, norm_rows, norms, typed_generation_rows
 
 
@@ -52,15 +52,15 @@ def rejected_recalculation_rows(spark: SparkSession, base_dir: str) -> DataFrame
 
 def assign_nonlabor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Existing rows plus one 'Nonlabor' row per row and norm line of its item, recalculated."""
+    require_landed(spark, base_dir, "boq_norms", NORM_COLUMNS)
     t = load(spark, base_dir)
-    require_columns(t.boq_norms, NORM_COLUMNS, "norm set")
     return generate.assign_nonlabor(clean_rows(t, with_sets=True), norms(t), norm_rows(t))
 
 
 def assign_labor_nonlabor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Existing rows plus BOQ-typed generated rows, labor and equipment recalculated (0 on failure)."""
+    require_landed(spark, base_dir, "boq_norms", TYPED_NORM_COLUMNS)
     t = load(spark, base_dir)
-    require_columns(t.boq_norms, TYPED_NORM_COLUMNS, "norm set")
     nm, n = norms(t), norm_rows(t)
     return generate.assign_labor_nonlabor(typed_generation_rows(t, nm, n), nm, n)
 

@@ -7,72 +7,79 @@ collecting rows: each model is a small table of per-group statistics joined back
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from normcraft.operators import quantities
 from normcraft.operators.joins import null_safe_keys
 from normcraft.plans.common import clean_rows, load, norms
 
-MIN_OBSERVATIONS = 3
-
-
-def _ratio_fit(obs: DataFrame, keys: list[str], level: str) -> DataFrame:
-    """Least-squares slope through the origin of x on m per group: sum(x m) / sum(m^2)."""
-    return obs.groupBy(*keys).agg(
-        (F.sum(F.col("x") * F.col("m")) / F.sum(F.col("m") * F.col("m"))).alias(f"b_{level}"),
-        F.count("*").alias(f"n_{level}"),
-    ).filter(F.col(f"n_{level}") >= MIN_OBSERVATIONS)
-
-
-def fit_remaining_model(equipment: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Ratio of remaining equipment units to remaining material units, fitted per
-    (norm set, item, resource), per resource, and overall, from rows where both are
-    known and material remains."""
-    obs = equipment.filter(
-        F.col("remaining").isNotNull() & F.col("mat_remaining").isNotNull() & (F.col("mat_remaining") > 0)
-    ).select("boq_file", "item_key", "rsrc_key", F.col("remaining").alias("x"), F.col("mat_remaining").alias("m"))
-    by_key = _ratio_fit(obs, ["boq_file", "item_key", "rsrc_key"], "key")
-    by_rsrc = _ratio_fit(obs, ["rsrc_key"], "rsrc")
-    overall = _ratio_fit(obs.withColumn("_all", F.lit(1)), ["_all"], "all")
-    return by_key, by_rsrc, overall
-
-
-def predict_remaining(equipment: DataFrame, model: tuple[DataFrame, DataFrame, DataFrame]) -> DataFrame:
-    """Predicted remaining units = fitted ratio x remaining material units, taking the
-    most specific level with enough observations."""
-    by_key, by_rsrc, overall = model
-    k = by_key.select(*(F.col(c).alias(f"k_{c}") for c in ("boq_file", "item_key", "rsrc_key")), "b_key", "n_key")
-    r = by_rsrc.select(F.col("rsrc_key").alias("r_rsrc"), "b_rsrc", "n_rsrc")
-    j = equipment.join(k, null_safe_keys([("boq_file", "k_boq_file"), ("item_key", "k_item_key"),
-                                          ("rsrc_key", "k_rsrc_key")]), "left")
-    j = j.join(r, null_safe_keys([("rsrc_key", "r_rsrc")]), "left")
-    j = j.withColumn("_all", F.lit(1)).join(F.broadcast(overall), "_all", "left").drop("_all")  # one-row table
-    ratio = F.coalesce("b_key", "b_rsrc", "b_all")
-    level = (F.when(F.col("b_key").isNotNull(), "item_resource")
-             .when(F.col("b_rsrc").isNotNull(), "resource")
-             .when(F.col("b_all").isNotNull(), "overall"))
-    return j.withColumns({
-        "ratio": ratio,
-        "model_level": level,
-        "observations": F.coalesce(
-            F.when(F.col("b_key").isNotNull(), F.col("n_key")),
-            F.when(F.col("b_rsrc").isNotNull(), F.col("n_rsrc")), F.col("n_all")),
-        "predicted_remaining": ratio * F.col("mat_remaining"),
-    })
+# Levels of a fit, most specific first: name and grouping columns.
+FIT_LEVELS = (("item_resource", ("boq_file", "item_key", "rsrc_key")), ("resource", ("rsrc_key",)), ("overall", ()))
+
+
+def _attach(rows: DataFrame, stats: DataFrame, keys: tuple[str, ...], name: str) -> DataFrame:
+    """Join the per-group struct column ``name``; a missing key matches a missing key."""
+    if not keys:
+        return rows.join(F.broadcast(stats), F.lit(True), "left")  # statistics of everything: one row
+    renamed = stats.select(*(F.col(k).alias(f"_{name}_{k}") for k in keys), name)
+    return rows.join(renamed, null_safe_keys([(k, f"_{name}_{k}") for k in keys]), "left").drop(*(f"_{name}_{k}" for k in keys))
+
+
+def fit_remaining_model(known: DataFrame) -> list[DataFrame]:
+    """Per level, remaining equipment units per remaining material unit and on average.
+
+    The ratio is the least-squares slope through the origin; the average serves rows
+    without remaining material to scale by. ``known`` holds rows with a usable norm only.
+    """
+    x, m = F.col("remaining"), F.when(F.col("mat_remaining") > 0, F.col("mat_remaining"))
+    seen = known.filter(x.isNotNull())
+    return [
+        seen.groupBy(*keys).agg(F.struct(
+            (F.sum(F.when(m.isNotNull(), x * m)) / F.sum(m * m)).alias("ratio"), F.count(m).alias("with_material"),
+            F.avg(x).alias("mean"), F.count("*").alias("rows"),
+        ).alias(name))
+        for name, keys in FIT_LEVELS
+    ]
+
+
+def predict_remaining(rows: DataFrame, model: list[DataFrame]) -> DataFrame:
+    """Predicted remaining units of every row, by the most specific level that can tell.
+
+    With material known it is the fitted ratio times the remaining material, otherwise
+    the average of the level; 0 if the model has seen no row at all.
+    """
+    for (name, keys), stats in zip(FIT_LEVELS, model):
+        rows = _attach(rows, stats, keys, name)
+    guesses = []
+    for by_material in (True, False):
+        for name, _ in FIT_LEVELS:
+            level = F.col(name)
+            value = level["ratio"] * F.col("mat_remaining") if by_material else level["mean"]
+            seen = level["with_material"] if by_material else level["rows"]
+            guesses.append(F.when(value.isNotNull(), F.struct(
+                value.alias("value"), F.lit(name if by_material else f"{name}_average").alias("level"), seen.alias("seen")
+            )))
+    none = F.struct(F.lit(0.0).alias("value"), F.lit("none").alias("level"), F.lit(0).cast("long").alias("seen"))
+    best = rows.withColumn("_best", F.coalesce(*guesses, none)).drop(*(name for name, _ in FIT_LEVELS))
+    return best.select(
+        "*", F.col("_best.value").alias("predicted_remaining"), F.col("_best.level").alias("model_level"),
+        F.col("_best.seen").alias("observations"),
+    ).drop("_best")
 
 
 def predict_remaining_equipment_units(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Predicted remaining units for equipment rows that have no usable norm."""
+    """Predicted remaining units for equipment rows that have no usable norm.
+
+    The model is fitted on the other equipment rows, so it never sees its targets.
+    """
     t = load(spark, base_dir)
     rows = clean_rows(t, with_sets=True)
     eq = quantities.attach_material_totals(
         quantities.equipment_norm_matches(rows, norms(t)), quantities.material_totals(rows)
     )
-    model = fit_remaining_model(eq)
-    targets = eq.filter(F.col("last_norm").isNull())
-    out = predict_remaining(targets, model)
-    return out.select(
+    model = fit_remaining_model(eq.filter(F.col("last_norm").isNotNull()))
+    return predict_remaining(eq.filter(F.col("last_norm").isNull()), model).select(
         "row_ord", "source_file",
         F.col("task_key").alias("task_id"), F.col("rsrc_key").alias("rsrc_id"), F.col("item_key").alias("boq_item"),
         "mat_remaining", F.col("remaining").alias("exported_remaining"),
@@ -80,45 +87,55 @@ def predict_remaining_equipment_units(spark: SparkSession, base_dir: str) -> Dat
     )
 
 
-# Modified z-score (Iglewicz and Hoaglin): 0.6745 (x - median) / MAD; above 3.5 is unusual.
-MAD_SCALE = 0.6745
+# Modified z-score (Iglewicz and Hoaglin): 0.6745 (x - median) / MAD, or where more than
+# half of the values are equal, (x - median) / (1.253314 mean deviation); above 3.5 is unusual.
+MAD_SCALE, MEAN_DEVIATION_SCALE = 0.6745, 1.253314
 ANOMALY_THRESHOLD = 3.5
-MIN_GROUP_ROWS = 5
+# A group this small says little about what is usual; the next coarser one is asked.
+SMALL_GROUP = 5
+SCORE_LEVELS = (("pair", ("rsrc_key", "item_key")), ("resource", ("rsrc_key",)), ("all", ()))
 
 
-def robust_scores(rows: DataFrame, keys: list[str], features: list[str], accuracy: int = 10000) -> DataFrame:
-    """Modified z-score of each feature within its group, from approximate medians
-    and median absolute deviations (two aggregation passes, no row collection)."""
-    med = rows.groupBy(*keys).agg(
-        F.count("*").alias("_group_rows"),
-        *(F.percentile_approx(f, 0.5, accuracy).alias(f"med_{f}") for f in features),
-    )
-    mk = [(k, f"_m_{k}") for k in keys]
-    j = rows.join(med.select(*(F.col(k).alias(a) for k, a in mk), "_group_rows", *(f"med_{f}" for f in features)),
-                  null_safe_keys(mk), "left").drop(*(a for _, a in mk))
-    j = j.withColumns({f"dev_{f}": F.abs(F.col(f) - F.col(f"med_{f}")) for f in features})
-    mad = j.groupBy(*keys).agg(*(F.percentile_approx(f"dev_{f}", 0.5, accuracy).alias(f"mad_{f}") for f in features))
-    dk = [(k, f"_d_{k}") for k in keys]
-    j = j.join(mad.select(*(F.col(k).alias(a) for k, a in dk), *(f"mad_{f}" for f in features)),
-               null_safe_keys(dk), "left").drop(*(a for _, a in dk))
-    return j.withColumns({
-        f"z_{f}": F.when(F.col(f"mad_{f}") > 0, F.lit(MAD_SCALE) * F.col(f"dev_{f}") / F.col(f"mad_{f}"))
-        for f in features
-    })
+def robust_scores(rows: DataFrame, keys: tuple[str, ...], features: list[str], name: str, accuracy: int = 10000) -> DataFrame:
+    """Struct column ``name``: group size, medians and modified z-scores of the features."""
+    medians = rows.groupBy(*keys).agg(F.struct(
+        F.count("*").alias("rows"), *(F.percentile_approx(f, 0.5, accuracy).alias(f"med_{f}") for f in features)
+    ).alias("_median"))
+    rows = _attach(rows, medians, keys, "_median")
+    off = {f: F.abs(F.col(f) - F.col("_median")[f"med_{f}"]) for f in features}
+    spreads = rows.groupBy(*keys).agg(F.struct(
+        *(F.percentile_approx(off[f], 0.5, accuracy).alias(f"mad_{f}") for f in features),
+        *(F.avg(off[f]).alias(f"mean_{f}") for f in features),
+    ).alias("_spread"))
+    rows = _attach(rows, spreads, keys, "_spread")
+
+    def score(f: str) -> Column:
+        mad, mean = F.col("_spread")[f"mad_{f}"], F.col("_spread")[f"mean_{f}"]
+        return F.when(mad > 0, MAD_SCALE * off[f] / mad).when(mean > 0, off[f] / (MEAN_DEVIATION_SCALE * mean)).otherwise(0.0)
+
+    return rows.withColumn(name, F.struct(
+        "_median.*", *(F.coalesce(score(f), F.lit(0.0)).alias(f"z_{f}") for f in features)
+    )).drop("_median", "_spread")
 
 
 def anomalous_assignment_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows whose budgeted units or unit cost are unusual for their resource and item."""
+    """Rows whose budgeted units or unit cost are unusual for their resource and item.
+
+    Rows of a small group are compared with all rows of their resource, and those of a
+    rare resource with all rows, so every row is scored.
+    """
     rows = clean_rows(load(spark, base_dir)).withColumn(
         "unit_cost", F.when(F.col("budgeted") > 0, F.col("target_cost") / F.col("budgeted"))
     )
-    scored = robust_scores(rows, ["rsrc_key", "item_key"], ["budgeted", "unit_cost"])
-    score = F.greatest(F.coalesce("z_budgeted", F.lit(0.0)), F.coalesce("z_unit_cost", F.lit(0.0)))
-    reason = F.when(F.coalesce("z_budgeted", F.lit(0.0)) >= F.coalesce("z_unit_cost", F.lit(0.0)), "units").otherwise("unit_cost")
-    flagged = scored.filter((F.col("_group_rows") >= MIN_GROUP_ROWS) & (score > ANOMALY_THRESHOLD))
-    return flagged.select(
+    for name, keys in SCORE_LEVELS:
+        rows = robust_scores(rows, keys, ["budgeted", "unit_cost"], name)
+    large = [F.when(F.col(name)["rows"] >= SMALL_GROUP, F.col(name)) for name, _ in SCORE_LEVELS]
+    scored = rows.withColumn("s", F.coalesce(*large, F.col("all")))
+    score = F.greatest("s.z_budgeted", "s.z_unit_cost")
+    reason = F.when(F.col("s.z_budgeted") >= F.col("s.z_unit_cost"), "units").otherwise("unit_cost")
+    return scored.filter(score > ANOMALY_THRESHOLD).select(
         "row_ord", "source_file",
         F.col("task_key").alias("task_id"), F.col("rsrc_key").alias("rsrc_id"), F.col("item_key").alias("boq_item"),
-        "budgeted", "unit_cost", "med_budgeted", "med_unit_cost",
+        "budgeted", "unit_cost", "s.med_budgeted", "s.med_unit_cost",
         score.alias("score"), reason.alias("reason"),
     )

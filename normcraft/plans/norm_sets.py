@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from normcraft.functions import fold_type
 from normcraft.operators import norms as N
 from normcraft.operators.joins import broadcast_bounded, null_safe_keys
-from normcraft.operators.validate import TYPED_NORM_COLUMNS, require_columns
+from normcraft.operators.validate import TYPED_NORM_COLUMNS, require_landed
 from normcraft.plans.common import clean_rows, load, norms
 
 
@@ -30,7 +30,7 @@ def effective_norms(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_boq_norms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed, cleaned norm lines with per-line validation flags."""
     t = load(spark, base_dir)
-    require_columns(t.boq_norms, TYPED_NORM_COLUMNS, "norm set")
+    require_landed(spark, base_dir, "boq_norms", TYPED_NORM_COLUMNS)
     nm = norms(t)
     counts = N.norm_key_summary(nm).select(
         F.col("boq_file").alias("k_file"), F.col("n_item").alias("k_item"), F.col("n_rsrc").alias("k_rsrc"),

@@ -8,9 +8,6 @@ resource class grows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -111,37 +108,22 @@ def approx_quantity_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     ).select("type_class", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
-# Misra-Gries counters per partition: a summary of k counters undercounts any item by
-# at most n / (k + 1), and summaries of partitions add up with the same bound.
-HEAVY_COUNTERS = 1999
-
-
-def _misra_gries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counters = pd.Series(dtype="int64")
-    for batch in batches:
-        counters = counters.add(batch["r"].value_counts(), fill_value=0)
-        if len(counters) > HEAVY_COUNTERS:
-            cut = counters.nlargest(HEAVY_COUNTERS + 1).iloc[-1]
-            counters = counters[counters > cut] - cut
-    yield pd.DataFrame({"rsrc_id": counters.index.astype(str), "est": counters.values.astype("int64")})
+# Items the frequency sketch keeps; its error is below 1/10,000 of all rows.
+HEAVY_TRACKED = 50_000
 
 
 def approx_heavy_resources(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFrame:
-    """Resources on at least ``share`` of stored rows, found with bounded memory.
+    """Resources on at least ``share`` of stored rows, found with a frequency sketch.
 
-    Each partition keeps at most 1,999 counters; summed summaries undercount by at
-    most N/2,000, so reporting estimates of at least (share - 1/2,000) N finds every
-    resource at ``share`` and none below share - 1/1,000, and each estimate is
-    within N/1,000 of the truth after adding half the bound back.
+    Estimates are off by far less than a twentieth of the share, so a limit that much
+    below it finds every such resource and none with under nine tenths of the share.
     """
     rows = load(spark, base_dir).assignments.select(clean_text("rsrc_id").alias("r")).filter(F.col("r").isNotNull())
-    n = rows.select(F.count("*")).scalar()
-    summary = rows.mapInPandas(_misra_gries, "rsrc_id string, est long")
-    slack = n / (2 * (HEAVY_COUNTERS + 1))
-    totals = summary.groupBy("rsrc_id").agg(F.sum("est").alias("est"))
-    return totals.filter(F.col("est") >= F.lit(share * n) - F.lit(slack)).select(
-        "rsrc_id", F.round(F.col("est") + F.lit(slack / 2)).cast("bigint").alias("est_rows")
-    )
+    most = int(1 / (0.9 * share)) + 1  # no more resources can pass the limit
+    found = rows.agg(F.count("*").alias("n"), F.expr(f"approx_top_k(r, {most}, {HEAVY_TRACKED})").alias("top"))
+    return found.select("n", F.inline("top").alias("rsrc_id", "est_rows")).filter(
+        F.col("est_rows") >= 0.95 * share * F.col("n")
+    ).select("rsrc_id", F.col("est_rows").cast("bigint"))
 
 
 def stratified_sample_rows(spark: SparkSession, base_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:

@@ -20,10 +20,10 @@ p AS (
       lag(source_file) OVER (PARTITION BY proj_id ORDER BY data_date, source_file) AS before_file
     FROM f) WHERE before_file IS NOT NULL
 ),
-b AS (SELECT source_file, task_key, rsrc_key, sum(coalesce(budgeted, 0)) AS budget FROM a GROUP BY ALL)
-SELECT p.proj_id, p.after_file, y.task_key AS task_id, y.rsrc_key AS rsrc_id, x.budget AS before_budget,
-  y.budget AS after_budget, y.budget - x.budget AS change
+b AS (SELECT source_file, task_key, rsrc_key, sum(coalesce(CAST(CAST(budgeted AS VARCHAR) AS DECIMAL(38, 18)), 0)) AS budget FROM a GROUP BY ALL)
+SELECT p.proj_id, p.after_file, y.task_key AS task_id, y.rsrc_key AS rsrc_id, x.budget::DOUBLE AS before_budget,
+  y.budget::DOUBLE AS after_budget, (y.budget - x.budget)::DOUBLE AS change
 FROM p JOIN b x ON x.source_file = p.before_file
 JOIN b y ON y.source_file = p.after_file AND y.task_key IS NOT DISTINCT FROM x.task_key
   AND y.rsrc_key IS NOT DISTINCT FROM x.rsrc_key
-WHERE abs(y.budget - x.budget) > 1e-9
+WHERE y.budget <> x.budget

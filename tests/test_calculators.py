@@ -117,12 +117,17 @@ def test_invalid_type_rejects_typed_generation_only(spark, scratch_dir, bad_type
     assert calculators.recalculate_nonlabor(spark, base).count() == 9
 
 
-def test_missing_norm_column_is_named(spark, golden):
-    t = spark.read.parquet(os.path.join(golden, "boq_norms.parquet")).drop("norm")
-    from normcraft.operators.validate import NORM_COLUMNS, require_columns
-
-    with pytest.raises(ValueError, match="norm"):
-        require_columns(t, NORM_COLUMNS, "norm set")
+def test_jobs_name_the_columns_that_files_lack(spark, golden, scratch_dir):
+    from normcraft.plans import norm_sets
+
+    lacking = os.path.join(scratch_dir, "lacking")
+    for name in ("assignments", "projects", "export_files"):
+        spark.read.parquet(os.path.join(golden, f"{name}.parquet")).write.parquet(os.path.join(lacking, f"{name}.parquet"))
+    norms = spark.read.parquet(os.path.join(golden, "boq_norms.parquet")).drop("norm", "boq_rsrc_id")
+    norms.write.parquet(os.path.join(lacking, "boq_norms.parquet"))
+    for job in (calculators.assign_nonlabor, calculators.assign_labor_nonlabor, norm_sets.ingest_boq_norms):
+        with pytest.raises(ValueError, match="boq_norms lacks boq_rsrc_id, norm"):
+            job(spark, lacking)
 
 
 def test_copies_count_once(spark, scratch_dir):

@@ -177,3 +177,31 @@ def test_sample_keeps_one_row_of_a_tiny_export(spark, scratch_dir):
     got = reports.stratified_sample_rows(spark, base).collect()
     assert {r.source_file for r in got} == {"F1.xlsx", "TINY.xlsx"}
     assert [r.row_ord for r in got if r.source_file == "TINY.xlsx"] == [99]
+
+
+def test_heavy_resource_on_exactly_one_percent_is_found(spark, scratch_dir):
+    # Made-up rows: one resource on exactly 1% of 20,000 rows, the others equally common.
+    from pyspark.sql import functions as F
+
+    base = write_tables(spark, os.path.join(scratch_dir, "one"), GOLDEN_ASSIGNMENTS, GOLDEN_NORMS)
+    one = spark.read.parquet(os.path.join(base, "assignments.parquet")).limit(1).drop("rsrc_id")
+    many = spark.range(20_000).select(F.when(F.col("id") < 200, "HOT").otherwise(F.concat(F.lit("R"), F.col("id") % 990)).alias("rsrc_id"))
+    wide = os.path.join(scratch_dir, "wide")
+    one.crossJoin(many).write.parquet(os.path.join(wide, "assignments.parquet"))
+    for name in ("boq_norms", "projects", "export_files"):
+        spark.read.parquet(os.path.join(base, f"{name}.parquet")).write.parquet(os.path.join(wide, f"{name}.parquet"))
+    assert [(r.rsrc_id, r.est_rows) for r in reports.approx_heavy_resources(spark, wide).collect()] == [("HOT", 200)]
+
+
+def test_anomaly_in_a_constant_group_and_in_a_small_one(spark, scratch_dir):
+    # Made-up rows: nineteen equal budgets and one far off; a rare item far above its resource's budgets.
+    budgets = [("B1", 100.0)] * 19 + [("B1", 1_000_000.0), ("B9", 900_000.0)]
+    rows = [assignment(i, f"A{i}", "EQ1", "Nonlabor", item, str(b), "0", str(b), target_cost=b)
+            for i, (item, b) in enumerate(budgets, start=1)]
+    base = write_tables(spark, os.path.join(scratch_dir, "const"), rows, GOLDEN_NORMS)
+    assert sorted(r.row_ord for r in models.anomalous_assignment_rows(spark, base).collect()) == [20, 21]
+
+
+def test_every_row_without_a_norm_gets_a_prediction(spark, sf_small):
+    got = models.predict_remaining_equipment_units(spark, sf_small)
+    assert got.count() > 0 and got.filter("predicted_remaining IS NULL").count() == 0

@@ -81,17 +81,40 @@ def test_compare_two_snapshot_tables(spark):
     assert len(pairs) == 6 and ("A5", 50, 51) in pairs and ("A2", 20, 20) in pairs
 
 
-def test_compare_names_the_side_missing_a_key(spark):
+def test_compare_lists_every_missing_key_of_both_sides(spark):
     import pytest
 
     from normcraft.operators.snapshots import compare_snapshots
 
-    before = spark.createDataFrame([("A1", "R1")], "task_id string, rsrc_id string")
-    after = spark.createDataFrame([("A1",)], "task_id string")
-    with pytest.raises(ValueError, match="AFTER"):
+    before = spark.createDataFrame([("A1", 1)], "task_id string, x int")
+    after = spark.createDataFrame([(1,)], "x int")
+    with pytest.raises(ValueError, match="earlier snapshot lacks rsrc_id; the later snapshot lacks rsrc_id, task_id"):
         compare_snapshots(before, after)
 
 
+def test_small_budget_changes_count_and_order_does_not(spark, scratch_dir):
+    # Made-up quantities whose floating-point sum depends on the order of the rows.
+    parts = ["0.1", "0.2", "0.3", "0.7"]
+    rows = [assignment(i, "A1", "R1", "Material", "B1", q, None, None, source_file="F1.xlsx") for i, q in enumerate(parts, 1)]
+    rows += [assignment(10 + i, "A1", "R1", "Material", "B1", q, None, None, source_file="F2.xlsx", data_date=LATER)
+             for i, q in enumerate(reversed(parts))]
+    rows += [assignment(20, "A2", "R1", "Material", "B1", "1", None, None, source_file="F1.xlsx"),
+             assignment(21, "A2", "R1", "Material", "B1", "1.0000000001", None, None, source_file="F2.xlsx", data_date=LATER)]
+    base = write_tables(spark, os.path.join(scratch_dir, "tiny-change"), rows, GOLDEN_NORMS)
+    changes = snapshots.quantity_changes_between_exports(spark, base).collect()
+    assert [(r.task_id, r.change) for r in changes] == [("A2", 1e-10)]
+
+
+def test_written_comparison_reads_back_and_replaces(spark, scratch_dir):
+    base = _snapshot_tables(spark, os.path.join(scratch_dir, "snapw"))
+    path = os.path.join(scratch_dir, "comparison")
+    for _ in range(2):
+        back = snapshots.write_snapshot_comparison(spark, base, path)
+        assert {r["side"]: r["count"] for r in back.groupBy("side").count().collect()} == {"removed": 2, "added": 1, "both": 6}
+    assert {r.target_qty_before for r in back.filter("side = 'removed'").collect()} == {"30", "31"}
+    assert "user_field_131_after" in back.columns
+
+
 def test_generated_rows_are_written_in_order_per_export(spark, scratch_dir):
     from normcraft.plans import calculators
     from tests.fixtures import GOLDEN_ASSIGNMENTS, GOLDEN_NORMS, write_tables
