@@ -33,6 +33,7 @@ from normcraft.llm.words import byte_table, slices, split_words
 
 WINDOW = 10
 PART_BYTES = 16_000_000
+SEGMENT_BYTES = 3_000_000
 
 # A word is a run of digits, ASCII letters and any characters beyond ASCII.
 _WORD_BYTES = b"0123456789abcdefghijklmnopqrstuvwxyz" + bytes(range(128, 256))
@@ -54,7 +55,7 @@ def build(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     ])
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches, "text"):
+        for rows in slices(batches, "text", SEGMENT_BYTES):
             words = split_words(rows.column("text"), SEPARATORS, FOLD)
             terms = words.prints.view(np.int64)
             positions = np.argsort(terms, kind="stable").astype(np.int32)

@@ -33,7 +33,6 @@ from normcraft.llm.words import fingerprints, gather, mix, slices, text_bytes
 
 MARK = "▁"
 _MARK_BYTES = MARK.encode()
-SLICE_BYTES = 4_000_000  # text encoded at a time, which bounds a task's memory
 # Piece types of the model format.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
@@ -183,7 +182,7 @@ class WordEncoder:
     ``tokenizer`` adds no prefix of its own; the first word of a text gets the marker here.
     """
 
-    def __init__(self, tokenizer, dummy_prefix: bool, most_words: int = 1_000_000) -> None:
+    def __init__(self, tokenizer, dummy_prefix: bool, most_words: int = 250_000) -> None:
         self._tokenizer, self._dummy_prefix, self._most_words = tokenizer, dummy_prefix, most_words
         self._forget()
 
@@ -192,7 +191,9 @@ class WordEncoder:
         self._counts, self._ids = np.zeros(0, np.int64), np.zeros(0, np.int32)
 
     def _learn(self, keys: np.ndarray, words: list[str]) -> None:
-        encoded = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        encoded: list[list[int]] = []
+        for at in range(0, len(words), 10_000):  # encodings take far more memory than their ids
+            encoded += [e.ids for e in self._tokenizer.encode_batch_fast(words[at:at + 10_000], add_special_tokens=False)]
         counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
         first = len(self._ids) + np.cumsum(counts) - counts
         order = np.argsort(all_keys := np.concatenate([self._keys, keys]))
@@ -252,7 +253,7 @@ def encode(docs: DataFrame, model_bytes: bytes, id_col: str = "doc_id", text_col
         if words_stand_alone(spec):
             tokenizer.normalizer = normalizers.Replace(" ", MARK)
             to_ids = WordEncoder(tokenizer, spec.dummy_prefix)
-        for rows in slices(batches, "text", SLICE_BYTES):
+        for rows in slices(batches, "text"):
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), to_ids(rows.column("text"))], ["doc_id", "token_ids"])
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))

@@ -110,7 +110,7 @@ def grams(prints: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str, most_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], text: str, most_bytes: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """The rows in runs of at most ``most_bytes`` of text, or one longer text."""
     for batch in batches:
         sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(text)), 0)).astype(np.int64)
@@ -120,3 +120,4 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, most_bytes: int = 4_000
             to = max(int(np.searchsorted(ends, before + most_bytes, "right")), at + 1)
             yield batch.slice(at, to - at)
             at = to
+        pa.default_memory_pool().release_unused()  # the executor shares its memory with other tasks
