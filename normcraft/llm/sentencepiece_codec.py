@@ -15,10 +15,11 @@ wherever the model's normaliser leaves text unchanged.
 
 from __future__ import annotations
 
+import os
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import partial
+from functools import lru_cache, partial
 from itertools import chain
 
 import numpy as np
@@ -33,6 +34,7 @@ from normcraft.llm.words import fingerprints, gather, mix, slices, text_bytes
 
 MARK = "▁"
 _MARK_BYTES = MARK.encode()
+THREADS = 2  # per task, unless RAYON_NUM_THREADS says otherwise; each thread keeps memory of its own
 # Piece types of the model format.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
@@ -226,6 +228,17 @@ class WordEncoder:
         return pa.ListArray.from_arrays(pa.array(before[np.searchsorted(start, offsets)].astype(np.int32)), pa.array(ids))
 
 
+@lru_cache(maxsize=1)
+def _id_encoder(model_bytes: bytes):
+    """The fastest exact encoder of a model; a worker keeps it, and its words, for its next task."""
+    os.environ.setdefault("RAYON_NUM_THREADS", str(THREADS))
+    spec, tokenizer = PieceModel.parse(model_bytes), build_tokenizer(model_bytes)
+    if not words_stand_alone(spec):
+        return partial(encode_texts, tokenizer)
+    tokenizer.normalizer = normalizers.Replace(" ", MARK)
+    return WordEncoder(tokenizer, spec.dummy_prefix)
+
+
 def decoder(model_bytes: bytes):
     """Pandas UDF from token ids to text."""
 
@@ -248,11 +261,7 @@ def encode(docs: DataFrame, model_bytes: bytes, id_col: str = "doc_id", text_col
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spec, tokenizer = PieceModel.parse(model_bytes), build_tokenizer(model_bytes)
-        to_ids = partial(encode_texts, tokenizer)
-        if words_stand_alone(spec):
-            tokenizer.normalizer = normalizers.Replace(" ", MARK)
-            to_ids = WordEncoder(tokenizer, spec.dummy_prefix)
+        to_ids = _id_encoder(model_bytes)
         for rows in slices(batches, "text"):
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), to_ids(rows.column("text"))], ["doc_id", "token_ids"])
 
