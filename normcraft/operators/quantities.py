@@ -94,15 +94,16 @@ def _line_lookup(norms: DataFrame, norm_rows: int | None) -> DataFrame:
 
 
 def equipment_units_report(rows: DataFrame, norms: DataFrame, carry: tuple[str, ...] = (),
-                           norm_rows: int | None = None) -> DataFrame:
+                           norm_rows: int | None = None, kind: str = NONLABOR) -> DataFrame:
     """Material rows, then every equipment row once per matching norm line with its
     calculated units.
 
     ``rows``: clean, deduplicated assignment rows with ``boq_file``; ``norms``: clean
     norm lines. An equipment row matching no line appears once with a null norm.
     calc_ok is true when both the norm and the budgeted material total are present
-    (a material group of nothing but junk totals 0 and counts as present). Labor and
-    other rows are not part of the report. ``carry`` names extra row columns to keep
+    (a material group of nothing but junk totals 0 and counts as present). Rows of
+    other types are not part of the report; with ``kind`` labor, labor rows take the place
+    of equipment rows. ``carry`` names extra row columns to keep
     at the end (for example proj_id and data_date for trends).
 
     The type filters reach below the removal of copies, so material and equipment
@@ -112,7 +113,7 @@ def equipment_units_report(rows: DataFrame, norms: DataFrame, carry: tuple[str,
     """
     base = ["row_ord", "source_file", "task_key", "rsrc_key", "type_clean", "item_key", *UNITS, *carry]
     material = rows.filter(_is(MATERIAL))
-    equipment = rows.filter(_is(NONLABOR)).select(*base, "boq_file")
+    equipment = rows.filter(_is(kind)).select(*base, "boq_file")
     joined = attach_material_totals(equipment, material_totals(material))
     joined = joined.join(_line_lookup(norms, norm_rows), null_safe_keys(_NORM_JOIN), "left")
     eq = joined.select(

@@ -6,15 +6,22 @@ set its project uses.
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from normcraft.functions.text import LABOR, NONLABOR
 from normcraft.operators import generate, quantities
-from normcraft.operators.clean import clean_assignments, with_norm_set
-from normcraft.operators.joins import broadcast_bounded
+from normcraft.functions import parse_number
+from normcraft.operators.clean import UNITS, clean_assignments, dedupe_copies, with_keys, with_norm_set
+from normcraft.operators.joins import broadcast_bounded, null_safe_keys
 from normcraft.operators.validate import NORM_COLUMNS, TYPED_NORM_COLUMNS, require_landed
 from normcraft.plans.common import clean_rows, keyed_rows, load, norm_rows, norms, typed_generation_rows
+from normcraft.session import checkpoint_dir
+from normcraft.sources.storage import fit_schema, path_exists, replace_table
+from normcraft.sources.tables import ASSIGNMENTS_SCHEMA
 
 
 TOTALS_COLUMNS = (
@@ -30,12 +37,37 @@ def equipment_units_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return quantities.equipment_units_report(rows, norms(t), norm_rows=norm_rows(t))
 
 
+def labor_units_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Calculated labor units next to each export's material and labor rows."""
+    t = load(spark, base_dir)
+    rows = clean_rows(t, with_sets=True, columns=TOTALS_COLUMNS)
+    return quantities.equipment_units_report(rows, norms(t), norm_rows=norm_rows(t), kind=LABOR)
+
+
+def missing_boq_resources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Resources the BOQ lists for an activity's item that no assignment provides, with the units needed."""
+    t = load(spark, base_dir)
+    rows = clean_rows(t, with_sets=True, columns=TOTALS_COLUMNS)
+    totals = quantities.material_totals(rows, (*quantities.RUN_KEY, "boq_file"))
+    called_for = totals.join(
+        quantities.key_lookup(norms(t), norm_rows(t)), null_safe_keys([("boq_file", "l_file"), ("item_key", "l_item")])
+    )
+    assigned = rows.select("source_file", *(F.col(k).alias(f"a_{k}") for k in ("task_key", "item_key", "rsrc_key"))).distinct()
+    provided = (called_for["source_file"] == assigned["source_file"]) & null_safe_keys(
+        [("task_key", "a_task_key"), ("item_key", "a_item_key"), ("l_rsrc", "a_rsrc_key")])
+    return called_for.join(assigned, provided, "left_anti").select(
+        "source_file", F.col("task_key").alias("task_id"), F.col("item_key").alias("boq_item"),
+        F.col("l_rsrc").alias("rsrc_id"), F.col("last_norm").alias("norm"),
+        *((F.col(f"mat_{u}") * F.col("last_norm")).alias(u) for u in UNITS),
+    )
+
+
 def recalculate_nonlabor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every assignment row, with equipment units replaced by material totals x norm.
 
     Runs where an equipment row matches several norm lines are left out; see
-    ``ambiguous_runs`` for the rows that block them. Store the result with
-    ``sources.storage.replace_runs``.
+    ``ambiguous_runs`` for the rows that block them. To
+    recalculate inside a stored table, use ``store_recalculated_units``.
     """
     t = load(spark, base_dir)
     nm, n = norms(t), norm_rows(t)
@@ -44,6 +76,40 @@ def recalculate_nonlabor(spark: SparkSession, base_dir: str) -> DataFrame:
     return quantities.recalculate_nonlabor(rows, nm, norm_rows=n, runs_checked=True)
 
 
+def store_recalculated_units(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Recalculate equipment units inside a stored assignments table and replace it whole.
+
+    The table ``<out_dir>/assignments`` starts as the landed rows, each once. Exports with
+    an equipment row that matches several norm lines keep their stored rows untouched;
+    the rows that block them go to ``<out_dir>/rejected-<run>``. Quantities keep the
+    stored type, text. Returns the table as read back, with its quantities as numbers and
+    whether the row's export was recalculated.
+    """
+    run = uuid.uuid4().hex
+    out = (out_dir or f"{checkpoint_dir(spark)}/recalculated-{run}").rstrip("/")
+    table, rejections = f"{out}/assignments", f"{out}/rejected-{run}"
+    t = load(spark, base_dir)
+    if not path_exists(spark, table):
+        replace_table(spark, dedupe_copies(t.assignments), table)
+    stored = spark.read.schema(ASSIGNMENTS_SCHEMA).parquet(table)
+    t = replace(t, assignments=stored)
+    nm, n = norms(t), norm_rows(t)
+    quantities.ambiguous_runs(keyed_rows(t, with_sets=True), nm, n).write.parquet(rejections)
+    rejected = broadcast_bounded(spark.read.parquet(rejections).select(F.col("source_file").alias("r_file")).distinct())
+    is_rejected = F.col("source_file") == F.col("r_file")
+
+    rows = with_norm_set(with_keys(stored.join(rejected, is_rejected, "left_anti")), t.projects, t.count("projects"))
+    recalculated = fit_schema(quantities.recalculate_nonlabor(rows, nm, norm_rows=n, runs_checked=True), ASSIGNMENTS_SCHEMA)
+    replace_table(spark, recalculated.unionByName(stored.join(rejected, is_rejected, "left_semi")), table)
+
+    after = spark.read.schema(ASSIGNMENTS_SCHEMA).parquet(table).join(rejected, is_rejected, "left")
+    return after.select(
+        *ASSIGNMENTS_SCHEMA.names,
+        *(parse_number(q).alias(u) for q, u in zip(("target_qty", "act_qty", "remain_qty"), UNITS)),
+        F.col("r_file").isNull().alias("recalculated"),
+    )
+
+
 def rejected_recalculation_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Equipment rows matching several norm lines, which block recalculation of their run."""
     t = load(spark, base_dir)

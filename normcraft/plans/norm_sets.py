@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from normcraft.functions import fold_type
+from normcraft.functions import clean_text, fold_type, parse_number
 from normcraft.operators import norms as N
 from normcraft.operators.joins import broadcast_bounded, null_safe_keys
 from normcraft.operators.validate import TYPED_NORM_COLUMNS, require_landed
 from normcraft.plans.common import clean_rows, load, norms
+from normcraft.sources import tables
 
 
 def invalid_norm_types(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -136,12 +137,12 @@ def type_spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 
-def merge_effective_norms(spark: SparkSession, base_dir: str, table_path: str, staging_root: str) -> None:
+def merge_effective_norms(spark: SparkSession, base_dir: str, table_path: str) -> None:
     """Merge the effective norms into a stored table keyed by (set, item, resource).
 
     For each key the line latest in its sheet (highest norm_ord) wins, whether it is
     already stored or new, so rerunning with the same norm sets changes nothing. The
-    table is replaced through a staged copy.
+    replaced version stays beside the table.
     """
     from pyspark.sql import Window
 
@@ -153,7 +154,7 @@ def merge_effective_norms(spark: SparkSession, base_dir: str, table_path: str, s
         merged = spark.read.parquet(table_path).select(*new.columns).unionByName(new)
     w = Window.partitionBy("boq_file", "boq_item", "rsrc_id").orderBy(F.desc("norm_ord"))
     merged = merged.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-    replace_table(spark, merged, table_path, staging_root, partition_by=("boq_file",))
+    replace_table(spark, merged, table_path, partition_by=("boq_file",))
 
 
 def land_boq_norms(spark: SparkSession, base_dir: str, table_path: str) -> None:
@@ -161,3 +162,41 @@ def land_boq_norms(spark: SparkSession, base_dir: str, table_path: str) -> None:
     (overwritten whole, so a rerun gives the same table)."""
     ingest_boq_norms(spark, base_dir).write.mode("overwrite").option(
         "partitionOverwriteMode", "static").partitionBy("boq_file").parquet(table_path)
+
+
+def norm_set_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Norms added, removed and revised between successive versions of each project's norm set.
+
+    The last line of an item and resource decides a version's norm. Both versions of a
+    pair are counted into one aggregate, so each version's lines are shuffled once as
+    earlier and once as later side, whatever the number of changes.
+    """
+    from pyspark.sql import Window
+
+    lines = spark.read.parquet(tables.table_path(base_dir, "project_norms"))
+    in_force = lines.groupBy(
+        "proj_id", "version", clean_text("boq_item").alias("boq_item"), clean_text("boq_rsrc_id").alias("rsrc_id")
+    ).agg(F.max_by(parse_number("norm"), "line_ord").alias("norm"))
+    order = Window.partitionBy("proj_id").orderBy("version")
+    versions = lines.select("proj_id", "version").distinct().select(
+        "proj_id", F.lag("version").over(order).alias("before_version"), F.col("version").alias("after_version")
+    ).filter("before_version is not null")
+
+    def side(name: str) -> DataFrame:
+        return in_force.join(versions.withColumn("version", F.col(f"{name}_version")), ["proj_id", "version"]).withColumn(
+            "later", F.lit(name == "after"))
+
+    compared = side("before").unionByName(side("after")).groupBy(
+        "proj_id", "before_version", "after_version", "boq_item", "rsrc_id"
+    ).agg(
+        F.count_if(~F.col("later")).alias("in_before"), F.count_if("later").alias("in_after"),
+        F.max(F.when(~F.col("later"), F.col("norm"))).alias("before_norm"),
+        F.max(F.when(F.col("later"), F.col("norm"))).alias("after_norm"),
+    )
+    change = (
+        F.when(F.col("in_before") == 0, "added").when(F.col("in_after") == 0, "removed")
+        .when(~F.col("before_norm").eqNullSafe(F.col("after_norm")), "revised")
+    )
+    return compared.withColumn("change", change).filter("change is not null").select(
+        "proj_id", "before_version", "after_version", "boq_item", "rsrc_id", "change", "before_norm", "after_norm"
+    )

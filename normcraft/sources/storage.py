@@ -1,9 +1,9 @@
-"""Table sinks: staged replacement of a stored table and multi-output writes.
+"""Table sinks: replacement of a stored table and multi-output writes.
 
-Overwriting a Parquet path that the same plan reads fails and leaves the directory
-empty, so every replacement is staged: the result is written to a staging folder
-first and only that copy is read to overwrite the target. A failure before the
-swap leaves the stored table as it was.
+A stored table is never overwritten in place while a plan may still read it. A whole
+table is written anew beside the old one and the two folders are swapped by renaming;
+runs are staged first and then replaced partition by partition. Both refuse a result
+that does not fit the columns and types of the stored table.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _fs(spark: SparkSession, path: str):
@@ -35,33 +37,80 @@ def staging_path(staging_root: str) -> str:
     return f"{staging_root.rstrip('/')}/staging-{uuid.uuid4().hex}"
 
 
-def replace_table(spark: SparkSession, df: DataFrame, table_path: str, staging_root: str,
-                  partition_by: tuple[str, ...] = ()) -> None:
-    """Replace the whole table at ``table_path`` with ``df`` through a staged copy."""
-    _staged_write(spark, df, table_path, staging_root, partition_by, dynamic=False)
+# Types a value can take on without loss, besides its own; plain values can also become text.
+_WIDER = {"smallint": ("int", "bigint", "double"), "int": ("bigint", "double"), "float": ("double",)}
+
+
+def fit_schema(df: DataFrame, stored: T.StructType, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """``df`` with the columns and types of a stored table.
+
+    Raises ValueError naming every column that is missing, unknown or of a type that
+    cannot become the stored one without loss. Partition columns keep their type, which
+    the stored folder names do not tell.
+    """
+    given = {f.name: f.dataType for f in df.schema.fields}
+    wanted = {f.name: f.dataType for f in stored.fields}
+    faults = [f"{c} is missing" for c in wanted if c not in given] + [f"{c} is not stored" for c in given if c not in wanted]
+    columns = []
+    for name, kind in wanted.items():
+        old, new = given.get(name, kind).simpleString(), kind.simpleString()
+        if name in partition_by or old == new:
+            columns.append(F.col(f"`{name}`"))
+            continue
+        as_text = new == "string" and isinstance(given[name], T.AtomicType) and old != "binary"
+        if not as_text and new not in _WIDER.get(old, ()):
+            faults.append(f"{name} is {old}, stored as {new}")
+        columns.append(F.col(f"`{name}`").cast(kind).alias(name))
+    if faults:
+        raise ValueError("the result does not fit the stored table: " + "; ".join(faults))
+    return df.select(*columns)
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    fs, p = _fs(spark, source)
+    if not fs.rename(p, _fs(spark, target)[1]):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
+def replace_table(spark: SparkSession, df: DataFrame, table_path: str, partition_by: tuple[str, ...] = ()) -> str | None:
+    """Replace the whole table at ``table_path`` with ``df``, which may read that table.
+
+    Returns the folder beside it where the replaced version is kept, or None for a new
+    table; the caller removes old versions when they are no longer needed. If a write or a
+    renaming fails, the stored table stays as it was.
+    """
+    table, run = table_path.rstrip("/"), uuid.uuid4().hex
+    fresh, previous = f"{table}-new-{run}", f"{table}-replaced-{run}"
+    exists = path_exists(spark, table)
+    if exists:
+        df = fit_schema(df, spark.read.parquet(table).schema, partition_by)
+    df.write.partitionBy(*partition_by).parquet(fresh)
+    if not exists:
+        _rename(spark, fresh, table)
+        return None
+    _rename(spark, table, previous)
+    try:
+        _rename(spark, fresh, table)
+    except Exception:
+        _rename(spark, previous, table)
+        raise
+    return previous
 
 
 def replace_runs(spark: SparkSession, df: DataFrame, table_path: str, staging_root: str,
-                 run_column: str = "source_file") -> None:
+                 run_column: str = "source_file", order: tuple[str, ...] = ("row_ord",)) -> None:
     """Replace only the runs present in ``df`` in a table partitioned by ``run_column``.
 
     Runs absent from ``df`` (for example runs rejected by a validation) keep their
-    stored rows: partitions are overwritten dynamically, one per run written.
+    stored rows: partitions are overwritten dynamically, one per run written. ``order`` spreads a large run over tasks
+    and files.
     """
-    _staged_write(spark, df, table_path, staging_root, (run_column,), dynamic=True)
-
-
-def _staged_write(spark, df, table_path, staging_root, partition_by, dynamic):
+    if path_exists(spark, table_path):
+        df = fit_schema(df, spark.read.parquet(table_path).schema, (run_column,))
     staging = staging_path(staging_root)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
-    staged = spark.read.parquet(staging)
-    out = staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-    if partition_by:
-        out = out.partitionBy(*partition_by)
-    out.parquet(table_path)
+    write_runs(df, staging, order, run_column)
+    staged = spark.read.schema(df.schema).parquet(staging)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(run_column).parquet(table_path)
     remove_own_folder(spark, staging)
 
 

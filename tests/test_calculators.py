@@ -3,7 +3,9 @@ import os
 import pytest
 
 from normcraft.plans import calculators
+from normcraft.plans import sql as reference_sql
 from tests.fixtures import GOLDEN_ASSIGNMENTS, GOLDEN_NORMS, norm, write_tables
+from tests.helpers import assert_same, duck
 
 
 def _collect(df, key):
@@ -136,3 +138,18 @@ def test_copies_count_once(spark, scratch_dir):
     got = _collect(calculators.material_totals(spark, base), lambda r: (r.task_id, r.boq_item))
     assert got["A1", "B1"].mat_budgeted == 150
     assert calculators.recalculate_nonlabor(spark, base).count() == 9
+
+
+def test_labor_report_is_the_equipment_report_of_labor_rows(spark, data_dir):
+    sql = reference_sql.load("equipment_units_report").replace("'nonlabor'", "'labor'")
+    for scale in ("sf0.001", "odd"):
+        base = os.path.join(data_dir, scale)
+        assert_same(calculators.labor_units_report(spark, base).toPandas(), duck(base, sql))
+
+
+def test_missing_boq_resources(spark, scratch_dir):
+    # A1 on B1 has EQ1 but not LB1; A3 on B3 has all that the BOQ lists; A4 has no item.
+    base = write_tables(spark, os.path.join(scratch_dir, "missing"), GOLDEN_ASSIGNMENTS + GOLDEN_ASSIGNMENTS[:1],
+                        GOLDEN_NORMS + [norm(9, "B1", "LB1", "Labor", "3"), norm(10, "B1", "LB2", "Labor", "?")])
+    got = {tuple(r) for r in calculators.missing_boq_resources(spark, base).collect()}
+    assert got == {("F1.xlsx", "A1", "B1", "LB1", 3.0, 450.0, 120.0, 330.0), ("F1.xlsx", "A1", "B1", "LB2", None, None, None, None)}
