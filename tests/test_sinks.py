@@ -124,6 +124,42 @@ def test_batch_manifest_and_resume(spark, scratch_dir):
     assert spark.read.parquet(os.path.join(out, "rejections")).count() == 1
 
 
+def test_stopped_batch_redoes_only_unrecorded_exports(spark, scratch_dir, monkeypatch):
+    rows = [assignment(i, "A1", "M1", "Material", "B1", "1", "1", "1", source_file=f"F{i}.xlsx") for i in range(1, 9)]
+    rows += [assignment(i + 20, "A1", "M1", "Material", "B1", "1", "1", "1", source_file=f"R{i}.xlsx", proj_id="P2") for i in range(8)]
+    norms = GOLDEN_NORMS + [norm(9, "B1", "EQ7", "Crew", "1", boq_file="BAD.xlsx")]
+    projects = [{"proj_id": "P1", "proj_name": "a", "boq_file": "NS.xlsx"}, {"proj_id": "P2", "proj_name": "b", "boq_file": "BAD.xlsx"}]
+    base, out = write_tables(spark, os.path.join(scratch_dir, "in"), rows, norms, projects=projects), os.path.join(scratch_dir, "out")
+    write_group, recorded = batch._write_group, []
+
+    def stop_at_second(t, files, out_dir):
+        if recorded:
+            raise RuntimeError("made-up failure")
+        write_group(t, files, out_dir)
+        recorded.extend(r.source_file for r in files.collect())
+
+    monkeypatch.setattr(batch, "_write_group", stop_at_second)
+    with pytest.raises(RuntimeError):
+        batch.batch_assign_all_exports(spark, base, out)
+    redone = []
+    monkeypatch.setattr(batch, "_write_group", lambda t, files, out_dir: (
+        redone.extend(r.source_file for r in files.collect()), write_group(t, files, out_dir)))
+    manifest = batch.batch_assign_all_exports(spark, base, out).collect()
+    assert sorted(r.source_file for r in manifest) == sorted({r["source_file"] for r in rows}) == sorted(recorded + redone)
+    assert spark.read.parquet(os.path.join(out, "output")).count() == 8 * 3
+    assert spark.read.parquet(os.path.join(out, "rejections")).count() == 8
+
+
+def test_repeated_group_replaces_its_files(spark, scratch_dir):
+    norms = GOLDEN_NORMS + [norm(9, "B1", "EQ7", "Crew", "1")]
+    base, out = write_tables(spark, os.path.join(scratch_dir, "in"), GOLDEN_ASSIGNMENTS, norms), os.path.join(scratch_dir, "out")
+    (row,) = batch.batch_assign_all_exports(spark, base, out).collect()  # every export is rejected
+    assert tuple(row) == ("F1.xlsx", "NS.xlsx", "rejected", 9, 0, 0)
+    os.rename(os.path.join(out, "manifest"), os.path.join(out, "lost-manifest"))
+    assert batch.batch_assign_all_exports(spark, base, out).count() == 1
+    assert spark.read.parquet(os.path.join(out, "rejections")).count() == 1
+
+
 def test_norm_workbooks_land_with_sheet_headers(spark, scratch_dir):
     import pandas as pd
 
