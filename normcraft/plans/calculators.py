@@ -12,7 +12,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from normcraft.functions.text import LABOR, NONLABOR
+from normcraft.functions.text import LABOR, NONLABOR, clean_text
 from normcraft.operators import generate, quantities
 from normcraft.functions import parse_number
 from normcraft.operators.clean import UNITS, clean_assignments, dedupe_copies, with_keys, with_norm_set
@@ -21,7 +21,7 @@ from normcraft.operators.validate import NORM_COLUMNS, TYPED_NORM_COLUMNS, requi
 from normcraft.plans.common import clean_rows, keyed_rows, load, norm_rows, norms, typed_generation_rows
 from normcraft.session import checkpoint_dir
 from normcraft.sources.storage import fit_schema, path_exists, replace_table
-from normcraft.sources.tables import ASSIGNMENTS_SCHEMA
+from normcraft.sources.tables import ASSIGNMENTS_SCHEMA, table_path
 
 
 TOTALS_COLUMNS = (
@@ -110,6 +110,67 @@ def store_recalculated_units(spark: SparkSession, base_dir: str, out_dir: str |
     )
 
 
+def recalculate_with_norms_in_force(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labor and equipment units of each export by its project's own norms, in the version
+    issued last when the export was taken (0 when material or norm is missing).
+
+    A project has few versions, so their issue times travel to the rows as one small array
+    per project; the norms themselves grow with the projects and are joined by key.
+    """
+    lines = spark.read.parquet(table_path(base_dir, "project_norms"))
+    issued = lines.groupBy("proj_id", "version").agg(F.min("issued_at").alias("issued"))
+    versions = issued.groupBy(F.col("proj_id").alias("v_proj")).agg(F.collect_list(F.struct("issued", "version")).alias("versions"))
+    in_force = F.array_max(F.filter("versions", lambda v: v["issued"] <= F.col("data_date")))["version"]
+    norm = lines.groupBy(
+        F.col("proj_id").alias("n_proj"), F.col("version").alias("n_version"),
+        clean_text("boq_item").alias("n_item"), clean_text("boq_rsrc_id").alias("n_rsrc"),
+    ).agg(F.max_by(parse_number("norm"), "line_ord").alias("norm"))
+
+    rows = clean_rows(load(spark, base_dir), columns=(*TOTALS_COLUMNS, "data_date"))
+    calculated = quantities.attach_material_totals(
+        rows.filter(F.col("type_key").isin(LABOR, NONLABOR)), quantities.material_totals(rows))
+    calculated = calculated.join(broadcast_bounded(versions), F.col("proj_id") == F.col("v_proj"), "left").withColumn("version", in_force)
+    of_version = (F.col("proj_id") == F.col("n_proj")) & (F.col("version") == F.col("n_version"))
+    calculated = calculated.join(norm, of_version & null_safe_keys([("item_key", "n_item"), ("rsrc_key", "n_rsrc")]), "left")
+    return calculated.select(
+        "row_ord", "source_file", "version", F.col("task_key").alias("task_id"), F.col("rsrc_key").alias("rsrc_id"),
+        F.col("item_key").alias("boq_item"), "norm",
+        *(F.coalesce(F.col(f"mat_{u}") * F.col("norm"), F.lit(0.0)).alias(u) for u in UNITS),
+    )
+
+
+def weekly_resource_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labor and equipment units needed per week over all projects.
+
+    What each project's latest export still needs is spread evenly over the weeks from its
+    data date to the planned finish. Needs are summed per project and resource before they
+    are spread, so the weeks multiply only those sums.
+    """
+    t = load(spark, base_dir)
+    nm, n, projects = norms(t), norm_rows(t), t.count("projects")
+    exports = t.assignments.select("proj_id", "data_date", "source_file").distinct()
+    latest = exports.groupBy("proj_id").agg(F.max(F.struct("data_date", "source_file"))["source_file"].alias("l_file")).select("l_file")
+    current = t.assignments.join(broadcast_bounded(latest, rows=projects), F.col("source_file") == F.col("l_file"), "left_semi")
+    rows = with_norm_set(clean_assignments(current, (*TOTALS_COLUMNS, "data_date")), t.projects, projects)
+
+    needed = quantities.attach_material_totals(
+        rows.filter(F.col("type_key").isin(LABOR, NONLABOR)), quantities.material_totals(rows))
+    needed = needed.join(quantities.key_lookup(nm, n), null_safe_keys(
+        [("boq_file", "l_file"), ("item_key", "l_item"), ("rsrc_key", "l_rsrc")]), "left")
+    needed = needed.groupBy("proj_id", "data_date", "rsrc_key", "type_key").agg(
+        F.sum(F.coalesce(F.col("mat_remaining") * F.col("last_norm"), F.lit(0.0))).alias("need"))
+
+    finish = broadcast_bounded(t.projects.select(F.col("proj_id").alias("f_proj"), "plan_finish"), rows=projects)
+    first = F.date_trunc("week", "data_date").cast("date")
+    last = F.greatest(first, F.date_trunc("week", "plan_finish").cast("date"))
+    weeks = F.sequence(first, last, F.expr("INTERVAL 7 DAYS"))
+    spread = needed.join(finish, F.col("proj_id") == F.col("f_proj")).select(
+        F.explode(weeks).alias("week_start"), F.col("rsrc_key").alias("rsrc_id"), F.initcap("type_key").alias("rsrc_type"),
+        (F.col("need") / F.size(weeks)).alias("units"))
+    return spread.groupBy("week_start", "rsrc_id", "rsrc_type").agg(
+        F.sum("units").alias("units"), F.count("*").alias("projects"))
+
+
 def rejected_recalculation_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Equipment rows matching several norm lines, which block recalculation of their run."""
     t = load(spark, base_dir)

@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 import pandas as pd
 
-TABLES = ("assignments", "boq_norms", "projects", "export_files")
+TABLES = ("assignments", "boq_norms", "projects", "export_files", "project_norms")
 
 
 def duck(base_dir: str, sql: str) -> pd.DataFrame:
