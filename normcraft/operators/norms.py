@@ -77,19 +77,3 @@ def invalid_norm_types(norms: DataFrame) -> DataFrame:
 def invalid_sets(norms: DataFrame) -> DataFrame:
     """Norm sets holding at least one invalid type; typed generation rejects them."""
     return norms.filter(~type_is_valid()).select("boq_file").distinct()
-
-
-def lines_with_winner(norms: DataFrame) -> DataFrame:
-    """Every norm line plus the winning (last) norm of its key.
-
-    Generated assignments come from individual lines but are recalculated with the
-    key's last norm, which may belong to a later line.
-    """
-    winners = norm_key_summary(norms).select(
-        *(F.col(c).alias(f"w_{c}") for c in NORM_KEY), "last_norm", "lines"
-    )
-    cond = None
-    for c in NORM_KEY:
-        term = F.col(c).eqNullSafe(F.col(f"w_{c}"))
-        cond = term if cond is None else cond & term
-    return norms.join(winners, cond, "inner").drop(*(f"w_{c}" for c in NORM_KEY))

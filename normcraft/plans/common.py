@@ -23,14 +23,15 @@ def clean_rows(tables: PlanningTables, with_sets: bool = False,
     return with_norm_set(rows, tables.projects, tables.count("projects")) if with_sets else rows
 
 
-def typed_generation_rows(tables: PlanningTables, norm_lines: DataFrame, bound: int) -> DataFrame:
+def typed_generation_rows(tables: PlanningTables, norm_lines: DataFrame, bound: int,
+                          columns: tuple[str, ...] = WORK_COLUMNS) -> DataFrame:
     """Clean rows with norm sets, leaving out projects whose norm set fails the type
     check before copies are removed."""
     from normcraft.operators.generate import drop_rejected_projects
 
     kept = drop_rejected_projects(tables.assignments, tables.projects, norm_lines, bound,
                                   project_rows=tables.count("projects"))
-    return with_norm_set(clean_assignments(kept), tables.projects, tables.count("projects"))
+    return with_norm_set(clean_assignments(kept, columns), tables.projects, tables.count("projects"))
 
 
 def keyed_rows(tables: PlanningTables, with_sets: bool = False) -> DataFrame:

@@ -26,6 +26,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with the file system that Spark resolves it against, as a full URI."""
+    fs, p = _fs(spark, path)
+    full = fs.makeQualified(p).toString()
+    return full.replace("file:/", "file:///", 1) if not full.startswith("file://") else full
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run (staging only)."""
     fs, p = _fs(spark, path)

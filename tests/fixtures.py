@@ -7,7 +7,9 @@ one export 'F1.xlsx' of project 'P1' on 2025-01-06, norm set 'NS.xlsx'.
 from __future__ import annotations
 
 import datetime as dt
+import io
 import os
+import zipfile
 
 from normcraft.sources.tables import SCHEMAS
 
@@ -74,3 +76,37 @@ GOLDEN_NORMS = [
     norm(2, "B1", "LB1", " labor ", "2"),
     norm(3, "B3", "EQ2", "NONLABOR", "4"),
 ]
+
+
+def workbook(*sheets, listed_first=0, shared=()):
+    """Bytes of a made-up workbook. A sheet is {row number: [(column letter, cell type, value)]};
+    the sheet at ``listed_first`` comes first in the workbook's own order."""
+    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    order = [listed_first, *(i for i in range(len(sheets)) if i != listed_first)]
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as book:
+        for i, rows in enumerate(sheets):
+            cells = {n: "".join(f'<c r="{c}{n}" t="{kind}">' + (f"<is><t>{v}</t></is>" if kind == "inlineStr" else f"<v>{v}</v>") + "</c>"
+                                for c, kind, v in row) for n, row in rows.items()}
+            book.writestr(f"xl/worksheets/sheet{i}.xml", f"<worksheet {main}><sheetData>" + "".join(
+                f'<row r="{n}">{c}</row>' for n, c in cells.items()) + "</sheetData></worksheet>")
+        book.writestr("xl/workbook.xml", f'<workbook {main} xmlns:r="{rel}"><sheets>' + "".join(
+            f'<sheet name="S{i}" sheetId="{i + 1}" r:id="r{i}"/>' for i in order) + "</sheets></workbook>")
+        book.writestr("xl/_rels/workbook.xml.rels", "<Relationships>" + "".join(
+            f'<Relationship Id="r{i}" Target="worksheets/sheet{i}.xml"/>' for i in order) + "</Relationships>")
+        if shared:
+            book.writestr("xl/sharedStrings.xml", f"<sst {main}>" + "".join(f"<si>{s}</si>" for s in shared) + "</sst>")
+    return buffer.getvalue()
+
+
+def sheet(header, *records):
+    """Sheet of text cells for ``workbook``: the header in row 1, records from row 2."""
+    return {n: [(chr(65 + i), "inlineStr", v) for i, v in enumerate(r) if v is not None] for n, r in enumerate([header, *records], 1)}
+
+
+def write_landed(spark, base_dir, books):
+    """Landed workbooks from {file name: (day of landing, bytes)}."""
+    rows = [(name, "P1", DAY, DAY + dt.timedelta(days=day), bytearray(content)) for name, (day, content) in books.items()]
+    schema = "source_file string, proj_id string, data_date timestamp, landed_at timestamp, content binary"
+    spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(os.path.join(base_dir, "landed_workbooks.parquet"))

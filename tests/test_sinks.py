@@ -1,4 +1,5 @@
 import os
+import zipfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +8,7 @@ from normcraft.plans import batch, calculators
 from normcraft.sources import storage
 from normcraft.sources.storage import replace_runs, replace_table, write_sides
 from normcraft.sources.workbooks import column_letter, export_workbooks, scan_workbooks, with_positions
-from tests.fixtures import GOLDEN_ASSIGNMENTS, GOLDEN_NORMS, assignment, norm, write_tables
+from tests.fixtures import GOLDEN_ASSIGNMENTS, GOLDEN_NORMS, assignment, norm, sheet, workbook, write_tables
 
 
 def test_replace_runs_keeps_rejected_runs(spark, scratch_dir):
@@ -80,7 +81,7 @@ def test_column_letters():
 
 def test_positions_are_exact_per_group(spark):
     df = spark.range(0, 1000).select((F.col("id") % 3).alias("g"), (F.col("id") * 7 % 1000).alias("o")).repartition(7)
-    got = with_positions(df, "g", ["o"], checkpoint=False).collect()
+    got = with_positions(df, "g", ["o"]).collect()
     for g in range(3):
         ordered = sorted((r.o, r._pos) for r in got if r.g == g)
         assert [p for _, p in ordered] == list(range(len(ordered)))
@@ -94,14 +95,22 @@ def test_workbook_round_trip_and_sheet_split(spark, scratch_dir):
     (m,) = manifest.collect()
     assert (m.rows, m.sheets) == (19, 3)
     back = scan_workbooks(spark, os.path.join(scratch_dir, "wb"), cols).collect()
-    assert len(back) == 19
-    assert sorted({r.source_file for r in back}) == ["F1-2.xlsx", "F1-3.xlsx", "F1.xlsx"]
-    first = sorted((r for r in back if r.source_file == "F1.xlsx"), key=lambda r: r.sheet_row)
+    assert len(back) == 8 and {r.source_file for r in back} == {"F1.xlsx"}
+    first = sorted(back, key=lambda r: r.sheet_row)
     assert [(r.task_id, r.rsrc_id) for r in first[:3]] == [("A1", "M1"), ("A1", "M2"), ("A1", "EQ1")]
     assert first[0].target_qty == "100" and first[2].target_qty == "75"
     assert first[0].TASK__status_code is None
-    gen = [r for r in back if r.source_file == "F1-3.xlsx"]
-    assert {r.rsrc_type for r in gen} <= {"Labor", "Nonlabor"}
+    with zipfile.ZipFile(os.path.join(scratch_dir, "wb", "F1.xlsx")) as book:
+        rows = [book.read(f"xl/worksheets/sheet{n}.xml").count(b"<row ") - 1 for n in (1, 2, 3)]
+    assert rows == [8, 8, 3]
+
+
+def test_overflowing_export_never_meets_another(spark, scratch_dir):
+    df = spark.range(9).select(F.when(F.col("id") < 5, "P.xlsx").otherwise("P-2.xlsx").alias("source_file"), "id")
+    out = os.path.join(scratch_dir, "books")
+    manifest = export_workbooks(df, out, ["id"], ["id"], sheet_rows=3)
+    assert sorted(manifest.collect()) == [("P-2.xlsx", 4, 2), ("P.xlsx", 5, 2)]
+    assert sorted(f for f in os.listdir(out) if f.endswith("xlsx")) == ["P-2.xlsx", "P.xlsx"]
 
 
 def test_batch_manifest_and_resume(spark, scratch_dir):
@@ -161,22 +170,17 @@ def test_repeated_group_replaces_its_files(spark, scratch_dir):
 
 
 def test_norm_workbooks_land_with_sheet_headers(spark, scratch_dir):
-    import pandas as pd
-
     from normcraft.operators.clean import clean_norms
-    from normcraft.sources.workbooks import read_norm_workbooks, workbook_bytes
+    from normcraft.sources.workbooks import read_norm_workbooks
 
     # Made-up norm sheet with the usual headers, a padded item and a junk norm.
-    sheet = pd.DataFrame({
-        "BOQ Item No.": ["B1", " B1", "B3"],
-        "Resource ID": ["EQ1", "LB1", "EQ2"],
-        "Resource Type": ["Nonlabor", " labor ", "NONLABOR"],
-        "Qty/Unit (Norms)": [0.5, "2", "tbd"],
-    })
+    content = workbook(sheet(
+        ["BOQ Item No.", "Resource ID", "Resource Type", "Qty/Unit (Norms)"],
+        ["B1", "EQ1", "Nonlabor", "0.5"], [" B1", "LB1", " labor ", "2"], ["B3", "EQ2", "NONLABOR", "tbd"]))
     folder = os.path.join(scratch_dir, "norm-books")
     os.makedirs(folder)
     with open(os.path.join(folder, "NS.xlsx"), "wb") as fh:
-        fh.write(workbook_bytes(sheet, "Norms"))
+        fh.write(content)
     landed = read_norm_workbooks(spark, folder)
     rows = sorted(clean_norms(landed).collect(), key=lambda r: r.norm_ord)
     assert [(r.boq_file, r.n_item, r.n_rsrc, r.n_type, r.n_norm) for r in rows] == [
