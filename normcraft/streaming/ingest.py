@@ -7,24 +7,34 @@ already stored for the same export files (the stored table is partitioned by
 micro-batch after a restart, or a copy arriving weeks late, therefore never writes
 a row twice, and no per-row streaming state has to be kept.
 
-Downstream streams read the stored table and keep per-group aggregates in the
-streaming state store (one entry per group, not per row). Each micro-batch appends
-the groups it changed, tagged with the batch id, to a change log; the current value
-of a group is its latest log entry.
+Downstream streams read the stored table as it grows. For each micro-batch they work out
+the results of the exports it touched anew, from all their stored rows, and replace these
+exports' partitions. So they keep no state of their own, a repeated micro-batch changes
+nothing, and late rows give what a batch job over the whole table would.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from normcraft.functions import clean_text, fold_type, parse_number
 from normcraft.operators.clean import MEASURES
 from normcraft.operators.snapshots import diff_counts_from_key_counts, export_pairs
-from normcraft.sources.storage import path_exists
+from normcraft.sources.storage import path_exists, write_runs
 from normcraft.sources.tables import ASSIGNMENTS_SCHEMA
 
+# Exports named in a filter, which reads only their partitions; more are joined instead.
+LISTED_EXPORTS = 1000
+
+TOTALS_SCHEMA = (
+    "source_file string, task_id string, boq_item string, mat_budgeted double, mat_actual double, mat_remaining double, rows long"
+)
+KEY_COUNTS_SCHEMA = "proj_id string, source_file string, data_date timestamp, task_id string, rsrc_id string, n long"
+
 KEY_COLUMNS = ("task_id", "rsrc_id", "user_field_130", "rsrc_type")
 
 
@@ -33,6 +43,15 @@ def clean_landing_rows(df: DataFrame) -> DataFrame:
     return df.withColumns({**{c: clean_text(c) for c in KEY_COLUMNS}, **{m: parse_number(m) for m in MEASURES}})
 
 
+def of_same_exports(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored rows of the exports that a micro-batch has rows of."""
+    exports = batch.select(F.col("source_file").alias("touched")).distinct()
+    some = [r.touched for r in exports.limit(LISTED_EXPORTS + 1).collect()]
+    if len(some) <= LISTED_EXPORTS:
+        return stored.filter(F.col("source_file").isin(some))
+    return stored.join(exports, F.col("source_file") == F.col("touched"), "left_semi")
+
+
 def start_ingest(spark: SparkSession, landing_path: str, table_path: str, checkpoint_path: str,
                  files_per_trigger: int = 1000) -> StreamingQuery:
     """Start the landing -> assignments table stream (append, no duplicates)."""
@@ -42,12 +61,9 @@ def start_ingest(spark: SparkSession, landing_path: str, table_path: str, checkp
     def append_new(batch: DataFrame, batch_id: int) -> None:
         rows = clean_landing_rows(batch.distinct())
         if path_exists(spark, table_path):
-            # The export files of one micro-batch are few (bounded by the files per
-            # trigger), so they are listed to prune the stored table to their partitions.
-            files = [r.source_file for r in rows.select("source_file").distinct().collect()]
-            stored = spark.read.parquet(table_path).filter(F.col("source_file").isin(files)).select("row_ord")
+            stored = of_same_exports(spark.read.parquet(table_path), rows).select("row_ord")
             rows = rows.join(stored, "row_ord", "left_anti")
-        rows.write.mode("append").partitionBy("source_file").parquet(table_path)
+        write_runs(rows, table_path, mode="append")
 
     return (
         stream.writeStream.foreachBatch(append_new)
@@ -61,59 +77,52 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path)
 
 
-def _stored_stream(spark: SparkSession, table_path: str) -> DataFrame:
+def _start_results(spark: SparkSession, table_path: str, results_path: str, checkpoint_path: str, name: str,
+                   compute: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
+    """Keep ``compute`` of every export's stored rows current, one partition per export."""
     schema = spark.read.parquet(table_path).schema
-    return spark.readStream.schema(schema).option("basePath", table_path).parquet(table_path)
-
+    stream = spark.readStream.schema(schema).option("basePath", table_path).parquet(table_path)
 
-def _start_change_log(agg: DataFrame, log_path: str, checkpoint_path: str, name: str) -> StreamingQuery:
-    def log_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(log_path)
+    def replace_touched(batch: DataFrame, batch_id: int) -> None:
+        rows = of_same_exports(spark.read.schema(schema).parquet(table_path), batch)
+        write_runs(compute(rows), results_path, order=("task_id",))
 
     return (
-        agg.writeStream.outputMode("update").foreachBatch(log_changes)
+        stream.select("source_file").writeStream.foreachBatch(replace_touched)
         .option("checkpointLocation", checkpoint_path).queryName(name).start()
     )
 
 
-def current_values(log: DataFrame, keys: list[str]) -> DataFrame:
-    """Latest logged value of each group (highest batch id)."""
-    w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return log.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn", "batch_id")
+def start_material_totals(spark: SparkSession, table_path: str, totals_path: str, checkpoint_path: str) -> StreamingQuery:
+    """Keep material totals per (export, task, item) current as rows are stored."""
 
+    def totals(rows: DataFrame) -> DataFrame:
+        material = rows.filter(fold_type("rsrc_type") == "material")
+        return material.groupBy("source_file", "task_id", F.col("user_field_130").alias("boq_item")).agg(
+            *(F.coalesce(F.sum(q), F.lit(0.0)).alias(total)
+              for q, total in zip(MEASURES, ("mat_budgeted", "mat_actual", "mat_remaining"))),
+            F.count("*").alias("rows"),
+        )
 
-def start_material_totals(spark: SparkSession, table_path: str, log_path: str, checkpoint_path: str) -> StreamingQuery:
-    """Keep material totals per (export, task, item) current as rows are stored."""
-    rows = _stored_stream(spark, table_path).filter(fold_type("rsrc_type") == "material")
-    agg = rows.groupBy("source_file", "task_id", F.col("user_field_130").alias("boq_item")).agg(
-        F.sum("target_qty").alias("mat_budgeted"),
-        F.sum("act_qty").alias("mat_actual"),
-        F.sum("remain_qty").alias("mat_remaining"),
-        F.count("*").alias("rows"),
-    )
-    return _start_change_log(agg, log_path, checkpoint_path, "material_totals_stream")
+    return _start_results(spark, table_path, totals_path, checkpoint_path, "material_totals_stream", totals)
 
 
-def current_material_totals(spark: SparkSession, log_path: str) -> DataFrame:
-    cur = current_values(spark.read.parquet(log_path), ["source_file", "task_id", "boq_item"])
-    return cur.select(
-        "source_file", "task_id", "boq_item",
-        *(F.coalesce(c, F.lit(0.0)).alias(c) for c in ("mat_budgeted", "mat_actual", "mat_remaining")),
-        "rows",
-    )
+def current_material_totals(spark: SparkSession, totals_path: str) -> DataFrame:
+    return spark.read.schema(TOTALS_SCHEMA).parquet(totals_path).select(*(c.split()[0] for c in TOTALS_SCHEMA.split(", ")))
 
 
-def start_diff_key_counts(spark: SparkSession, table_path: str, log_path: str, checkpoint_path: str) -> StreamingQuery:
+def start_diff_key_counts(spark: SparkSession, table_path: str, counts_path: str, checkpoint_path: str) -> StreamingQuery:
     """Keep row counts per (export, task, resource) current as rows are stored."""
-    rows = _stored_stream(spark, table_path)
-    agg = rows.groupBy("proj_id", "source_file", "data_date", "task_id", "rsrc_id").agg(F.count("*").alias("n"))
-    return _start_change_log(agg, log_path, checkpoint_path, "diff_key_counts_stream")
+
+    def counts(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("proj_id", "source_file", "data_date", "task_id", "rsrc_id").agg(F.count("*").alias("n"))
+
+    return _start_results(spark, table_path, counts_path, checkpoint_path, "diff_key_counts_stream", counts)
 
 
-def current_diff_counts(spark: SparkSession, log_path: str) -> DataFrame:
+def current_diff_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     """Removed, added and matched counts per consecutive export pair from the key counts."""
-    cur = current_values(
-        spark.read.parquet(log_path), ["proj_id", "source_file", "data_date", "task_id", "rsrc_id"]
-    ).withColumnsRenamed({"task_id": "task_key", "rsrc_id": "rsrc_key"})
-    pairs = export_pairs(cur.select("proj_id", "source_file", "data_date"))
-    return diff_counts_from_key_counts(cur.select("source_file", "task_key", "rsrc_key", "n"), pairs)
+    counts = spark.read.schema(KEY_COUNTS_SCHEMA).parquet(counts_path).withColumnsRenamed(
+        {"task_id": "task_key", "rsrc_id": "rsrc_key"})
+    pairs = export_pairs(counts.select("proj_id", "source_file", "data_date"))
+    return diff_counts_from_key_counts(counts.select("source_file", "task_key", "rsrc_key", "n"), pairs)

@@ -15,11 +15,11 @@ def _deliver(spark, landing, name, rows):
 
 def test_ingest_survives_restart_replays_and_late_copies(spark, scratch_dir):
     landing, table = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "table")
-    chk, log = os.path.join(scratch_dir, "chk"), os.path.join(scratch_dir, "log")
+    chk, results = os.path.join(scratch_dir, "chk"), os.path.join(scratch_dir, "results")
     _deliver(spark, landing, "d0", GOLDEN_ASSIGNMENTS[:5])
     q = ingest.start_ingest(spark, os.path.join(landing, "*"), table, chk)
     q.processAllAvailable()
-    totals = ingest.start_material_totals(spark, table, log, os.path.join(scratch_dir, "chk-totals"))
+    totals = ingest.start_material_totals(spark, table, results, os.path.join(scratch_dir, "chk-totals"))
     totals.processAllAvailable()
     q.stop()
     totals.stop()
@@ -30,21 +30,31 @@ def test_ingest_survives_restart_replays_and_late_copies(spark, scratch_dir):
     _deliver(spark, landing, "d3", [late, late])
     q = ingest.start_ingest(spark, os.path.join(landing, "*"), table, chk)
     q.processAllAvailable()
-    totals = ingest.start_material_totals(spark, table, log, os.path.join(scratch_dir, "chk-totals"))
+    totals = ingest.start_material_totals(spark, table, results, os.path.join(scratch_dir, "chk-totals"))
     totals.processAllAvailable()
     q.stop()
     totals.stop()
     stored = spark.read.parquet(table)
     assert sorted(r.row_ord for r in stored.collect()) == list(range(1, 10))
     assert {r.task_id for r in stored.collect()} == {"A1", "A2", "A3", "A4"}
-    cur = {(r.task_id, r.boq_item): r for r in ingest.current_material_totals(spark, log).collect()}
+    cur = {(r.task_id, r.boq_item): r for r in ingest.current_material_totals(spark, results).collect()}
     assert (cur["A1", "B1"].mat_budgeted, cur["A1", "B1"].mat_actual, cur["A1", "B1"].rows) == (150, 40, 2)
     assert cur["A3", "B3"].mat_budgeted == 0
+    assert spark.read.parquet(results).count() == len(cur)  # replaced, not added to
+    assert not any(files for folder, _, files in os.walk(os.path.join(scratch_dir, "chk-totals", "state")))
+
+
+def test_rows_of_many_exports_are_joined(spark, monkeypatch):
+    stored = spark.createDataFrame([("A", 1), ("B", 2), ("C", 3)], "source_file string, row_ord long")
+    batch = spark.createDataFrame([("A",), ("C",), ("A",)], "source_file string")
+    for listed in (1, 2):
+        monkeypatch.setattr(ingest, "LISTED_EXPORTS", listed)
+        assert sorted(r.row_ord for r in ingest.of_same_exports(stored, batch).collect()) == [1, 3]
 
 
 def test_diff_counts_stream_revises_as_late_rows_arrive(spark, scratch_dir):
     landing, table = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "table")
-    log = os.path.join(scratch_dir, "log")
+    results = os.path.join(scratch_dir, "results")
     later = DAY + dt.timedelta(days=7)
     first = [assignment(1, "A1", "R1", "Material", "B1", "1", "1", "1"),
              assignment(2, "A2", "R2", "Material", "B1", "1", "1", "1")]
@@ -53,14 +63,14 @@ def test_diff_counts_stream_revises_as_late_rows_arrive(spark, scratch_dir):
     _deliver(spark, landing, "d0", first + second)
     q = ingest.start_ingest(spark, os.path.join(landing, "*"), table, os.path.join(scratch_dir, "chk"))
     q.processAllAvailable()
-    d = ingest.start_diff_key_counts(spark, table, log, os.path.join(scratch_dir, "chk-diff"))
+    d = ingest.start_diff_key_counts(spark, table, results, os.path.join(scratch_dir, "chk-diff"))
     d.processAllAvailable()
-    (c,) = ingest.current_diff_counts(spark, log).collect()
+    (c,) = ingest.current_diff_counts(spark, results).collect()
     assert (c.removed_rows, c.added_rows, c.both_rows) == (1, 0, 1)
     _deliver(spark, landing, "d1", late)
     q.processAllAvailable()
     d.processAllAvailable()
     q.stop()
     d.stop()
-    (c,) = ingest.current_diff_counts(spark, log).collect()
+    (c,) = ingest.current_diff_counts(spark, results).collect()
     assert (c.removed_rows, c.added_rows, c.both_rows) == (1, 1, 1)
