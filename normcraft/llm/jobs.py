@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from normcraft.llm import (
     benchmark_index,
     compression_classifier,
+    fill_in_middle,
     histogram_shards,
+    language_tagger,
     personal_data,
     quality_rules,
     repeated_passages,
@@ -126,3 +128,22 @@ def score_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     model = quality_model(docs, _table(spark, base_dir, "labels"))
     scored = docs.select("doc_id", _held_out().alias("held_out"), compression_classifier.scorer(model)("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= KEEP_SCORE).cast("int"))
+
+
+def identify_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of every document, learnt from three quarters of them."""
+    docs = _table(spark, base_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language_tagger.fit(docs.filter(~held_out))
+    return language_tagger.identify(docs, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score"
+    )
+
+
+def rearrange_for_infilling(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cuts of every document's fill-in-the-middle example, and digests of it and of the text restored from it."""
+    restored = fill_in_middle.restore(F.col("output"), F.col("form"))
+    return fill_in_middle.transform(_table(spark, base_dir, "documents")).select(
+        "doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )
