@@ -9,10 +9,10 @@ from __future__ import annotations
 import uuid
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from normcraft.functions.text import LABOR, NONLABOR, clean_text
+from normcraft.functions.text import LABOR, NONLABOR, clean_text, fold_type
 from normcraft.operators import generate, quantities
 from normcraft.functions import parse_number
 from normcraft.operators.clean import UNITS, clean_assignments, dedupe_copies, with_keys, with_norm_set
@@ -20,8 +20,9 @@ from normcraft.operators.joins import broadcast_bounded, null_safe_keys
 from normcraft.operators.validate import NORM_COLUMNS, TYPED_NORM_COLUMNS, require_landed
 from normcraft.plans.common import clean_rows, keyed_rows, load, norm_rows, norms, typed_generation_rows
 from normcraft.session import checkpoint_dir
-from normcraft.sources.storage import fit_schema, path_exists, replace_table
+from normcraft.sources.storage import fit_schema
 from normcraft.sources.tables import ASSIGNMENTS_SCHEMA, table_path
+from normcraft.sources.versions import read_table, replace_table, table_exists, versions
 
 
 TOTALS_COLUMNS = (
@@ -76,22 +77,30 @@ def recalculate_nonlabor(spark: SparkSession, base_dir: str) -> DataFrame:
     return quantities.recalculate_nonlabor(rows, nm, norm_rows=n, runs_checked=True)
 
 
+RECALCULATED, RESTORED = "recalculated", "restored"
+_QUANTITIES = ("target_qty", "act_qty", "remain_qty")
+
+
+def _as_numbers() -> list[Column]:
+    return [parse_number(q).alias(u) for q, u in zip(_QUANTITIES, UNITS)]
+
+
 def store_recalculated_units(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Recalculate equipment units inside a stored assignments table and replace it whole.
 
-    The table ``<out_dir>/assignments`` starts as the landed rows, each once. Exports with
-    an equipment row that matches several norm lines keep their stored rows untouched;
-    the rows that block them go to ``<out_dir>/rejected-<run>``. Quantities keep the
-    stored type, text. Returns the table as read back, with its quantities as numbers and
-    whether the row's export was recalculated.
+    The table ``<out_dir>/assignments`` starts as the landed rows, each once, and keeps every
+    version (``sources.versions``). Exports with an equipment row that matches several norm
+    lines keep their stored rows untouched; the rows that block them go to
+    ``<out_dir>/rejected-<run>``. Quantities keep the stored type, text. Returns the table as
+    read back, with its quantities as numbers and whether the row's export was recalculated.
     """
     run = uuid.uuid4().hex
     out = (out_dir or f"{checkpoint_dir(spark)}/recalculated-{run}").rstrip("/")
     table, rejections = f"{out}/assignments", f"{out}/rejected-{run}"
     t = load(spark, base_dir)
-    if not path_exists(spark, table):
-        replace_table(spark, dedupe_copies(t.assignments), table)
-    stored = spark.read.schema(ASSIGNMENTS_SCHEMA).parquet(table)
+    if not table_exists(spark, table):
+        replace_table(spark, dedupe_copies(t.assignments), table, purpose="landed")
+    stored = read_table(spark, table)
     t = replace(t, assignments=stored)
     nm, n = norms(t), norm_rows(t)
     quantities.ambiguous_runs(keyed_rows(t, with_sets=True), nm, n).write.parquet(rejections)
@@ -100,14 +109,39 @@ def store_recalculated_units(spark: SparkSession, base_dir: str, out_dir: str |
 
     rows = with_norm_set(with_keys(stored.join(rejected, is_rejected, "left_anti")), t.projects, t.count("projects"))
     recalculated = fit_schema(quantities.recalculate_nonlabor(rows, nm, norm_rows=n, runs_checked=True), ASSIGNMENTS_SCHEMA)
-    replace_table(spark, recalculated.unionByName(stored.join(rejected, is_rejected, "left_semi")), table)
+    untouched = stored.join(rejected, is_rejected, "left_semi")
+    replace_table(spark, recalculated.unionByName(untouched), table, purpose=RECALCULATED)
 
-    after = spark.read.schema(ASSIGNMENTS_SCHEMA).parquet(table).join(rejected, is_rejected, "left")
-    return after.select(
-        *ASSIGNMENTS_SCHEMA.names,
-        *(parse_number(q).alias(u) for q, u in zip(("target_qty", "act_qty", "remain_qty"), UNITS)),
-        F.col("r_file").isNull().alias("recalculated"),
-    )
+    after = read_table(spark, table).join(rejected, is_rejected, "left")
+    return after.select(*ASSIGNMENTS_SCHEMA.names, *_as_numbers(), F.col("r_file").isNull().alias("recalculated"))
+
+
+def undo_erased_units(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Put back the equipment units that a stored recalculation erased for want of a norm or material.
+
+    Works on the table of ``store_recalculated_units``, which runs first if there is none.
+    A quantity of an equipment row that the last recalculation left empty returns to what
+    it was before; everything else stays. Returns the quantities as numbers and how many of
+    them each row got back.
+    """
+    out = (out_dir or f"{checkpoint_dir(spark)}/recalculated-{uuid.uuid4().hex}").rstrip("/")
+    table = f"{out}/assignments"
+    if not table_exists(spark, table) or RECALCULATED not in versions(spark, table).values():
+        store_recalculated_units(spark, base_dir, out)
+    purposes = versions(spark, table)
+    last = max(number for number, purpose in purposes.items() if purpose == RECALCULATED)
+    before = max(number for number, purpose in purposes.items() if number < last and purpose != RECALCULATED)
+
+    old = read_table(spark, table, before).select(F.col("row_ord").alias("o_ord"), *(F.col(q).alias(f"o_{q}") for q in _QUANTITIES))
+    joined = read_table(spark, table, last).join(old, F.col("row_ord") == F.col("o_ord"), "left")
+    is_equipment = F.coalesce(fold_type("rsrc_type") == NONLABOR, F.lit(False))
+    put_back = {q: F.coalesce(q, F.when(is_equipment, F.col(f"o_{q}"))) for q in _QUANTITIES}
+    replace_table(spark, joined.withColumns(put_back).select(*ASSIGNMENTS_SCHEMA.names), table, purpose=RESTORED)
+
+    erased = read_table(spark, table, last).select(F.col("row_ord").alias("e_ord"), *(F.col(q).isNull().alias(f"e_{q}") for q in _QUANTITIES))
+    restored = sum((F.col(f"e_{q}") & F.col(u).isNotNull()).cast("int") for q, u in zip(_QUANTITIES, UNITS))
+    now = read_table(spark, table).select("row_ord", "source_file", *_as_numbers())
+    return now.join(erased, F.col("row_ord") == F.col("e_ord")).select("row_ord", "source_file", *UNITS, restored.alias("restored"))
 
 
 def recalculate_with_norms_in_force(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from normcraft.plans.batch import default_dir
 from normcraft.plans.common import load, norm_rows, norms
 from normcraft.session import checkpoint_dir
 from normcraft.sources import workbooks
-from normcraft.sources.storage import path_exists, replace_table
+from normcraft.sources.storage import create_table, path_exists
 from normcraft.sources.tables import ASSIGNMENTS_SCHEMA, table_path
 
 
@@ -37,7 +37,7 @@ def scan_export_workbooks(spark: SparkSession, base_dir: str, out_dir: str | Non
     table, listing = f"{out}/assignments", f"{out}/workbooks"
     landed = spark.read.parquet(table_path(base_dir, "landed_workbooks"))
     if not path_exists(spark, table):
-        replace_table(spark, dedupe_copies(load(spark, base_dir).assignments).withColumn("landing", F.lit(0)), table, ("landing",))
+        create_table(spark, dedupe_copies(load(spark, base_dir).assignments).withColumn("landing", F.lit(0)), table, ("landing",))
     new, landing = landed, 1
     if path_exists(spark, listing):
         listed = spark.read.parquet(listing)

@@ -141,17 +141,17 @@ def merge_effective_norms(spark: SparkSession, base_dir: str, table_path: str) -
     """Merge the effective norms into a stored table keyed by (set, item, resource).
 
     For each key the line latest in its sheet (highest norm_ord) wins, whether it is
-    already stored or new, so rerunning with the same norm sets changes nothing. The
-    replaced version stays beside the table.
+    already stored or new, so rerunning with the same norm sets changes nothing. Read the
+    table with ``sources.versions.read_table``.
     """
     from pyspark.sql import Window
 
-    from normcraft.sources.storage import path_exists, replace_table
+    from normcraft.sources.versions import read_table, replace_table, table_exists
 
     new = effective_norms(spark, base_dir)
     merged = new
-    if path_exists(spark, table_path):
-        merged = spark.read.parquet(table_path).select(*new.columns).unionByName(new)
+    if table_exists(spark, table_path):
+        merged = read_table(spark, table_path).select(*new.columns).unionByName(new)
     w = Window.partitionBy("boq_file", "boq_item", "rsrc_id").orderBy(F.desc("norm_ord"))
     merged = merged.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
     replace_table(spark, merged, table_path, partition_by=("boq_file",))

@@ -1,9 +1,6 @@
-"""Table sinks: replacement of a stored table and multi-output writes.
+"""Writing tables, and fitting a result to the columns and types of a stored one.
 
-A stored table is never overwritten in place while a plan may still read it. A whole
-table is written anew beside the old one and the two folders are swapped by renaming;
-runs are staged first and then replaced partition by partition. Both refuse a result
-that does not fit the columns and types of the stored table.
+Tables that are replaced again and again are kept in versions, see ``versions``.
 """
 
 from __future__ import annotations
@@ -15,45 +12,33 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p))
 
 
 def qualified_path(spark: SparkSession, path: str) -> str:
     """``path`` with the file system that Spark resolves it against, as a full URI."""
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     full = fs.makeQualified(p).toString()
     return full.replace("file:/", "file:///", 1) if not full.startswith("file://") else full
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created earlier in the same run (staging only)."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
-def staging_path(staging_root: str) -> str:
-    return f"{staging_root.rstrip('/')}/staging-{uuid.uuid4().hex}"
-
-
 # Types a value can take on without loss, besides its own; plain values can also become text.
 _WIDER = {"smallint": ("int", "bigint", "double"), "int": ("bigint", "double"), "float": ("double",)}
 
 
-def fit_schema(df: DataFrame, stored: T.StructType, partition_by: tuple[str, ...] = ()) -> DataFrame:
+def fit_schema(df: DataFrame, stored: T.StructType) -> DataFrame:
     """``df`` with the columns and types of a stored table.
 
     Raises ValueError naming every column that is missing, unknown or of a type that
-    cannot become the stored one without loss. Partition columns keep their type, which
-    the stored folder names do not tell.
+    cannot become the stored one without loss.
     """
     given = {f.name: f.dataType for f in df.schema.fields}
     wanted = {f.name: f.dataType for f in stored.fields}
@@ -61,7 +46,7 @@ def fit_schema(df: DataFrame, stored: T.StructType, partition_by: tuple[str, ...
     columns = []
     for name, kind in wanted.items():
         old, new = given.get(name, kind).simpleString(), kind.simpleString()
-        if name in partition_by or old == new:
+        if old == new:
             columns.append(F.col(f"`{name}`"))
             continue
         as_text = new == "string" and isinstance(given[name], T.AtomicType) and old != "binary"
@@ -74,57 +59,17 @@ def fit_schema(df: DataFrame, stored: T.StructType, partition_by: tuple[str, ...
 
 
 def _rename(spark: SparkSession, source: str, target: str) -> None:
-    fs, p = _fs(spark, source)
-    if not fs.rename(p, _fs(spark, target)[1]):
+    fs, p = file_system(spark, source)
+    if not fs.rename(p, file_system(spark, target)[1]):
         raise OSError(f"cannot rename {source} to {target}")
 
 
-def replace_table(spark: SparkSession, df: DataFrame, table_path: str, partition_by: tuple[str, ...] = ()) -> str | None:
-    """Replace the whole table at ``table_path`` with ``df``, which may read that table.
-
-    Returns the folder beside it where the replaced version is kept, or None for a new
-    table; the caller removes old versions when they are no longer needed. If a write or a
-    renaming fails, the stored table stays as it was.
-    """
-    table, run = table_path.rstrip("/"), uuid.uuid4().hex
-    fresh, previous = f"{table}-new-{run}", f"{table}-replaced-{run}"
-    exists = path_exists(spark, table)
-    if exists:
-        df = fit_schema(df, spark.read.parquet(table).schema, partition_by)
+def create_table(spark: SparkSession, df: DataFrame, table_path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Write a new table that appears at ``table_path`` only when it is complete."""
+    table = table_path.rstrip("/")
+    fresh = f"{table}-new-{uuid.uuid4().hex}"
     df.write.partitionBy(*partition_by).parquet(fresh)
-    if not exists:
-        _rename(spark, fresh, table)
-        return None
-    _rename(spark, table, previous)
-    try:
-        _rename(spark, fresh, table)
-    except Exception:
-        _rename(spark, previous, table)
-        raise
-    return previous
-
-
-def replace_runs(spark: SparkSession, df: DataFrame, table_path: str, staging_root: str,
-                 run_column: str = "source_file", order: tuple[str, ...] = ("row_ord",)) -> None:
-    """Replace only the runs present in ``df`` in a table partitioned by ``run_column``.
-
-    Runs absent from ``df`` (for example runs rejected by a validation) keep their
-    stored rows: partitions are overwritten dynamically, one per run written. ``order`` spreads a large run over tasks
-    and files.
-    """
-    if path_exists(spark, table_path):
-        df = fit_schema(df, spark.read.parquet(table_path).schema, (run_column,))
-    staging = staging_path(staging_root)
-    write_runs(df, staging, order, run_column)
-    staged = spark.read.schema(df.schema).parquet(staging)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(run_column).parquet(table_path)
-    remove_own_folder(spark, staging)
-
-
-def write_sides(diff: DataFrame, path: str, side_column: str = "side") -> None:
-    """Write a snapshot comparison as separate outputs, one folder per side
-    (``side=removed``, ``side=added``, ``side=both``) in a single job."""
-    diff.write.mode("overwrite").partitionBy(side_column).parquet(path)
+    _rename(spark, fresh, table)
 
 
 def write_runs(df: DataFrame, path: str, order: tuple[str, ...] = ("row_ord",), run_column: str = "source_file",

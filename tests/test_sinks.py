@@ -5,76 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from normcraft.plans import batch, calculators
-from normcraft.sources import storage
-from normcraft.sources.storage import replace_runs, replace_table, write_sides
 from normcraft.sources.workbooks import column_letter, export_workbooks, scan_workbooks, with_positions
 from tests.fixtures import GOLDEN_ASSIGNMENTS, GOLDEN_NORMS, assignment, norm, sheet, workbook, write_tables
 
 
-def test_replace_runs_keeps_rejected_runs(spark, scratch_dir):
-    rows = GOLDEN_ASSIGNMENTS + [assignment(20, "A9", "EQ1", "Nonlabor", "B1", "1", "1", "1", source_file="F2.xlsx")]
-    base = write_tables(spark, os.path.join(scratch_dir, "in"), rows, GOLDEN_NORMS)
-    table = os.path.join(scratch_dir, "stored")
-    stored = calculators.recalculate_nonlabor(spark, base).withColumn("target_qty", F.lit(-1.0))
-    stored.write.partitionBy("source_file").parquet(table)
-    result = calculators.recalculate_nonlabor(spark, base).filter(F.col("source_file") == "F1.xlsx")
-    replace_runs(spark, result, table, os.path.join(scratch_dir, "staging"))
-    back = spark.read.parquet(table)
-    f1 = {r.row_ord: r.target_qty for r in back.filter("source_file = 'F1.xlsx'").collect()}
-    assert len(f1) == 9 and f1[3] == 75
-    f2 = back.filter("source_file = 'F2.xlsx'").collect()
-    assert len(f2) == 1 and f2[0].target_qty == -1.0
-
-
-def test_failed_write_leaves_table_intact(spark, scratch_dir):
-    table = os.path.join(scratch_dir, "t")
-    spark.range(5).write.parquet(table)
-    failing = spark.range(5).select(F.raise_error(F.lit("boom")).alias("id"))
-    with pytest.raises(Exception):
-        replace_table(spark, failing, table)
-    assert spark.read.parquet(table).count() == 5
-
-
-def test_failed_swap_puts_the_stored_table_back(spark, scratch_dir, monkeypatch):
-    table = os.path.join(scratch_dir, "t")
-    spark.range(5).write.parquet(table)
-    rename = storage._rename
-
-    def fail_on_new(session, source, target):
-        if "-new-" in source:
-            raise OSError("made-up failure")
-        rename(session, source, target)
-
-    monkeypatch.setattr(storage, "_rename", fail_on_new)
-    with pytest.raises(OSError):
-        replace_table(spark, spark.range(2), table)
-    assert spark.read.parquet(table).count() == 5
-
-
-def test_replacement_may_read_the_table_and_keeps_the_old_version(spark, scratch_dir):
-    table = os.path.join(scratch_dir, "t")
-    assert replace_table(spark, spark.range(5), table) is None
-    previous = replace_table(spark, spark.read.parquet(table).filter("id > 2"), table)
-    assert spark.read.parquet(table).count() == 2 and spark.read.parquet(previous).count() == 5
-
-
-def test_result_that_does_not_fit_is_refused(spark, scratch_dir):
-    table = os.path.join(scratch_dir, "t")
-    spark.sql("SELECT 'x' AS name, 1 AS size, 2 AS rank").write.parquet(table)
-    with pytest.raises(ValueError, match="rank is missing; extra is not stored; size is string, stored as int"):
-        replace_table(spark, spark.sql("SELECT 1.5D AS name, '7' AS size, 0 AS extra"), table)
-    replace_table(spark, spark.sql("SELECT 1.5D AS name, 7 AS size, 3 AS rank"), table)
-    assert spark.read.parquet(table).collect() == [("1.5", 7, 3)]
-
-
-def test_write_sides_gives_three_outputs(spark, scratch_dir):
-    df = spark.createDataFrame([("removed", 1), ("added", 2), ("both", 3), ("both", 4)], "side string, x int")
-    path = os.path.join(scratch_dir, "diff")
-    write_sides(df, path)
-    assert sorted(p for p in os.listdir(path) if p.startswith("side=")) == ["side=added", "side=both", "side=removed"]
-    assert spark.read.parquet(os.path.join(path, "side=both")).count() == 2
-
-
 def test_column_letters():
     assert [column_letter(i) for i in (0, 25, 26, 51, 52, 701, 702)] == ["A", "Z", "AA", "AZ", "BA", "ZZ", "AAA"]
 

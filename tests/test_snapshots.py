@@ -115,6 +115,24 @@ def test_written_comparison_reads_back_and_replaces(spark, scratch_dir):
     assert "user_field_131_after" in back.columns
 
 
+def test_rerun_after_a_late_row_equals_a_fresh_comparison(spark, scratch_dir):
+    first = [assignment(1, "A1", "R1", "Material", "B1", "1", None, None, source_file="0101"),
+             assignment(2, "A2", "R1", "Material", "B1", "2", None, None, source_file="0101"),
+             assignment(11, "A1", "R1", "Material", "B1", "1", None, None, source_file="0202", data_date=LATER)]
+    late = [assignment(12, "A2", "R1", "Material", "B1", "2", None, None, source_file="0202", data_date=LATER)]
+    other = [assignment(31, "A1", "R1", "Material", "B1", "1", None, None, source_file="X1", proj_id="P2"),
+             assignment(32, "A3", "R1", "Material", "B1", "1", None, None, source_file="X2", proj_id="P2", data_date=LATER)]
+    bases = [write_tables(spark, os.path.join(scratch_dir, f"late{i}"), rows, GOLDEN_NORMS)
+             for i, rows in enumerate([first + other, first + late, first + late + other])]
+    path = os.path.join(scratch_dir, "comparison")
+    before = snapshots.write_snapshot_comparison(spark, bases[0], path)
+    assert {r.side for r in before.filter("after_file = '0202'").collect()} == {"removed", "both"}
+    after = snapshots.write_snapshot_comparison(spark, bases[1], path)  # does not compare the exports of P2
+    fresh = snapshots.write_snapshot_comparison(spark, bases[2], os.path.join(scratch_dir, "fresh"))
+    assert {r.side for r in after.filter("after_file = '0202'").collect()} == {"both"}
+    assert sorted(map(str, after.collect())) == sorted(map(str, fresh.collect()))
+
+
 def test_generated_rows_are_written_in_order_per_export(spark, scratch_dir):
     from normcraft.plans import calculators
     from tests.fixtures import GOLDEN_ASSIGNMENTS, GOLDEN_NORMS, write_tables

@@ -2,6 +2,7 @@ import datetime as dt
 import os
 
 from normcraft.plans import audits, calculators, norm_sets, snapshots
+from normcraft.sources import versions
 from normcraft.sources.tables import read_table
 from tests.fixtures import DAY, GOLDEN_ASSIGNMENTS, GOLDEN_NORMS, assignment, norm, write_tables
 from tests.helpers import assert_same
@@ -22,29 +23,29 @@ def test_effective_norm_merge_is_idempotent_and_last_line_wins(spark, scratch_di
     first = write_tables(spark, os.path.join(scratch_dir, "n1"), GOLDEN_ASSIGNMENTS, GOLDEN_NORMS)
     norm_sets.merge_effective_norms(spark, first, table)
     norm_sets.merge_effective_norms(spark, first, table)
-    stored = {(r.boq_item, r.rsrc_id): r.norm for r in spark.read.parquet(table).collect()}
+    stored = {(r.boq_item, r.rsrc_id): r.norm for r in versions.read_table(spark, table).collect()}
     assert stored == {("B1", "EQ1"): 0.5, ("B1", "LB1"): 2.0, ("B3", "EQ2"): 4.0}
     revised = write_tables(spark, os.path.join(scratch_dir, "n2"), GOLDEN_ASSIGNMENTS,
                            GOLDEN_NORMS + [norm(7, "B1", "EQ1", "Nonlabor", "1.5")])
     norm_sets.merge_effective_norms(spark, revised, table)
-    stored = {(r.boq_item, r.rsrc_id): r.norm for r in spark.read.parquet(table).collect()}
+    stored = {(r.boq_item, r.rsrc_id): r.norm for r in versions.read_table(spark, table).collect()}
     assert stored[("B1", "EQ1")] == 1.5 and len(stored) == 3
 
 
 def test_latest_export_upsert_replaces_only_newer_projects(spark, scratch_dir):
-    table, staging = os.path.join(scratch_dir, "current"), os.path.join(scratch_dir, "staging")
+    table = os.path.join(scratch_dir, "current")
     later = DAY + dt.timedelta(days=7)
     week1 = GOLDEN_ASSIGNMENTS + [assignment(50, "Q1", "M1", "Material", "B1", "1", "1", "1",
                                              source_file="G1.xlsx", proj_id="P2")]
     projects = [{"proj_id": "P1", "proj_name": "a", "boq_file": "NS.xlsx"},
                 {"proj_id": "P2", "proj_name": "b", "boq_file": "NS.xlsx"}]
     b1 = write_tables(spark, os.path.join(scratch_dir, "w1"), week1, GOLDEN_NORMS, projects=projects)
-    snapshots.upsert_latest_exports(spark, b1, table, staging)
-    assert spark.read.parquet(table).count() == 10
+    snapshots.upsert_latest_exports(spark, b1, table)
+    assert versions.read_table(spark, table).count() == 10
     week2 = [assignment(60, "A1", "M1", "Material", "B1", "5", "5", "5", source_file="F2.xlsx", data_date=later)]
     b2 = write_tables(spark, os.path.join(scratch_dir, "w2"), week2, GOLDEN_NORMS, projects=projects)
-    snapshots.upsert_latest_exports(spark, b2, table, staging)
-    current = spark.read.parquet(table).collect()
+    snapshots.upsert_latest_exports(spark, b2, table)
+    current = versions.read_table(spark, table).collect()
     assert sorted((r.proj_id, r.source_file) for r in current) == [("P1", "F2.xlsx"), ("P2", "G1.xlsx")]
 
 
@@ -56,10 +57,10 @@ def test_history_merge_matches_full_history_and_is_idempotent(spark, scratch_dir
     b1 = write_tables(spark, os.path.join(scratch_dir, "h1"), w1, GOLDEN_NORMS)
     b2 = write_tables(spark, os.path.join(scratch_dir, "h2"), w2, GOLDEN_NORMS)
     both = write_tables(spark, os.path.join(scratch_dir, "h12"), w1 + w2, GOLDEN_NORMS)
-    facts, staging = os.path.join(scratch_dir, "facts"), os.path.join(scratch_dir, "staging")
-    snapshots.merge_history(spark, b1, facts, staging)
-    merged = snapshots.merge_history(spark, b2, facts, staging)
-    merged = snapshots.merge_history(spark, b2, facts, staging)
+    facts = os.path.join(scratch_dir, "facts")
+    snapshots.merge_history(spark, b1, facts)
+    merged = snapshots.merge_history(spark, b2, facts)
+    merged = snapshots.merge_history(spark, b2, facts)
     got = sorted((tuple(r) for r in merged.collect()), key=str)
     full = sorted((tuple(r) for r in snapshots.assignment_history(spark, both).collect()), key=str)
     assert got == full
@@ -106,3 +107,22 @@ def test_norm_changes_between_versions(spark, scratch_dir):
         ("P1", 1, 3, "B1", "R2", "revised", 5.0, 6.0), ("P1", 1, 3, None, "R3", "revised", None, 7.0),
         ("P1", 1, 3, "B2", "R1", "removed", 1.0, None), ("P1", 1, 3, "B3", "R1", "added", None, None),
     }
+
+
+def test_erased_units_come_back(spark, scratch_dir):
+    rows = GOLDEN_ASSIGNMENTS + [
+        assignment(20, "A1", "EQ9", "NonLabor ", "B1", " 1,5 ", "7", None),  # no norm: erased
+        assignment(21, "A1", "EX1", "Expense", "B1", "tbd", "2", None),
+    ]
+    base, out = write_tables(spark, os.path.join(scratch_dir, "in"), rows, GOLDEN_NORMS), os.path.join(scratch_dir, "out")
+    recalculated = {r.row_ord: r for r in calculators.store_recalculated_units(spark, base, out).collect()}
+    calculators.store_recalculated_units(spark, base, out)
+    assert (recalculated[20].target_qty, recalculated[20].act_qty) == (None, None)
+    for _ in range(2):
+        found = {r.row_ord: r for r in calculators.undo_erased_units(spark, base, out).collect()}
+        assert found.keys() == recalculated.keys()
+        assert (found[20].budgeted, found[20].actual, found[20].remaining, found[20].restored) == (None, 7.0, None, 1)
+        assert (found[21].budgeted, found[21].actual, found[21].restored) == (None, 2.0, 0)
+        assert found[3].budgeted == recalculated[3].budgeted == 75.0
+    stored = {r.row_ord: r for r in versions.read_table(spark, os.path.join(out, "assignments")).collect()}
+    assert stored[20].target_qty == " 1,5 " and stored[21].target_qty is None
