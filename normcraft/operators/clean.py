@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from normcraft.functions import clean_text, fold_type, parse_number, title_case
-from normcraft.operators.joins import broadcast_bounded
+from normcraft.operators.joins import Size, broadcast_bounded
 
 MEASURES = ("target_qty", "act_qty", "remain_qty")
 UNITS = ("budgeted", "actual", "remaining")
@@ -62,14 +62,14 @@ def clean_assignments(assignments: DataFrame, columns: tuple[str, ...] | None =
     return with_keys(dedupe_copies(assignments, columns))
 
 
-def with_norm_set(rows: DataFrame, projects: DataFrame, project_rows: int | None = None) -> DataFrame:
+def with_norm_set(rows: DataFrame, projects: DataFrame, project_size: Size | None = None) -> DataFrame:
     """Attach each row's norm set (``boq_file``) through its project.
 
     The project listing is one row per project; it is broadcast after a size check
-    (``project_rows``, when the caller already knows the listing's size).
+    (``project_size``, when the caller already knows the listing's size).
     """
     sets = broadcast_bounded(
-        projects.select(F.col("proj_id").alias("p_proj_id"), F.col("boq_file")), rows=project_rows
+        projects.select(F.col("proj_id").alias("p_proj_id"), F.col("boq_file")), size=project_size
     )
     return rows.join(sets, F.col("proj_id") == F.col("p_proj_id"), "left").drop("p_proj_id")
 

@@ -19,9 +19,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from normcraft.functions.numbers import exact_sum, total
 from normcraft.functions.text import MATERIAL, NONLABOR
 from normcraft.operators.clean import UNITS
-from normcraft.operators.joins import broadcast_bounded, null_safe_keys
+from normcraft.operators.joins import Size, broadcast_bounded, measure, null_safe_keys
 from normcraft.operators.norms import norm_key_summary
 
 RUN_KEY = ("source_file", "task_key", "item_key")
@@ -44,11 +45,11 @@ def material_totals(rows: DataFrame, keys: tuple[str, ...] = RUN_KEY) -> DataFra
     material = F.col("type_key") == MATERIAL
     agg = rows.groupBy(*keys).agg(
         F.count_if(material).alias("rows"),
-        *(F.sum(F.when(material, F.col(u))).alias(f"_sum_{u}") for u in UNITS),
+        *(exact_sum(F.when(material, F.col(u))).alias(f"_sum_{u}") for u in UNITS),
     )
     return agg.filter(F.col("rows") > 0).select(
         *keys,
-        *(F.coalesce(F.col(f"_sum_{u}"), F.lit(0.0)).alias(f"mat_{u}") for u in UNITS),
+        *(total(f"_sum_{u}").alias(f"mat_{u}") for u in UNITS),
         "rows",
     )
 
@@ -62,12 +63,12 @@ def attach_material_totals(rows: DataFrame, totals: DataFrame, how: str = "left"
     return joined.drop(*(f"t_{k}" for k in RUN_KEY))
 
 
-def norm_bound(norms: DataFrame, norm_rows: int | None) -> int:
-    """Row count bounding every lookup derived from the norm lines."""
-    return norm_rows if norm_rows is not None else norms.count()
+def norm_bound(norms: DataFrame, norm_size: Size | None) -> Size:
+    """Size bounding every lookup derived from the norm lines."""
+    return norm_size or measure(norms)
 
 
-def key_lookup(norms: DataFrame, norm_rows: int | None = None) -> DataFrame:
+def key_lookup(norms: DataFrame, norm_size: Size | None = None) -> DataFrame:
     """Broadcast lookup per norm key: lines, last/first norm, last line ordinal."""
     return broadcast_bounded(
         norm_key_summary(norms).select(
@@ -76,11 +77,11 @@ def key_lookup(norms: DataFrame, norm_rows: int | None = None) -> DataFrame:
             F.col("n_rsrc").alias("l_rsrc"),
             "lines", "last_norm", "first_norm", "last_norm_ord",
         ),
-        rows=norm_bound(norms, norm_rows),
+        size=norm_bound(norms, norm_size),
     )
 
 
-def _line_lookup(norms: DataFrame, norm_rows: int | None) -> DataFrame:
+def _line_lookup(norms: DataFrame, norm_size: Size | None) -> DataFrame:
     return broadcast_bounded(
         norms.select(
             F.col("boq_file").alias("l_file"),
@@ -89,12 +90,12 @@ def _line_lookup(norms: DataFrame, norm_rows: int | None) -> DataFrame:
             "norm_ord",
             F.col("n_norm").alias("norm"),
         ),
-        rows=norm_bound(norms, norm_rows),
+        size=norm_bound(norms, norm_size),
     )
 
 
 def equipment_units_report(rows: DataFrame, norms: DataFrame, carry: tuple[str, ...] = (),
-                           norm_rows: int | None = None, kind: str = NONLABOR) -> DataFrame:
+                           norm_size: Size | None = None, kind: str = NONLABOR) -> DataFrame:
     """Material rows, then every equipment row once per matching norm line with its
     calculated units.
 
@@ -115,7 +116,7 @@ def equipment_units_report(rows: DataFrame, norms: DataFrame, carry: tuple[str,
     material = rows.filter(_is(MATERIAL))
     equipment = rows.filter(_is(kind)).select(*base, "boq_file")
     joined = attach_material_totals(equipment, material_totals(material))
-    joined = joined.join(_line_lookup(norms, norm_rows), null_safe_keys(_NORM_JOIN), "left")
+    joined = joined.join(_line_lookup(norms, norm_size), null_safe_keys(_NORM_JOIN), "left")
     eq = joined.select(
         *base,
         F.col("norm_ord").cast("bigint").alias("norm_ord"),
@@ -149,14 +150,14 @@ def equipment_units_report(rows: DataFrame, norms: DataFrame, carry: tuple[str,
     )
 
 
-def equipment_norm_matches(rows: DataFrame, norms: DataFrame, norm_rows: int | None = None) -> DataFrame:
+def equipment_norm_matches(rows: DataFrame, norms: DataFrame, norm_size: Size | None = None) -> DataFrame:
     """Equipment rows with the line count and norms of their norm key (0 lines if none)."""
     eq = rows.filter(_is(NONLABOR))
-    joined = eq.join(key_lookup(norms, norm_rows), null_safe_keys(_NORM_JOIN), "left")
+    joined = eq.join(key_lookup(norms, norm_size), null_safe_keys(_NORM_JOIN), "left")
     return joined.withColumn("lines", F.coalesce("lines", F.lit(0))).drop("l_file", "l_item", "l_rsrc")
 
 
-def ambiguous_runs(rows: DataFrame, norms: DataFrame, norm_rows: int | None = None) -> DataFrame:
+def ambiguous_runs(rows: DataFrame, norms: DataFrame, norm_size: Size | None = None) -> DataFrame:
     """Equipment rows matching two or more norm lines; their runs cannot be recalculated
     in place, since replacing units needs exactly one norm per row.
 
@@ -164,18 +165,18 @@ def ambiguous_runs(rows: DataFrame, norms: DataFrame, norm_rows: int | None = No
     the raw rows with keys (no deduplication shuffle). Returns source_file, the
     offending row_ord, its keys and line count.
     """
-    return equipment_norm_matches(rows, norms, norm_rows).filter(F.col("lines") >= 2).select(
+    return equipment_norm_matches(rows, norms, norm_size).filter(F.col("lines") >= 2).select(
         "source_file", "row_ord", "task_key", "rsrc_key", "item_key", "lines"
     )
 
 
 def recalculated_equipment(rows: DataFrame, norms: DataFrame, norm_col: str = "last_norm",
-                           norm_rows: int | None = None) -> DataFrame:
+                           norm_size: Size | None = None) -> DataFrame:
     """Equipment rows with units = material total x the key's norm (null if either is
     missing), the exported units kept as old_budgeted/old_actual/old_remaining."""
     totals = material_totals(rows.filter(_is(MATERIAL)))
     joined = attach_material_totals(rows.filter(_is(NONLABOR)), totals)
-    eq = joined.join(key_lookup(norms, norm_rows), null_safe_keys(_NORM_JOIN), "left")
+    eq = joined.join(key_lookup(norms, norm_size), null_safe_keys(_NORM_JOIN), "left")
     eq = eq.withColumn("lines", F.coalesce("lines", F.lit(0))).drop("l_file", "l_item", "l_rsrc")
     return eq.withColumns(
         {
@@ -186,7 +187,7 @@ def recalculated_equipment(rows: DataFrame, norms: DataFrame, norm_col: str = "l
 
 
 def drop_ambiguous_runs(assignments: DataFrame, keyed: DataFrame, norms: DataFrame,
-                        runs_bound: DataFrame, norm_rows: int | None = None) -> DataFrame:
+                        runs_bound: DataFrame, norm_size: Size | None = None) -> DataFrame:
     """Raw assignment rows of runs without an ambiguous equipment row.
 
     ``keyed``: the same rows with clean keys and norm sets (copies may remain; they
@@ -194,7 +195,7 @@ def drop_ambiguous_runs(assignments: DataFrame, keyed: DataFrame, norms: DataFra
     so rejected runs never reach the deduplication shuffle. ``runs_bound`` (the
     export listing) bounds the broadcast list of rejected runs.
     """
-    rejected = ambiguous_runs(keyed, norms, norm_rows).select(F.col("source_file").alias("r_file")).distinct()
+    rejected = ambiguous_runs(keyed, norms, norm_size).select(F.col("source_file").alias("r_file")).distinct()
     rejected = broadcast_bounded(rejected, bound=runs_bound)
     return assignments.join(rejected, F.col("source_file") == F.col("r_file"), "left_anti")
 
@@ -209,7 +210,7 @@ _RECLEANED = ("task_id", "rsrc_id", "rsrc_type", "user_field_130", "target_qty",
 
 
 def recalculate_nonlabor(rows: DataFrame, norms: DataFrame, runs_bound: DataFrame | None = None,
-                         norm_rows: int | None = None, rejected: DataFrame | None = None,
+                         norm_size: Size | None = None, rejected: DataFrame | None = None,
                          runs_checked: bool = False) -> DataFrame:
     """Replace the units of every equipment row with material totals times its norm.
 
@@ -226,7 +227,7 @@ def recalculate_nonlabor(rows: DataFrame, norms: DataFrame, runs_bound: DataFram
     kept = rows
     if not runs_checked:
         if rejected is None:
-            rejected = ambiguous_runs(rows, norms, norm_rows)
+            rejected = ambiguous_runs(rows, norms, norm_size)
         rejected = rejected.select(F.col("source_file").alias("r_file")).distinct()
         if runs_bound is not None:
             rejected = broadcast_bounded(rejected, bound=runs_bound)
@@ -238,7 +239,7 @@ def recalculate_nonlabor(rows: DataFrame, norms: DataFrame, runs_bound: DataFram
     equipment = kept.filter(_is(NONLABOR))
     other = kept.filter(~_is(MATERIAL) & ~_is(NONLABOR))
     eq = attach_material_totals(equipment, material_totals(material))
-    eq = eq.join(key_lookup(norms, norm_rows), null_safe_keys(_NORM_JOIN), "left")
+    eq = eq.join(key_lookup(norms, norm_size), null_safe_keys(_NORM_JOIN), "left")
     eq = eq.withColumns({u: F.col(f"mat_{u}") * F.col("last_norm") for u in UNITS})
 
     def shape(df: DataFrame) -> DataFrame:

@@ -147,7 +147,7 @@ def junk_quantity_cells(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def status_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Activities whose rows in one export carry different statuses, or none."""
-    rows = clean_rows(load(spark, base_dir))
+    rows = clean_rows(load(spark, base_dir), columns=("row_ord", "source_file", "task_id", "TASK__status_code"))
     status = F.col("TASK__status_code")
     first = F.min(F.when(status.isNotNull(), F.struct(F.col("row_ord"), status.alias("s"))))
     per = rows.groupBy("source_file", "task_key").agg(
@@ -161,7 +161,7 @@ def status_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def duplicate_assignment_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """(export, task, resource) keys assigned more than once."""
-    rows = clean_rows(load(spark, base_dir))
+    rows = clean_rows(load(spark, base_dir), columns=("row_ord", "source_file", "task_id", "rsrc_id", "user_field_130"))
     per = rows.groupBy("source_file", "task_key", "rsrc_key").agg(
         F.count("*").alias("rows"),
         (F.countDistinct("item_key") + F.max(F.col("item_key").isNull().cast("int"))).alias("items"),
@@ -175,7 +175,7 @@ def duplicate_assignment_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def units_balance_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows whose actual plus remaining units differ from budgeted units."""
-    rows = clean_rows(load(spark, base_dir))
+    rows = clean_rows(load(spark, base_dir), columns=("row_ord", "source_file", "target_qty", "act_qty", "remain_qty"))
     gap = F.col("actual") + F.col("remaining") - F.col("budgeted")
     tol = F.lit(1e-6) * F.greatest(F.lit(1.0), F.abs("budgeted"))
     return rows.filter(
@@ -188,7 +188,7 @@ def units_balance_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cross_project_task_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Activity IDs used by two or more projects."""
-    rows = clean_rows(load(spark, base_dir)).filter(F.col("task_key").isNotNull())
+    rows = clean_rows(load(spark, base_dir), columns=("row_ord", "proj_id", "task_id")).filter(F.col("task_key").isNotNull())
     per = rows.groupBy("task_key").agg(
         F.countDistinct("proj_id").alias("projects"), F.count("*").alias("rows")
     )
@@ -197,7 +197,7 @@ def cross_project_task_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def delete_flagged_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows exported with the delete flag set to Y."""
-    rows = clean_rows(load(spark, base_dir))
+    rows = clean_rows(load(spark, base_dir), columns=("row_ord", "source_file", "task_id", "rsrc_id", "delete_record_flag"))
     return rows.filter(F.upper(clean_text("delete_record_flag")) == "Y").select(
         "row_ord", "source_file", F.col("task_key").alias("task_id"), F.col("rsrc_key").alias("rsrc_id")
     )
@@ -205,7 +205,7 @@ def delete_flagged_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def blank_key_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per export: rows with a missing or blank activity, resource or BOQ item."""
-    rows = clean_rows(load(spark, base_dir))
+    rows = clean_rows(load(spark, base_dir), columns=("row_ord", "source_file", "task_id", "rsrc_id", "user_field_130"))
     return rows.groupBy("source_file").agg(
         F.count_if(F.col("task_key").isNull()).alias("no_task"),
         F.count_if(F.col("rsrc_key").isNull()).alias("no_rsrc"),
@@ -218,5 +218,5 @@ def blank_key_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def activities_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Activities per export and status (a missing status is its own group)."""
-    st = activity_status(clean_rows(load(spark, base_dir)))
+    st = activity_status(clean_rows(load(spark, base_dir), columns=("row_ord", "source_file", "task_id", "TASK__status_code")))
     return st.groupBy("source_file", "status").agg(F.count("*").alias("activities"))

@@ -18,7 +18,7 @@ from normcraft.functions import parse_number
 from normcraft.operators.clean import UNITS, clean_assignments, dedupe_copies, with_keys, with_norm_set
 from normcraft.operators.joins import broadcast_bounded, null_safe_keys
 from normcraft.operators.validate import NORM_COLUMNS, TYPED_NORM_COLUMNS, require_landed
-from normcraft.plans.common import clean_rows, keyed_rows, load, norm_rows, norms, typed_generation_rows
+from normcraft.plans.common import clean_rows, keyed_rows, load, norm_size, norms, typed_generation_rows
 from normcraft.session import checkpoint_dir
 from normcraft.sources.storage import fit_schema
 from normcraft.sources.tables import ASSIGNMENTS_SCHEMA, table_path
@@ -35,14 +35,14 @@ def equipment_units_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Calculated equipment units next to each export's material and equipment rows."""
     t = load(spark, base_dir)
     rows = clean_rows(t, with_sets=True, columns=TOTALS_COLUMNS)
-    return quantities.equipment_units_report(rows, norms(t), norm_rows=norm_rows(t))
+    return quantities.equipment_units_report(rows, norms(t), norm_size=norm_size(t))
 
 
 def labor_units_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Calculated labor units next to each export's material and labor rows."""
     t = load(spark, base_dir)
     rows = clean_rows(t, with_sets=True, columns=TOTALS_COLUMNS)
-    return quantities.equipment_units_report(rows, norms(t), norm_rows=norm_rows(t), kind=LABOR)
+    return quantities.equipment_units_report(rows, norms(t), norm_size=norm_size(t), kind=LABOR)
 
 
 def missing_boq_resources(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def missing_boq_resources(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = clean_rows(t, with_sets=True, columns=TOTALS_COLUMNS)
     totals = quantities.material_totals(rows, (*quantities.RUN_KEY, "boq_file"))
     called_for = totals.join(
-        quantities.key_lookup(norms(t), norm_rows(t)), null_safe_keys([("boq_file", "l_file"), ("item_key", "l_item")])
+        quantities.key_lookup(norms(t), norm_size(t)), null_safe_keys([("boq_file", "l_file"), ("item_key", "l_item")])
     )
     assigned = rows.select("source_file", *(F.col(k).alias(f"a_{k}") for k in ("task_key", "item_key", "rsrc_key"))).distinct()
     provided = (called_for["source_file"] == assigned["source_file"]) & null_safe_keys(
@@ -71,10 +71,10 @@ def recalculate_nonlabor(spark: SparkSession, base_dir: str) -> DataFrame:
     recalculate inside a stored table, use ``store_recalculated_units``.
     """
     t = load(spark, base_dir)
-    nm, n = norms(t), norm_rows(t)
+    nm, n = norms(t), norm_size(t)
     kept = quantities.drop_ambiguous_runs(t.assignments, keyed_rows(t, with_sets=True), nm, t.export_files, n)
     rows = with_norm_set(clean_assignments(kept, None), t.projects)
-    return quantities.recalculate_nonlabor(rows, nm, norm_rows=n, runs_checked=True)
+    return quantities.recalculate_nonlabor(rows, nm, norm_size=n, runs_checked=True)
 
 
 RECALCULATED, RESTORED = "recalculated", "restored"
@@ -102,13 +102,13 @@ def store_recalculated_units(spark: SparkSession, base_dir: str, out_dir: str |
         replace_table(spark, dedupe_copies(t.assignments), table, purpose="landed")
     stored = read_table(spark, table)
     t = replace(t, assignments=stored)
-    nm, n = norms(t), norm_rows(t)
+    nm, n = norms(t), norm_size(t)
     quantities.ambiguous_runs(keyed_rows(t, with_sets=True), nm, n).write.parquet(rejections)
     rejected = broadcast_bounded(spark.read.parquet(rejections).select(F.col("source_file").alias("r_file")).distinct())
     is_rejected = F.col("source_file") == F.col("r_file")
 
-    rows = with_norm_set(with_keys(stored.join(rejected, is_rejected, "left_anti")), t.projects, t.count("projects"))
-    recalculated = fit_schema(quantities.recalculate_nonlabor(rows, nm, norm_rows=n, runs_checked=True), ASSIGNMENTS_SCHEMA)
+    rows = with_norm_set(with_keys(stored.join(rejected, is_rejected, "left_anti")), t.projects, t.size("projects"))
+    recalculated = fit_schema(quantities.recalculate_nonlabor(rows, nm, norm_size=n, runs_checked=True), ASSIGNMENTS_SCHEMA)
     untouched = stored.join(rejected, is_rejected, "left_semi")
     replace_table(spark, recalculated.unionByName(untouched), table, purpose=RECALCULATED)
 
@@ -181,10 +181,10 @@ def weekly_resource_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     are spread, so the weeks multiply only those sums.
     """
     t = load(spark, base_dir)
-    nm, n, projects = norms(t), norm_rows(t), t.count("projects")
+    nm, n, projects = norms(t), norm_size(t), t.size("projects")
     exports = t.assignments.select("proj_id", "data_date", "source_file").distinct()
     latest = exports.groupBy("proj_id").agg(F.max(F.struct("data_date", "source_file"))["source_file"].alias("l_file")).select("l_file")
-    current = t.assignments.join(broadcast_bounded(latest, rows=projects), F.col("source_file") == F.col("l_file"), "left_semi")
+    current = t.assignments.join(broadcast_bounded(latest, size=projects), F.col("source_file") == F.col("l_file"), "left_semi")
     rows = with_norm_set(clean_assignments(current, (*TOTALS_COLUMNS, "data_date")), t.projects, projects)
 
     needed = quantities.attach_material_totals(
@@ -194,7 +194,7 @@ def weekly_resource_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     needed = needed.groupBy("proj_id", "data_date", "rsrc_key", "type_key").agg(
         F.sum(F.coalesce(F.col("mat_remaining") * F.col("last_norm"), F.lit(0.0))).alias("need"))
 
-    finish = broadcast_bounded(t.projects.select(F.col("proj_id").alias("f_proj"), "plan_finish"), rows=projects)
+    finish = broadcast_bounded(t.projects.select(F.col("proj_id").alias("f_proj"), "plan_finish"), size=projects)
     first = F.date_trunc("week", "data_date").cast("date")
     last = F.greatest(first, F.date_trunc("week", "plan_finish").cast("date"))
     weeks = F.sequence(first, last, F.expr("INTERVAL 7 DAYS"))
@@ -208,21 +208,21 @@ def weekly_resource_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 def rejected_recalculation_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Equipment rows matching several norm lines, which block recalculation of their run."""
     t = load(spark, base_dir)
-    return quantities.ambiguous_runs(clean_rows(t, with_sets=True), norms(t), norm_rows(t))
+    return quantities.ambiguous_runs(clean_rows(t, with_sets=True), norms(t), norm_size(t))
 
 
 def assign_nonlabor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Existing rows plus one 'Nonlabor' row per row and norm line of its item, recalculated."""
     require_landed(spark, base_dir, "boq_norms", NORM_COLUMNS)
     t = load(spark, base_dir)
-    return generate.assign_nonlabor(clean_rows(t, with_sets=True), norms(t), norm_rows(t))
+    return generate.assign_nonlabor(clean_rows(t, with_sets=True), norms(t), norm_size(t))
 
 
 def assign_labor_nonlabor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Existing rows plus BOQ-typed generated rows, labor and equipment recalculated (0 on failure)."""
     require_landed(spark, base_dir, "boq_norms", TYPED_NORM_COLUMNS)
     t = load(spark, base_dir)
-    nm, n = norms(t), norm_rows(t)
+    nm, n = norms(t), norm_size(t)
     return generate.assign_labor_nonlabor(typed_generation_rows(t, nm, n), nm, n)
 
 
@@ -247,7 +247,7 @@ def activity_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _report(spark: SparkSession, base_dir: str) -> DataFrame:
     t = load(spark, base_dir)
-    return quantities.equipment_units_report(clean_rows(t, with_sets=True), norms(t), norm_rows=norm_rows(t))
+    return quantities.equipment_units_report(clean_rows(t, with_sets=True), norms(t), norm_size=norm_size(t))
 
 
 def calc_coverage_by_export(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -278,10 +278,10 @@ def unmatched_equipment_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def nonlabor_recalc_delta(spark: SparkSession, base_dir: str) -> DataFrame:
     """Old and recalculated units of each equipment row in runs that recalculate."""
     t = load(spark, base_dir)
-    nm, n = norms(t), norm_rows(t)
+    nm, n = norms(t), norm_size(t)
     kept = quantities.drop_ambiguous_runs(t.assignments, keyed_rows(t, with_sets=True), nm, t.export_files, n)
     rows = with_norm_set(clean_assignments(kept), t.projects)
-    eq = quantities.recalculated_equipment(rows, nm, norm_rows=n)
+    eq = quantities.recalculated_equipment(rows, nm, norm_size=n)
     return eq.select(
         "row_ord", "source_file",
         F.col("task_key").alias("task_id"),
@@ -296,7 +296,7 @@ def nonlabor_recalc_delta(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _typed_output(spark: SparkSession, base_dir: str) -> DataFrame:
     t = load(spark, base_dir)
-    nm, n = norms(t), norm_rows(t)
+    nm, n = norms(t), norm_size(t)
     return generate.assign_labor_nonlabor(typed_generation_rows(t, nm, n), nm, n)
 
 

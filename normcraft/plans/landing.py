@@ -11,7 +11,7 @@ from normcraft.operators.clean import dedupe_copies, with_keys, with_norm_set
 from normcraft.operators.joins import broadcast_bounded
 from normcraft.operators.norms import invalid_norm_types
 from normcraft.plans.batch import default_dir
-from normcraft.plans.common import load, norm_rows, norms
+from normcraft.plans.common import load, norm_size, norms
 from normcraft.session import checkpoint_dir
 from normcraft.sources import workbooks
 from normcraft.sources.storage import create_table, path_exists
@@ -67,14 +67,14 @@ def fill_landed_workbooks(spark: SparkSession, base_dir: str, out_dir: str | Non
     """
     out = (out_dir or default_dir(spark, "filled")).rstrip("/")
     t = load(spark, base_dir)
-    nm, n, projects = norms(t), norm_rows(t), t.count("projects")
+    nm, n, projects = norms(t), norm_size(t), t.size("projects")
     files = spark.read.parquet(table_path(base_dir, "landed_workbooks"))
     decoded = _decoded(files.select("source_file", "proj_id", "data_date", "content"))
     decoded.filter("sheet_row is null").select("source_file").write.mode("overwrite").parquet(f"{out}/unreadable")
     readable = files.select("source_file", "proj_id").join(
         decoded.filter("sheet_row is null").select("source_file"), "source_file", "left_anti")
     with_norm_set(readable, t.projects, projects).join(
-        broadcast_bounded(invalid_norm_types(nm), rows=n), "boq_file").write.mode("overwrite").parquet(f"{out}/rejected")
+        broadcast_bounded(invalid_norm_types(nm), size=n), "boq_file").write.mode("overwrite").parquet(f"{out}/rejected")
 
     rows = workbooks.export_rows(decoded).withColumn("row_ord", F.col("sheet_row").cast("bigint"))
     filled = generate.assign_labor_nonlabor(

@@ -27,7 +27,9 @@ def _distinct_with_null(c: str):
 
 def material_totals_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Material budget, actual and remaining units per project, data date and BOQ item."""
-    rows = clean_rows(load(spark, base_dir)).filter(F.col("type_key") == "material")
+    rows = clean_rows(load(spark, base_dir), columns=(
+        "row_ord", "proj_id", "data_date", "task_id", "user_field_130", "rsrc_type", "target_qty", "act_qty", "remain_qty",
+    )).filter(F.col("type_key") == "material")
     return rows.groupBy("proj_id", "data_date", F.col("item_key").alias("boq_item")).agg(
         F.coalesce(F.sum("budgeted"), F.lit(0.0)).alias("mat_budgeted"),
         F.coalesce(F.sum("actual"), F.lit(0.0)).alias("mat_actual"),
@@ -38,7 +40,9 @@ def material_totals_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def activity_progress(spark: SparkSession, base_dir: str) -> DataFrame:
     """Material progress (actual over budgeted units) per export and activity, with status."""
-    rows = clean_rows(load(spark, base_dir))
+    rows = clean_rows(load(spark, base_dir), columns=(
+        "row_ord", "source_file", "task_id", "user_field_130", "rsrc_type", "TASK__status_code", "target_qty", "act_qty", "remain_qty",
+    ))
     totals = quantities.material_totals(rows).groupBy("source_file", "task_key").agg(
         F.sum("mat_budgeted").alias("budgeted"), F.sum("mat_actual").alias("actual")
     )
@@ -68,7 +72,7 @@ def cost_summary_by_export(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def resource_load_by_week(spark: SparkSession, base_dir: str) -> DataFrame:
     """Remaining units per resource and data date across all projects."""
-    rows = clean_rows(load(spark, base_dir))
+    rows = clean_rows(load(spark, base_dir), columns=("row_ord", "proj_id", "data_date", "rsrc_id", "remain_qty"))
     return rows.groupBy("data_date", F.col("rsrc_key").alias("rsrc_id")).agg(
         F.coalesce(F.sum("remaining"), F.lit(0.0)).alias("remaining"),
         F.countDistinct("proj_id").alias("projects"),
@@ -77,7 +81,7 @@ def resource_load_by_week(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_resources_by_rows(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
     """The k resources on most rows, ties by resource id, with their share of all rows."""
-    rows = clean_rows(load(spark, base_dir)).filter(F.col("rsrc_key").isNotNull())
+    rows = clean_rows(load(spark, base_dir), columns=("row_ord", "rsrc_id")).filter(F.col("rsrc_key").isNotNull())
     counts = rows.groupBy(F.col("rsrc_key").alias("rsrc_id")).agg(F.count("*").alias("rows"))
     total = rows.select(F.count("*")).scalar()
     top = counts.orderBy(F.desc("rows"), F.asc("rsrc_id")).limit(k)
@@ -101,7 +105,7 @@ def approx_distinct_resources(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_quantity_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of budgeted units per type class."""
-    rows = clean_rows(load(spark, base_dir)).filter(F.col("budgeted").isNotNull())
+    rows = clean_rows(load(spark, base_dir), columns=("row_ord", "rsrc_type", "target_qty")).filter(F.col("budgeted").isNotNull())
     q = F.percentile_approx("budgeted", [0.5, 0.9], 10000)
     return rows.groupBy(type_class("type_clean").alias("type_class")).agg(
         F.count("*").alias("n"), q.alias("q")
@@ -274,7 +278,7 @@ def activity_item_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     from normcraft.session import checkpoint_dir
 
     checkpoint_dir(spark)
-    rows = clean_rows(load(spark, base_dir)).filter(F.col("task_key").isNotNull())
+    rows = clean_rows(load(spark, base_dir), columns=("row_ord", "source_file", "task_id", "user_field_130")).filter(F.col("task_key").isNotNull())
     activities = rows.select("source_file", F.col("task_key").alias("task")).distinct()
     edges = rows.filter(F.col("item_key").isNotNull()).select(
         "source_file", F.col("task_key").alias("task"), F.col("item_key").alias("item")

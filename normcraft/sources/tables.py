@@ -12,6 +12,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from normcraft.operators.joins import Size, measure
+
 _S, _D, _L, _I, _TS = T.StringType(), T.DoubleType(), T.LongType(), T.IntegerType(), T.TimestampType()
 
 ASSIGNMENTS_SCHEMA = T.StructType(
@@ -100,14 +102,14 @@ class PlanningTables:
     boq_norms: DataFrame
     projects: DataFrame
     export_files: DataFrame
-    _counts: dict = field(default_factory=dict, compare=False, repr=False)
-
-    def count(self, name: str) -> int:
-        """Row count of one of the tables, computed once per load (used as the size
-        proof of lookups derived from it)."""
-        if name not in self._counts:
-            self._counts[name] = getattr(self, name).count()
-        return self._counts[name]
+    _sizes: dict = field(default_factory=dict, compare=False, repr=False)
+
+    def size(self, name: str) -> Size:
+        """Size of one of the tables, measured once per load; it bounds the lookups
+        derived from the table."""
+        if name not in self._sizes:
+            self._sizes[name] = measure(getattr(self, name))
+        return self._sizes[name]
 
     @classmethod
     def load(cls, spark: SparkSession, base_dir: str) -> "PlanningTables":

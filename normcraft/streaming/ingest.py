@@ -19,10 +19,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from normcraft.functions import clean_text, fold_type, parse_number
-from normcraft.operators.clean import MEASURES
+from normcraft.functions.numbers import exact_sum, total
+from normcraft.operators.clean import MEASURES, UNITS
 from normcraft.operators.snapshots import diff_counts_from_key_counts, export_pairs
 from normcraft.sources.storage import path_exists, write_runs
 from normcraft.sources.tables import ASSIGNMENTS_SCHEMA
@@ -35,6 +37,12 @@ TOTALS_SCHEMA = (
 )
 KEY_COUNTS_SCHEMA = "proj_id string, source_file string, data_date timestamp, task_id string, rsrc_id string, n long"
 
+# The stored table: landed columns, quantities as numbers. Its types are declared, since Spark
+# would take an export named 0101 for a number.
+INGESTED_SCHEMA = T.StructType(
+    [T.StructField(f.name, T.DoubleType() if f.name in MEASURES else f.dataType) for f in ASSIGNMENTS_SCHEMA]
+)
+
 KEY_COLUMNS = ("task_id", "rsrc_id", "user_field_130", "rsrc_type")
 
 
@@ -61,7 +69,7 @@ def start_ingest(spark: SparkSession, landing_path: str, table_path: str, checkp
     def append_new(batch: DataFrame, batch_id: int) -> None:
         rows = clean_landing_rows(batch.distinct())
         if path_exists(spark, table_path):
-            stored = of_same_exports(spark.read.parquet(table_path), rows).select("row_ord")
+            stored = of_same_exports(read_ingested(spark, table_path), rows).select("row_ord")
             rows = rows.join(stored, "row_ord", "left_anti")
         write_runs(rows, table_path, mode="append")
 
@@ -74,17 +82,17 @@ def start_ingest(spark: SparkSession, landing_path: str, table_path: str, checkp
 
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path)
+    """The rows stored so far."""
+    return spark.read.schema(INGESTED_SCHEMA).parquet(table_path)
 
 
 def _start_results(spark: SparkSession, table_path: str, results_path: str, checkpoint_path: str, name: str,
                    compute: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
     """Keep ``compute`` of every export's stored rows current, one partition per export."""
-    schema = spark.read.parquet(table_path).schema
-    stream = spark.readStream.schema(schema).option("basePath", table_path).parquet(table_path)
+    stream = spark.readStream.schema(INGESTED_SCHEMA).option("basePath", table_path).parquet(table_path)
 
     def replace_touched(batch: DataFrame, batch_id: int) -> None:
-        rows = of_same_exports(spark.read.schema(schema).parquet(table_path), batch)
+        rows = of_same_exports(read_ingested(spark, table_path), batch)
         write_runs(compute(rows), results_path, order=("task_id",))
 
     return (
@@ -99,8 +107,7 @@ def start_material_totals(spark: SparkSession, table_path: str, totals_path: str
     def totals(rows: DataFrame) -> DataFrame:
         material = rows.filter(fold_type("rsrc_type") == "material")
         return material.groupBy("source_file", "task_id", F.col("user_field_130").alias("boq_item")).agg(
-            *(F.coalesce(F.sum(q), F.lit(0.0)).alias(total)
-              for q, total in zip(MEASURES, ("mat_budgeted", "mat_actual", "mat_remaining"))),
+            *(total(exact_sum(q)).alias(f"mat_{unit}") for q, unit in zip(MEASURES, UNITS)),
             F.count("*").alias("rows"),
         )
 

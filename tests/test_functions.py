@@ -1,3 +1,7 @@
+import math
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from normcraft.functions import clean_text, is_junk_number, parse_number, title_case, type_class
@@ -36,3 +40,19 @@ def test_title_case_capitalises_after_any_non_letter(spark):
 def test_type_class_folds_spellings(spark):
     values = [" Material ", "NONLABOR", "labor", "Expense", None, "non-labor"]
     assert _one(spark, values, type_class) == ["material", "nonlabor", "labor", "other", "other", "other"]
+
+
+def test_exact_sums_do_not_depend_on_the_order(spark):
+    from normcraft.functions.numbers import difference, exact_sum, total
+
+    rng = random.Random(4)
+    values = [rng.uniform(-1, 1) * 10.0 ** rng.randint(-8, 25) for _ in range(400)] + [None, 0.1, 0.2, 0.3, 0.7]
+    found = set()
+    for _ in range(4):
+        rng.shuffle(values)
+        rows = spark.createDataFrame([(v,) for v in values], "x double").repartition(rng.randint(1, 5))
+        found.add(rows.agg(exact_sum("x").alias("s")).select(total("s")).first()[0])
+    assert len(found) == 1 and found.pop() == pytest.approx(math.fsum(v for v in values if v is not None), rel=1e-12)
+    small = spark.createDataFrame([(0.1, 1.0), (0.2, None), (0.3, 1e-10)], "a double, b double")
+    sums = small.agg(exact_sum("a").alias("a"), exact_sum("b").alias("b"), exact_sum(F.lit(None).cast("double")).alias("none"))
+    assert sums.select(total("a"), total("b"), total("none"), difference(F.col("b"), F.col("none"))).first() == (0.6, 1.0000000001, 0.0, 1.0000000001)

@@ -71,3 +71,19 @@ def test_results_do_not_depend_on_partitioning(spark, sf_small, job):
             spark.conf.set("spark.sql.shuffle.partitions", "8")
             spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert_same(results[0], results[1])
+
+
+def test_lookups_beyond_the_byte_limit_are_joined_by_shuffle(spark, monkeypatch):
+    from normcraft.operators import joins
+
+    wide = spark.range(1000).selectExpr("id", "repeat('x', 1000) AS description")
+    assert joins.measure(wide) == (1000, 1000 * (1000 + 2 * 16))
+    assert "rightHint=(strategy=broadcast)" in _joined(spark, joins.broadcast_bounded(wide))
+    for limit, value in (("BROADCAST_BYTES", 1_000_000), ("BROADCAST_ROWS", 999)):
+        with monkeypatch.context() as patch:
+            patch.setattr(joins, limit, value)
+            assert "strategy=broadcast" not in _joined(spark, joins.broadcast_bounded(wide))
+
+
+def _joined(spark, lookup):
+    return spark.range(5).join(lookup, "id")._jdf.queryExecution().optimizedPlan().toString()

@@ -94,6 +94,13 @@ def test_stored_recalculation_holds_the_rows_of_the_recalculation(spark, data_di
     assert_same(stored.filter("recalculated").select(*columns).toPandas(), expected.toDF(*columns).toPandas())
 
 
+def test_second_stored_recalculation_changes_no_text(spark, sf_mid, scratch_dir):
+    columns = ("row_ord", "target_qty", "act_qty", "remain_qty")
+    first = calculators.store_recalculated_units(spark, sf_mid, scratch_dir).select(*columns).toPandas()
+    second = calculators.store_recalculated_units(spark, sf_mid, scratch_dir).select(*columns).toPandas()
+    assert first.sort_values("row_ord", ignore_index=True).equals(second.sort_values("row_ord", ignore_index=True))
+
+
 def test_norm_changes_between_versions(spark, scratch_dir):
     lines = [
         (1, "P1", 1, "B1", "R1", "2"), (2, "P1", 1, "B1", "R2", "5"), (3, "P1", 1, None, "R3", "x"), (4, "P1", 1, "B2", "R1", "1"),

@@ -74,3 +74,22 @@ def test_diff_counts_stream_revises_as_late_rows_arrive(spark, scratch_dir):
     d.stop()
     (c,) = ingest.current_diff_counts(spark, results).collect()
     assert (c.removed_rows, c.added_rows, c.both_rows) == (1, 1, 1)
+
+
+def test_export_names_of_digits_stay_text(spark, scratch_dir):
+    landing, table = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "table")
+    totals, counts = os.path.join(scratch_dir, "totals"), os.path.join(scratch_dir, "counts")
+    rows = [assignment(i, "A1", "M1", "Material", "B1", "1", "1", "1", source_file=name, data_date=DAY + dt.timedelta(days=i))
+            for i, name in enumerate(["0101", "0202"])]
+    for part in range(2):
+        _deliver(spark, landing, f"d{part}", rows[part:part + 1])
+        streams = [(ingest.start_ingest, os.path.join(landing, "*"), table, "chk")]
+        streams += [(ingest.start_material_totals, table, totals, "chk-t"), (ingest.start_diff_key_counts, table, counts, "chk-c")]
+        for start, source, target, checkpoint in streams:
+            query = start(spark, source, target, os.path.join(scratch_dir, checkpoint))
+            query.processAllAvailable()
+            query.stop()
+    assert {r.source_file for r in ingest.read_ingested(spark, table).collect()} == {"0101", "0202"}
+    assert {r.source_file for r in ingest.current_material_totals(spark, totals).collect()} == {"0101", "0202"}
+    (pair,) = ingest.current_diff_counts(spark, counts).collect()
+    assert (pair.before_file, pair.after_file, pair.both_rows) == ("0101", "0202", 1)
