@@ -147,9 +147,10 @@ def _search_part(index: DataFrame, items: pa.Table, window: int, slack: int) ->
         T.StructField("hit_starts", _INTS), T.StructField("hit_ends", _INTS),
         T.StructField("items", T.ArrayType(T.StringType())), T.StructField("near_items", T.ArrayType(T.StringType())),
     ])
-    names, queries = items.column("item_id").to_pylist(), phrases_of(items, window)
+    shared = index.sparkSession.sparkContext.broadcast(items)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, queries = shared.value.column("item_id").to_pylist(), phrases_of(shared.value, window)
         for batch in batches:
             for row in range(len(batch)):
                 stored = {name: batch.column(name)[row].values for name in batch.schema.names if name != "segment"}
@@ -204,10 +205,13 @@ def search(
     size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
     parts = size // PART_BYTES + 1
     of_part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
-    found = [_search_part(index, items.filter(of_part == p).toArrow(), window, slack) for p in range(parts)]
     if parts == 1:
-        merged = found[0]
-    else:
+        merged = _search_part(index, items.toArrow(), window, slack)
+    else:  # one part after the other, so neither the driver nor a task holds more than one
+        found = [
+            materialize(_search_part(index, items.filter(of_part == p).toArrow(), window, slack), "benchmark-part")
+            for p in range(parts)
+        ]
         rows = found[0]
         for more in found[1:]:
             rows = rows.union(more)

@@ -5,7 +5,8 @@ together unless one text fills more than a shard. The boundaries between shards
 found by probing: all partitions count the exact bytes below a set of candidate keys,
 the candidates around each wanted boundary are refined, and this repeats until every
 boundary is within tolerance or falls between two neighbouring keys. Only then do the
-rows move, once, to their final place.
+rows move, once, to their final place. A boundary that would part equal texts moves to the
+nearer end of them, unless they fill more than a shard.
 
 Large shards are cut into parts of about ``PART_BYTES`` in the same way, so no task
 sorts a whole shard.
@@ -34,6 +35,7 @@ PART_BYTES = 64_000_000
 TOLERANCE = 0.001  # of a shard's size
 PROBES = 32  # candidates inside each open interval
 KEY_END = 2**63 - 1
+ROW_KEY_BITS = 23
 
 
 def size_of(text: Column) -> Column:
@@ -43,8 +45,8 @@ def size_of(text: Column) -> Column:
 
 def sort_key(text: Column, row_id: Column) -> Column:
     """40 bits of the text's hash above 23 bits of the row's."""
-    high = F.shiftleft(F.shiftrightunsigned(F.xxhash64(text), 24), 23)
-    return high.bitwiseOR(F.shiftrightunsigned(F.xxhash64(row_id, text), 41))
+    high = F.shiftleft(F.shiftrightunsigned(F.xxhash64(text), 1 + ROW_KEY_BITS), ROW_KEY_BITS)
+    return high.bitwiseOR(F.shiftrightunsigned(F.xxhash64(row_id, text), 64 - ROW_KEY_BITS))
 
 
 def _totals_below(sizes: DataFrame, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,9 +110,30 @@ def find_boundaries(sizes: DataFrame, shards: int) -> Boundaries:
             closer = found & (new[0] > low[0] if side is low else new[0] < high[0])
             side[:, closer] = new[:, closer]
     nearer = np.where(wanted - low[1] <= high[1] - wanted, low, high)
+    if shards > 1 and rows:
+        _keep_texts_whole(sizes, nearer, wanted, total, rows, per_shard)
     return Boundaries(nearer[0], np.concatenate([[0], nearer[2]]), per_shard)
 
 
+def _keep_texts_whole(sizes: DataFrame, found: np.ndarray, wanted: np.ndarray, total: int, rows: int, per_shard: int) -> None:
+    """Move the boundaries between shards out of equal texts; ``found`` has key, bytes, rows."""
+    ends = np.arange(per_shard - 1, len(wanted), per_shard)
+    begin = found[0, ends] >> ROW_KEY_BITS << ROW_KEY_BITS
+    last = KEY_END - 2**ROW_KEY_BITS + 1
+    after = np.where(begin < last, np.minimum(begin, last) + 2**ROW_KEY_BITS, KEY_END)
+    probes = np.unique([begin, after])
+    below = np.vstack([probes, *_totals_below(sizes, probes)])
+    below[1:, probes == KEY_END] = [[total], [rows]]
+    before, behind = below[:, np.searchsorted(probes, begin)], below[:, np.searchsorted(probes, after)]
+    whole = (found[0, ends] > begin) & (behind[1] - before[1] <= total / (len(ends) + 1))
+    moved = np.where(wanted[ends] - before[1] <= behind[1] - wanted[ends], before, behind)
+    found[:, ends[whole]] = moved[:, whole]
+    # Boundaries inside a shard must not lie beyond its ends.
+    edges = np.column_stack([np.zeros(3, np.int64), found[:, ends], [KEY_END, total, rows]])
+    shard = np.arange(len(wanted)) // per_shard
+    np.clip(found, edges[:, shard], edges[:, shard + 1], out=found)
+
+
 def shard(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All rows and columns, with ``shard`` and a gapless ``slot`` from 0 inside it."""
     key = sort_key(F.col(text_col), F.col(id_col))

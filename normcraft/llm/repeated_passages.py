@@ -34,13 +34,12 @@ from pyspark.sql import functions as F
 
 from normcraft.llm import bitmap
 from normcraft.llm.storage import materialize
-from normcraft.llm.words import Words, gather, grams, mix, powers, slices, split_words
+from normcraft.llm.words import Words, gather, grams, mix, run_prints, slices, split_words
 
 WINDOW = 35
 PREFIX = 8
 SUBTREE_STRETCHES = 5000
 _POSITION = np.uint64(2**28 - 1)
-_CONTENT_BASE = 0xD1342543DE82EF95
 
 
 def _least_of_run(values: np.ndarray, size: int) -> np.ndarray:
@@ -67,10 +66,7 @@ def stretches(words: Words) -> dict[str, np.ndarray]:
     new = np.concatenate([[True], (anchor[inside[1:]] != anchor[inside[:-1]]) | (text[inside[1:]] != text[inside[:-1]])])
     at = np.flatnonzero(new)
     start, runs = inside[at], np.diff(np.append(at, len(inside)))
-    sums = np.zeros(len(words.prints) + 1, np.uint64)
-    np.cumsum(words.prints * powers(_CONTENT_BASE, len(words.prints))[:len(words.prints)], out=sums[1:])
-    back = powers(pow(_CONTENT_BASE, -1, 2**64), len(words.prints))
-    content = mix((sums[start + runs + WINDOW - 1] - sums[start]) * back[start] + runs.astype(np.uint64))
+    content = run_prints(words.prints, start, runs + WINDOW - 1)
     return {
         "text": text[start], "start": start, "runs": runs,
         "prefix": prefixes[anchor[start]].view(np.int64), "content": content.view(np.int64),
@@ -103,7 +99,7 @@ def _candidates(texts: DataFrame, census: DataFrame) -> DataFrame:
     spark = texts.sparkSession
     again = spark.sparkContext.broadcast(bitmap.build(census, "prefix"))
     differ = spark.sparkContext.broadcast(bitmap.build(census.filter("differ"), "prefix"))
-    schema = "text_key long, start int, runs int, prefix long, content long, words array<int>"
+    schema = "text_key long, start int, runs int, prefix long, content long, words array<long>"
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, "text"):
@@ -111,12 +107,11 @@ def _candidates(texts: DataFrame, census: DataFrame) -> DataFrame:
             found = stretches(words)
             kept = bitmap.contains(again.value, found["prefix"])
             found = {name: values[kept] for name, values in found.items()}
-            short = (words.prints >> np.uint64(32)).astype(np.uint32).view(np.int32)
             yield pa.RecordBatch.from_arrays([
                 rows.column("text_key").take(pa.array(found["text"])),
                 pa.array((found["start"] - words.first[found["text"]]).astype(np.int32)),
                 pa.array(found["runs"].astype(np.int32)), pa.array(found["prefix"]), pa.array(found["content"]),
-                _list_of(short, found["start"], found["runs"] + WINDOW - 1, bitmap.contains(differ.value, found["prefix"])),
+                _list_of(words.prints.view(np.int64), found["start"], found["runs"] + WINDOW - 1, bitmap.contains(differ.value, found["prefix"])),
             ], ["text_key", "start", "runs", "prefix", "content", "words"])
 
     return materialize(texts.select("text_key", "text").mapInArrow(emit, schema), "repeat-candidates")

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from normcraft.llm import bitmap
 from normcraft.llm.components import components
 from normcraft.llm.storage import materialize
-from normcraft.llm.words import Words, grams, mix, powers, slices, split_words
+from normcraft.llm.words import Words, grams, mix, run_prints, slices, split_words
 
 SHINGLE = 5
 THRESHOLD = 0.8
@@ -37,7 +37,6 @@ TREES = 20
 FULL_DEPTH = 8
 RECALL = 0.999
 BLOCK_TEXTS = 256
-_ORDER_BASE = 0xA0761D6478BD642F
 
 
 def matched_depth(threshold: float, recall: float, trees: int = TREES, depth: int = FULL_DEPTH) -> int:
@@ -62,11 +61,7 @@ def shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 def _text_keys(words: Words) -> np.ndarray:
     """Fingerprint of each text's words in their order."""
-    sums = np.zeros(len(words.prints) + 1, np.uint64)
-    np.cumsum(words.prints * powers(_ORDER_BASE, len(words.prints))[:len(words.prints)], out=sums[1:])
-    begin, end = words.first[:-1], words.first[1:]
-    back = powers(pow(_ORDER_BASE, -1, 2**64), len(words.prints) + 1)
-    return mix((sums[end] - sums[begin]) * back[begin] + (end - begin).astype(np.uint64)).view(np.int64)
+    return run_prints(words.prints, words.first[:-1], np.diff(words.first)).view(np.int64)
 
 
 def _node_keys(found: np.ndarray, first: np.ndarray, depth: int) -> np.ndarray:

@@ -21,6 +21,7 @@ from __future__ import annotations
 import base64
 import bisect
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -38,6 +39,7 @@ from normcraft.llm.storage import materialize, new_folder
 ARCHIVE_BYTES = 64_000_000
 BLOCK_LINES = 3000
 READ_BYTES = 4_000_000
+READ_TASK_BYTES = 8_000_000  # compressed records that one task reads back
 # Repeated payloads are matched by broadcast up to this many, by shuffle beyond.
 BROADCAST_PAYLOADS = 200_000
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -82,9 +84,10 @@ def parse_record(data: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
 
 
 def _qualified(spark: SparkSession, path: str) -> str:
-    """The path with its file system, as Spark resolves it."""
+    """The path with its file system, as Spark resolves it and Arrow names it."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(place).toString()
+    full = place.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(place).toString()
+    return re.sub("^s3[an]://", "s3://", full)
 
 
 def write_archives(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -231,7 +234,8 @@ def read_records(lines: DataFrame, with_payload: bool = False) -> DataFrame:
             rows = [entry(zlib.decompress(data[o - run[0][0]:o - run[0][0] + n], 31)) for o, n in run]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
 
-    placed = lines.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    tasks = (lines.agg(F.sum("length")).first()[0] or 0) // READ_TASK_BYTES + 1
+    placed = lines.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return placed.select("file", "offset", "length").mapInArrow(read, schema + ", payload binary" * with_payload)
 
 

@@ -2,8 +2,9 @@
 
 Texts are split at separator bytes and every word becomes a 64-bit fingerprint, all with
 array operations, so a task reads tens of megabytes a second without a Python object per
-word. Equal words have equal fingerprints; two different words share one with a chance
-of about one in 2^64, which the operators treat as never.
+word. Equal words have equal fingerprints. Bytes are mixed in one after the other and words
+are weighted by unrelated numbers, so patterned texts collide no more than others: with a
+chance of about one in 2^64, which the operators treat as never.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_BASE = 0x9E3779B97F4A7C13  # odd, and 3 modulo 8: powers of it stay far apart
-_INVERSE = pow(_BASE, -1, 2**64)
-_powers: dict[int, np.ndarray] = {}
+_STEP = np.uint64(0x9E3779B97F4A7C13)
+_KEEP = np.array([256**i - 1 for i in range(9)], np.uint64)  # the first i of eight bytes
+_weights = np.zeros(0, np.uint64)
 
 
 def byte_table(members: bytes) -> np.ndarray:
@@ -30,15 +31,6 @@ def byte_table(members: bytes) -> np.ndarray:
 SPACES = byte_table(b"\x20\t\n\x0b\x0c\r")
 
 
-def powers(base: int, count: int) -> np.ndarray:
-    """base ** 0, 1, 2, ... modulo 2^64; at least ``count`` of them, kept for reuse."""
-    known = _powers.get(base, np.ones(1, np.uint64))
-    while len(known) < count:
-        known = np.concatenate([known, known * np.uint64(pow(base, len(known), 2**64))])
-    _powers[base] = known
-    return known
-
-
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread each 64-bit value over all bits, one to one."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -46,6 +38,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def weights(count: int) -> np.ndarray:
+    """At least ``count`` odd numbers without a pattern, always the same."""
+    global _weights
+    if len(_weights) < count:
+        _weights = mix(np.arange(1, 2 * count + 1, dtype=np.uint64) * _STEP) | np.uint64(1)
+    return _weights
+
+
 @dataclass(frozen=True)
 class Words:
     """Words of several texts, one after the other.
@@ -74,10 +74,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fingerprints(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """64-bit fingerprint of every byte range."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(_BASE, len(data))[:len(data)], out=sums[1:])
-    return mix((sums[end] - sums[start]) * powers(_INVERSE, len(data) + 1)[start])
+    """64-bit fingerprint of every byte range, read eight bytes at a time."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eight = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))  # the eight bytes from each position
+    left, at = end - start, start
+    prints, some = left.astype(np.uint64), np.arange(len(start))
+    while len(some):
+        prints[some] = mix((prints[some] ^ (eight[at] & _KEEP[np.minimum(left, 8)])) + _STEP)
+        more = left > 8
+        some, left, at = some[more], left[more] - 8, at[more] + 8
+    return prints
 
 
 def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -104,12 +110,21 @@ def split_words(texts: pa.Array, separators: np.ndarray = SPACES, fold: np.ndarr
 def grams(prints: np.ndarray, size: int) -> np.ndarray:
     """Fingerprint of the ``size`` words that start at each position, where they fit."""
     count = max(len(prints) - size + 1, 0)
-    total = np.zeros(count, np.uint64)
-    for i, power in enumerate(powers(_BASE, size)[:size]):
-        total += prints[i:i + count] * power
+    total = np.full(count, size, np.uint64)
+    for i, weight in enumerate(weights(size)[:size]):
+        total += prints[i:i + count] * weight
     return mix(total)
 
 
+def run_prints(prints: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Fingerprint of each run of words, whatever its length."""
+    end = np.cumsum(length)
+    place = np.arange(length.sum()) - np.repeat(end - length, length)
+    sums = np.zeros(len(place) + 1, np.uint64)
+    np.cumsum(gather(prints, start, length) * weights(int(length.max(initial=0)))[place], out=sums[1:])
+    return mix(sums[end] - sums[end - length] + length.astype(np.uint64))
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str, most_bytes: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """The rows in runs of at most ``most_bytes`` of text, or one longer text."""
     for batch in batches:

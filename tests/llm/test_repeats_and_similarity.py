@@ -2,9 +2,11 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from normcraft.llm import repeated_passages, similarity_join
+from normcraft.llm.words import split_words
 from tests.llm.cases import WORD, as_sorted, frame, rows
 
 
@@ -26,6 +28,36 @@ def test_repeats_are_removed_exactly(spark, monkeypatch, subtree):
     assert as_sorted(found) == as_sorted(_without_repeats(made))
 
 
+@pytest.mark.parametrize("subtree", [5000, 0])
+def test_texts_with_a_running_number_are_not_repeats(spark, monkeypatch, subtree):
+    monkeypatch.setattr(repeated_passages, "SUBTREE_STRETCHES", subtree)
+    # Numbers whose fingerprints are alike in half of their bits, in an otherwise equal text.
+    import pyarrow as pa
+
+    numbers = [str(n) for n in range(400_000)]
+    prints = split_words(pa.array([" ".join(numbers)])).prints
+    made = []
+    for half in (prints >> np.uint64(32), prints & np.uint64(2**32 - 1)):
+        _, first, count = np.unique(half, return_index=True, return_counts=True)
+        i = int(first[count > 1][0])
+        j = int(np.flatnonzero(half == half[i])[1])
+        shared = [f"w{len(made)}x{k}" for k in range(50)]
+        made += [(len(made) + k, " ".join([*shared[:25], numbers[n], *shared[25:]])) for k, n in enumerate((i, j))]
+    made += [(10 + k, " ".join([*(f"s{i}" for i in range(25)), number, *(f"t{i}" for i in range(25))])) for k, number in enumerate(("108686", "295969"))]
+    assert all(r.n_removed == 0 for r in repeated_passages.remove_repeats(frame(spark, made)).collect())
+
+
+def test_patterned_words_and_texts_differ():
+    import pyarrow as pa
+
+    for length in (8, 64, 1024, 2048, 4096):
+        bits = [bin(i).count("1") % 2 for i in range(length)]  # sequences that cancel out in sums of powers
+        one, other = ("".join("ab"[b ^ flip] for b in bits) for flip in (0, 1))
+        assert len(set(split_words(pa.array([f"{one} {other}"])).prints.tolist())) == 2
+        texts = split_words(pa.array([" ".join(one), " ".join(other)]))
+        assert len(set(similarity_join._text_keys(texts).tolist())) == 2
+
+
 def _similar(made, threshold=0.8):
     sets = []
     for _, text in made:

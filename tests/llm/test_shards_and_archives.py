@@ -24,6 +24,24 @@ def test_shards_are_even_and_slots_gapless(spark, monkeypatch, part_bytes):
     assert all(sorted(slots) == list(range(len(slots))) for _, slots in placed.groupby("shard").slot)
 
 
+@pytest.mark.parametrize("part_bytes", [64_000_000, 3_000])
+def test_equal_texts_share_a_shard(spark, monkeypatch, part_bytes):
+    monkeypatch.setattr(histogram_shards, "PART_BYTES", part_bytes)
+    texts = [f"text {group} " * (1 + group % 7) for group in range(1000) for _ in range(1 + group % 15)]
+    placed = histogram_shards.shard(frame(spark, list(enumerate(texts))), 40).toPandas()
+    assert (placed.groupby("text").shard.nunique() == 1).all() and len(placed) == len(texts)
+    assert all(sorted(slots) == list(range(len(slots))) for _, slots in placed.groupby("shard").slot)
+    size = placed.text.str.len() + 16
+    largest = size.groupby(placed.text).sum().max()
+    assert (size.groupby(placed.shard).sum() - size.sum() / 40).abs().max() <= 1.1 * largest
+
+
+def test_a_text_that_fills_several_shards_is_parted(spark):
+    made = [(i, "the same text") for i in range(900)] + [(1000 + i, f"other {i}") for i in range(100)]
+    placed = histogram_shards.shard(frame(spark, made), 10).toPandas()
+    assert placed.groupby("shard").size().between(60, 140).all()
+
+
 def test_fewer_rows_than_shards(spark):
     assert histogram_shards.shard(frame(spark, []), 4).count() == 0
     few = histogram_shards.shard(frame(spark, [(1, None), (2, "a")]), 4).collect()
