@@ -12,8 +12,8 @@ deep nodes get a subtree.
    text is left alone. Two bitmaps of fixed size tell the next scan which prefixes occur
    again, and which of them with differing surroundings.
 3. Stretches with equal words are repeated throughout. Those that share a prefix but
-   differ get a subtree: their suffixes are named level by level (1, 2, 4, ... words), and
-   a node of ``WINDOW`` words with two leaves is a repeat.
+   differ get a subtree of their suffixes, and its internal nodes of ``WINDOW`` words or
+   more give the maximal repeats.
 4. A prefix with more than ``SUBTREE_STRETCHES`` differing stretches, such as the edge of
    a popular passage, is lengthened to the whole run. Each run is then a node of its own,
    and counting its leaves is an ordinary aggregation.
@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from normcraft.llm import bitmap
+from normcraft.llm.groups import whole_groups
 from normcraft.llm.storage import materialize
 from normcraft.llm.words import Words, gather, grams, mix, run_prints, slices, split_words
 
@@ -117,58 +118,62 @@ def _candidates(texts: DataFrame, census: DataFrame) -> DataFrame:
     return materialize(texts.select("text_key", "text").mapInArrow(emit, schema), "repeat-candidates")
 
 
-def run_names(words: np.ndarray) -> np.ndarray:
-    """A number for the ``WINDOW`` words at each position, equal for equal words.
+def maximal_repeats(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and lengths of the repeats of at least ``WINDOW`` words in several word lists.
 
-    Level by level the nodes of the suffix tree at depth 1, 2, 4, ... are numbered, each
-    from the pair of nodes half as deep.
+    The suffixes of all lists are sorted by ranking their first 1, 2, 4, ... words. Common
+    prefixes of neighbours in that order are the internal nodes of the suffix tree; a suffix
+    is repeated as far as its deepest node. A repeat inside a longer one that starts a word
+    earlier is left out.
     """
-    def node(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return np.unique(left * (left.max(initial=0) + right.max(initial=0) + 1) + right, return_inverse=True)[1]
-
-    names, depth = np.unique(words, return_inverse=True)[1].astype(np.int64), 1
-    while depth * 2 <= WINDOW:
-        names, depth = node(names[:-depth], names[depth:]), depth * 2
-    rest = WINDOW - depth
-    return node(names[:len(names) - rest], names[rest:]) if rest else names
+    lists = np.diff(bounds)
+    kinds, ranks = np.unique(words, return_inverse=True)
+    ranks = np.insert(ranks, bounds[1:], len(kinds) + np.arange(len(lists)))  # every list ends in a mark of its own
+    levels, depth = [ranks], 1
+    while depth < lists.max(initial=0):
+        later = np.append(ranks[depth:], np.full(min(depth, len(ranks)), -1)) + 1
+        ranks = np.unique(ranks * (later.max() + 1) + later, return_inverse=True)[1]
+        levels, depth = [*levels, ranks], depth * 2
+
+    left = np.repeat(np.cumsum(lists + 1), lists + 1) - np.arange(len(ranks)) - 1  # words from here to the end of the list
+    order = np.flatnonzero(left >= WINDOW)
+    order = order[np.argsort(ranks[order])]
+    one, other, shared = order[:-1], order[1:], np.zeros(max(len(order) - 1, 0), np.int64)
+    for level in reversed(range(len(levels))):
+        shared += (levels[level][one + shared] == levels[level][other + shared]) * 2**level
+    length = np.zeros(len(left) + 1, np.int64)  # one more, for the position before the first
+    length[order] = np.maximum(np.append(shared, 0), np.append(0, shared)) if len(order) else 0
+    found = np.flatnonzero(length >= WINDOW)
+    found = found[length[found - 1] <= length[found]]
+    return found - np.searchsorted(np.cumsum(lists + 1), found, "right"), length[found]
 
 
 def _subtrees(groups: DataFrame) -> DataFrame:
-    """Repeated runs inside groups of stretches that are sorted by prefix."""
+    """Repeated runs inside groups of stretches that share a prefix."""
 
     def deep_nodes(table: pa.Table) -> pa.RecordBatch:
         lists = table.column("words").combine_chunks()
         bounds = lists.offsets.to_numpy() - lists.offsets[0].as_py()
-        names = run_names(lists.flatten().to_numpy())
-        runs, copies = table.column("runs").to_numpy(), table.column("copies").to_numpy()
-        owner = np.repeat(np.arange(len(runs)), runs)
-        step = np.arange(len(owner)) - np.repeat(np.cumsum(runs) - runs, runs)
-        name = names[bounds[owner] + step]
-        repeated = np.bincount(name, weights=copies[owner])[name] > 1
-        owner, step = owner[repeated], step[repeated]
+        at, length = maximal_repeats(lists.flatten().to_numpy(), bounds)
+        owner = np.searchsorted(bounds, at, "right") - 1
         return pa.RecordBatch.from_arrays([
             table.column("text_key").combine_chunks().take(pa.array(owner)),
-            pa.array((table.column("start").to_numpy()[owner] + step).astype(np.int32)),
-            pa.array(np.ones(len(owner), np.int32)),
+            pa.array((table.column("start").to_numpy()[owner] + at - bounds[owner]).astype(np.int32)),
+            pa.array((length - WINDOW + 1).astype(np.int32)),
         ], ["text_key", "start", "runs"])
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            held = pa.concat_tables([held, rows]) if held is not None else rows
-            prefix = held.column("prefix").to_numpy()
-            complete = int(np.searchsorted(prefix, prefix[-1])) if len(prefix) else 0
-            if complete:
-                yield deep_nodes(held.slice(0, complete))
-                held = held.slice(complete)
-        if held is not None and len(held):
-            yield deep_nodes(held)
+        for groups in whole_groups(batches, "prefix"):
+            prefix = groups.column("prefix").to_numpy()
+            cuts = [0, *np.flatnonzero(np.diff(prefix)) + 1, len(prefix)]
+            at = 0
+            for i in range(1, len(cuts)):  # several small groups make one tree
+                if i + 1 == len(cuts) or cuts[i + 1] - at > SUBTREE_STRETCHES:
+                    yield deep_nodes(groups.slice(at, cuts[i] - at))
+                    at = cuts[i]
 
     placed = groups.repartition("prefix").sortWithinPartitions("prefix")
-    return placed.select("prefix", "text_key", "start", "runs", "copies", "words").mapInArrow(
-        build, "text_key long, start int, runs int"
-    )
+    return placed.select("prefix", "text_key", "start", "words").mapInArrow(build, "text_key long, start int, runs int")
 
 
 def _lengthened(groups: DataFrame) -> DataFrame:

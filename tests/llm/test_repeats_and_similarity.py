@@ -28,6 +28,25 @@ def test_repeats_are_removed_exactly(spark, monkeypatch, subtree):
     assert as_sorted(found) == as_sorted(_without_repeats(made))
 
 
+def test_maximal_repeats_match_all_pairs(monkeypatch):
+    monkeypatch.setattr(repeated_passages, "WINDOW", 3)
+    rng = np.random.default_rng(2)
+    for _ in range(200):
+        lists = [rng.integers(0, 3, rng.integers(0, 12)).tolist() for _ in range(rng.integers(1, 6))]
+        starts = [(i, k) for i, words in enumerate(lists) for k in range(len(words))]
+
+        def common(a, b):
+            pairs = zip(lists[a[0]][a[1]:], lists[b[0]][b[1]:])
+            return next((n for n, (x, y) in enumerate(pairs) if x != y), min(len(lists[i]) - k for i, k in (a, b)))
+
+        length = {a: max((common(a, b) for b in starts if b != a), default=0) for a in starts}
+        expected = {a: n for a, n in length.items() if n >= 3 and length.get((a[0], a[1] - 1), 0) <= n}
+        bounds = np.cumsum([0, *map(len, lists)])
+        at, found = repeated_passages.maximal_repeats(np.array(sum(lists, []), np.int64), bounds)
+        owner = np.searchsorted(bounds, at, "right") - 1
+        assert {(i, p - bounds[i]): n for i, p, n in zip(owner.tolist(), at.tolist(), found.tolist())} == expected
+
+
 @pytest.mark.parametrize("subtree", [5000, 0])
 def test_texts_with_a_running_number_are_not_repeats(spark, monkeypatch, subtree):
     monkeypatch.setattr(repeated_passages, "SUBTREE_STRETCHES", subtree)
