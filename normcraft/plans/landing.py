@@ -6,16 +6,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from normcraft.functions import clean_text, parse_number, title_case
 from normcraft.operators import generate
 from normcraft.operators.clean import dedupe_copies, with_keys, with_norm_set
 from normcraft.operators.joins import broadcast_bounded
 from normcraft.operators.norms import invalid_norm_types
+from normcraft.operators.schema import to_norm_names
 from normcraft.plans.batch import default_dir
 from normcraft.plans.common import load, norm_size, norms
 from normcraft.session import checkpoint_dir
 from normcraft.sources import workbooks
 from normcraft.sources.storage import create_table, path_exists
 from normcraft.sources.tables import ASSIGNMENTS_SCHEMA, table_path
+from normcraft.sources.versions import read_table, replace_groups
 
 
 def _decoded(files: DataFrame) -> DataFrame:
@@ -84,3 +87,23 @@ def fill_landed_workbooks(spark: SparkSession, base_dir: str, out_dir: str | Non
     workbooks.write_positioned(positioned, f"{out}/workbooks", workbooks.EXPORT_SHEET_COLUMNS)
     return positioned.select("source_file", "sheet_row", "norm_ord", (F.col("_pos") + 1).alias("position"),
                              *workbooks.EXPORT_SHEET_COLUMNS)
+
+
+def land_norm_workbooks(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Land the norm workbooks in a folder as typed norm lines; returns the stored table.
+
+    The lines go to the table ``<out_dir>/norms`` (``sources.versions``), where landing a
+    workbook again replaces its lines. Workbooks without all four headings are refused and
+    listed in ``<out_dir>/refused`` with the headings that are missing.
+    """
+    out = out_dir.rstrip("/")
+    files = workbooks.workbook_files(spark, folder)
+    workbooks.missing_headings(files, workbooks.NORM_SHEET_COLUMNS).write.mode("overwrite").parquet(f"{out}/refused")
+    refused = spark.read.schema("source_file string, missing array<string>").parquet(f"{out}/refused")
+    accepted = files.join(refused, "source_file", "left_anti").select(F.col("source_file").alias("boq_file"), "content")
+    lines = to_norm_names(workbooks.decode_workbooks(accepted, workbooks.NORM_SHEET_COLUMNS)).select(
+        "boq_file", "sheet_row", clean_text("boq_item").alias("boq_item"), clean_text("boq_rsrc_id").alias("boq_rsrc_id"),
+        title_case(clean_text("boq_rsrc_type")).alias("boq_rsrc_type"), parse_number("norm").alias("norm"),
+    )
+    replace_groups(spark, lines, f"{out}/norms", "boq_file", covered=accepted.select("boq_file"), order=("sheet_row",))
+    return read_table(spark, f"{out}/norms")

@@ -89,3 +89,23 @@ def test_workbook_with_invalid_norm_types_is_rejected(spark, scratch_dir):
     out = os.path.join(scratch_dir, "out")
     assert landing.fill_landed_workbooks(spark, base, out).count() == 0
     assert [(r.source_file, r.norm_ord) for r in spark.read.parquet(f"{out}/rejected").collect()] == [("N.xlsx", 9)]
+
+
+def test_norm_workbooks_land_once_and_incomplete_ones_are_refused(spark, scratch_dir):
+    from normcraft.sources.versions import read_table
+
+    folder, out = os.path.join(scratch_dir, "issued"), os.path.join(scratch_dir, "out")
+    os.makedirs(folder)
+    full = sheet(("Resource ID", "BOQ Item No.", "Qty/Unit (Norms)", "Resource Type"),
+                 (" EQ1\t", "B1 ", " .5 ", "non-LABOR"), (None, None, None, None), ("EQ1", None, "1,5", None))
+    books = {"0101.xlsx": workbook(full), "short.xlsx": workbook(sheet(("Resource ID", "BOQ Item No."), ("a", "b"))), "broken.xlsx": b"PK"}
+    for name, content in books.items():
+        with open(os.path.join(folder, name), "wb") as file:
+            file.write(content)
+    for _ in range(2):
+        found = landing.land_norm_workbooks(spark, folder, out)
+        assert sorted(map(tuple, found.collect())) == [
+            ("0101.xlsx", 2, "B1", "EQ1", "Non-Labor", 0.5), ("0101.xlsx", 4, None, "EQ1", None, None)]
+    missing = {r.source_file: r.missing for r in spark.read.parquet(os.path.join(out, "refused")).collect()}
+    assert missing["short.xlsx"] == ["Resource Type", "Qty/Unit (Norms)"] and len(missing["broken.xlsx"]) == 4 and len(missing) == 2
+    assert read_table(spark, os.path.join(out, "norms")).count() == 2
