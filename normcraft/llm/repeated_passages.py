@@ -179,12 +179,12 @@ def _subtrees(groups: DataFrame) -> DataFrame:
 def _lengthened(groups: DataFrame) -> DataFrame:
     """Repeated runs of oversized groups: every run is counted as a node of its own."""
     windows = groups.select(
-        "text_key", "copies",
+        "text_key",
         F.posexplode(F.transform(F.sequence(F.lit(1), F.col("runs")), lambda i: F.xxhash64("prefix", F.slice("words", i, WINDOW)))).alias("step", "node"),
         "start",
     )
     repeated = materialize(
-        windows.groupBy("node").agg(F.sum("copies").alias("leaves")).filter("leaves > 1").drop("leaves"), "deep-nodes"
+        windows.groupBy("node").agg(F.count("*").alias("leaves")).filter("leaves > 1").drop("leaves"), "deep-nodes"
     )
     return windows.join(repeated, "node").select("text_key", (F.col("start") + F.col("step")).alias("start"), F.lit(1).alias("runs"))
 
@@ -205,18 +205,16 @@ def find_repeats(texts: DataFrame) -> DataFrame:
 
     differing = materialize(
         found.filter("words is not null").groupBy("prefix", "content").agg(
-            F.count("*").alias("copies"), F.first("text_key").alias("text_key"), F.first("start").alias("start"),
+            F.first("text_key").alias("text_key"), F.first("start").alias("start"),
             F.first("runs").alias("runs"), F.first("words").alias("words"),
         ),
         "differing-stretches",
     )
-    sizes = materialize(
-        differing.groupBy("prefix").agg(F.count("*").alias("stretches")).filter("stretches > 1"), "prefix-sizes"
-    )
-    groups = differing.join(sizes, "prefix")
-    open_runs = _subtrees(groups.filter(F.col("stretches") <= SUBTREE_STRETCHES)).union(
-        _lengthened(groups.filter(F.col("stretches") > SUBTREE_STRETCHES))
+    # Only the few oversized prefixes are looked up, so the words are not shuffled for it.
+    large = materialize(
+        differing.groupBy("prefix").agg(F.count("*").alias("stretches")).filter(F.col("stretches") > SUBTREE_STRETCHES), "large-prefixes"
     )
+    open_runs = _subtrees(differing.join(large, "prefix", "left_anti")).union(_lengthened(differing.join(large, "prefix", "left_semi")))
     return whole.union(open_runs).groupBy("text_key").agg(F.collect_set(F.struct("start", "runs")).alias("repeats"))
 
 
