@@ -8,9 +8,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from normcraft.plans import audits, batch, calculators, landing, models, norm_sets, reports, snapshots
+from normcraft.plans import audits, batch, calculators, landing, models, norm_sets, progress, reports, snapshots
 
-MODULES = (calculators, norm_sets, snapshots, audits, reports, models, batch, landing)
+MODULES = (calculators, norm_sets, snapshots, audits, reports, progress, models, batch, landing)
 
 
 def jobs() -> dict:

@@ -16,6 +16,25 @@ LOGICAL_NAMES = {
     "user_field_130": "BOQ Item No.",
 }
 
+# Units report column -> heading of the report as planners read it.
+REPORT_HEADINGS = {
+    "task_id": "Activity ID",
+    "rsrc_id": "Resource ID",
+    "rsrc_type": "Resource Type",
+    "boq_item": "BOQ Item No.",
+    "budgeted_units": "Budgeted Units",
+    "actual_units": "Actual Units",
+    "remaining_units": "Remaining Units",
+    "mat_budgeted": "Budgeted Units_MAT",
+    "mat_actual": "Actual Units_MAT",
+    "mat_remaining": "Remaining Units_MAT",
+    "norm": "Qty/Unit (Norms)",
+    "calc_budgeted": "Calc Budgeted Units",
+    "calc_actual": "Calc Actual Units",
+    "calc_remaining": "Calc Remaining Units",
+    "calc_ok": "CALC_OK",
+}
+
 # Norm-set sheet header -> landed column name.
 NORM_SHEET_NAMES = {
     "BOQ Item No.": "boq_item",
@@ -40,6 +59,16 @@ def to_export_names(df: DataFrame) -> DataFrame:
     return _rename(df, {v: k for k, v in LOGICAL_NAMES.items()})
 
 
+def to_report_headings(df: DataFrame) -> DataFrame:
+    """Rename the columns of a units report to their headings."""
+    return _rename(df, REPORT_HEADINGS)
+
+
+def from_report_headings(df: DataFrame) -> DataFrame:
+    """Inverse of to_report_headings."""
+    return _rename(df, {v: k for k, v in REPORT_HEADINGS.items()})
+
+
 def to_norm_names(df: DataFrame) -> DataFrame:
     """Rename norm-set sheet headers to landed names, so they cannot clash with
     assignment columns and need no quoting."""

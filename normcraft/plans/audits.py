@@ -14,6 +14,7 @@ from normcraft.functions import clean_text, is_junk_number, is_padded, parse_num
 from normcraft.operators.clean import MEASURES, dedupe_copies
 from normcraft.operators.generate import activity_status
 from normcraft.operators.joins import broadcast_bounded
+from normcraft.operators.repair import fill_from_earlier
 from normcraft.plans.common import clean_rows, load
 
 KEY_COLUMNS = ("task_id", "rsrc_id", "user_field_130", "rsrc_type")
@@ -220,3 +221,13 @@ def activities_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Activities per export and status (a missing status is its own group)."""
     st = activity_status(clean_rows(load(spark, base_dir), columns=("row_ord", "source_file", "task_id", "TASK__status_code")))
     return st.groupBy("source_file", "status").agg(F.count("*").alias("activities"))
+
+
+def repair_export_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows with missing BOQ items and unreadable quantities filled from the project's earlier exports."""
+    columns = ("row_ord", "source_file", "proj_id", "data_date", "task_id", "rsrc_id", "user_field_130", *MEASURES)
+    return fill_from_earlier(clean_rows(load(spark, base_dir), columns=columns)).select(
+        "row_ord", "source_file", F.col("task_key").alias("task_id"), F.col("rsrc_key").alias("rsrc_id"),
+        F.col("item_key").alias("user_field_130"), F.col("budgeted").alias("target_qty"),
+        F.col("actual").alias("act_qty"), F.col("remaining").alias("remain_qty"), "filled",
+    )

@@ -17,10 +17,11 @@ from normcraft.operators import generate, quantities
 from normcraft.functions import parse_number
 from normcraft.operators.clean import UNITS, clean_assignments, dedupe_copies, with_keys, with_norm_set
 from normcraft.operators.joins import broadcast_bounded, null_safe_keys
+from normcraft.operators.schema import from_report_headings, to_report_headings
 from normcraft.operators.validate import NORM_COLUMNS, TYPED_NORM_COLUMNS, require_landed
 from normcraft.plans.common import clean_rows, keyed_rows, load, norm_size, norms, typed_generation_rows
 from normcraft.session import checkpoint_dir
-from normcraft.sources.storage import fit_schema
+from normcraft.sources.storage import fit_schema, write_runs
 from normcraft.sources.tables import ASSIGNMENTS_SCHEMA, table_path
 from normcraft.sources.versions import read_table, replace_table, table_exists, versions
 
@@ -329,15 +330,20 @@ def labor_units_by_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_generated(df: DataFrame, path: str) -> None:
     """Write generation output per export: existing rows first by row_ord, then
     generated rows by row_ord and norm_ord."""
-    from normcraft.sources.storage import write_runs
-
     ordered = df.withColumn("generated", F.col("norm_ord").isNotNull())
     write_runs(ordered, path, order=("generated", "row_ord", "norm_ord"))
 
 
-def write_report(df: DataFrame, path: str) -> None:
-    """Write the equipment units report per export: material rows, then equipment rows."""
-    from normcraft.sources.storage import write_runs
+def write_equipment_report(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Write the equipment units report under the headings planners know, and read it back
+    under its column names.
 
-    ordered = df.withColumn("equipment", F.col("calc_ok").isNotNull())
-    write_runs(ordered, path, order=("equipment", "row_ord", "norm_ord"))
+    Each export's files hold its material rows, then its calculated rows. ``path`` is by
+    default a folder of its own in the shared folder; exports written there before are
+    replaced one by one.
+    """
+    report = to_report_headings(equipment_units_report(spark, base_dir)).withColumn("calculated", F.col("CALC_OK").isNotNull())
+    path = path or f"{checkpoint_dir(spark)}/equipment-report-{uuid.uuid4().hex}"
+    write_runs(report, path, order=("calculated", "row_ord", "norm_ord"))
+    stored = spark.read.schema(report.schema).parquet(path)
+    return from_report_headings(stored.select(*(f"`{c}`" for c in report.columns if c != "calculated")))

@@ -46,13 +46,27 @@ def rows_of(df: pd.DataFrame) -> Counter:
     return Counter(tuple(_canon(v) for v in r) for r in df.itertuples(index=False, name=None))
 
 
+def _close(a: tuple, b: tuple) -> bool:
+    return all(math.isclose(x, y, rel_tol=1e-8) if isinstance(x, float) and isinstance(y, float) else x == y for x, y in zip(a, b))
+
+
+def _unmatched(left: Counter, right: Counter) -> tuple[list, list]:
+    """Rows of each side without a partner on the other; sums may round to different last digits."""
+    def order(row: tuple) -> tuple:
+        return tuple(str(v) for v in row if not isinstance(v, float)), tuple(v for v in row if isinstance(v, float))
+
+    a, b = (sorted(d.elements(), key=order) for d in (left - right, right - left))
+    if len(a) == len(b) and all(map(_close, a, b)):
+        return [], []
+    return a, b
+
+
 def assert_same(got: pd.DataFrame, expected: pd.DataFrame, show: int = 5) -> None:
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     g, e = rows_of(got), rows_of(expected)
-    if g != e:
-        extra = list((g - e).items())[:show]
-        missing = list((e - g).items())[:show]
+    extra, missing = _unmatched(g, e)
+    if extra or missing:
         raise AssertionError(
             f"rows differ: got {sum(g.values())}, expected {sum(e.values())}\n"
-            f"unexpected: {extra}\nmissing: {missing}"
+            f"unexpected: {extra[:show]}\nmissing: {missing[:show]}"
         )
