@@ -42,9 +42,14 @@ def judge_quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality_rules.judge(_table(spark, base_dir, "documents"))
 
 
-def filter_urls(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Host, path, fitting rule and verdict of every page's URL."""
-    return url_filter.judge(_table(spark, base_dir, "pages"))
+def filter_urls(spark: SparkSession, base_dir: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Host, path, fitting rule and verdict of every page's URL.
+
+    ``vocabulary_path`` names a Parquet table of terms and weights to use in place of the
+    built-in vocabulary.
+    """
+    vocabulary = url_filter.read_vocabulary(spark.read.parquet(vocabulary_path)) if vocabulary_path else url_filter.VOCABULARY
+    return url_filter.judge(_table(spark, base_dir, "pages"), vocabulary=vocabulary)
 
 
 def tokenizer_model(folder: str | None = None) -> bytes:

@@ -6,7 +6,9 @@ or digit touches it. One strict term rejects a page, soft terms only when enough
 different ones meet.
 
 Defined cases: a null URL or one without ``://`` has an empty host and path and, with
-no term in it, is allowed. Repeated rows are judged alike. Only the id and the URL are
+no term in it, is allowed. Repeated rows are judged alike. In a vocabulary table a
+repeated term counts with its largest weight, and terms or weights that are missing,
+blank or not positive are left out. Only the id and the URL are
 read from the input.
 """
 
@@ -30,6 +32,7 @@ SOFT_TERMS = (
 )
 VOCABULARY = {**dict.fromkeys(STRICT_TERMS, 2), **dict.fromkeys(SOFT_TERMS, 1)}
 REJECT_AT = 2
+MOST_TERMS = 500_000
 
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 
@@ -59,6 +62,20 @@ def match_rule(rules: tuple[tuple[str, str], ...], host: Column, path: Column) -
     )
 
 
+def read_vocabulary(terms: DataFrame, most_terms: int = MOST_TERMS) -> dict[str, int]:
+    """Vocabulary from a table of ``term`` and ``weight``, in any letter case.
+
+    Every task holds the whole vocabulary, so a table of more than ``most_terms`` distinct
+    terms is refused.
+    """
+    term = F.lower(F.trim("term"))
+    found = terms.select(term.alias("term"), F.col("weight").cast("int").alias("weight")).filter("term <> '' and weight > 0")
+    rows = found.groupBy("term").agg(F.max("weight").alias("weight")).limit(most_terms + 1).collect()
+    if len(rows) > most_terms:
+        raise ValueError(f"the vocabulary has more than {most_terms} terms")
+    return {r.term: r.weight for r in rows}
+
+
 def term_weight(vocabulary: dict[str, int]):
     """Pandas UDF: summed weight of the distinct vocabulary terms in each URL."""
 
@@ -72,7 +89,7 @@ def term_weight(vocabulary: dict[str, int]):
         terms.make_automaton()
 
         def weight_of(url: str | None) -> int:
-            if not url:
+            if not url or not vocabulary:
                 return 0
             text, found = url.lower(), {}
             for end, (term, weight) in terms.iter(text):

@@ -1,7 +1,11 @@
 """Quality rules and URL filter against plain Python."""
 
+import random
+import re
 from collections import Counter
 
+import pytest
+
 from normcraft.llm import quality_rules, url_filter
 from tests.llm.cases import WORD, as_sorted, frame, rows
 
@@ -53,6 +57,25 @@ def test_url_rules_and_terms(spark):
     assert as_sorted(found) == as_sorted([(i, *c[1:]) for i, c in enumerate(cases)])
 
 
+def test_vocabulary_table_agrees_with_a_search_term_by_term(spark):
+    rng = random.Random(12)
+    listed = [("Alpha", 2), ("alpha", 1), (" beta ", 1), ("be", 1), ("a-b", 1), ("gam", 1), ("größe", 2), (None, 2), ("", 2), ("x", None), ("y", 0)]
+    vocabulary = url_filter.read_vocabulary(spark.createDataFrame(listed, "term string, weight int"))
+    assert vocabulary == {"alpha": 2, "beta": 1, "be": 1, "a-b": 1, "gam": 1, "größe": 2}
+    parts = ["alpha", "BETA", "be", "a", "b", "-", "/", ".", "gam", "ma", "1", "größe", "é", "?", "x", "y"]
+    urls = ["https://h.com/" + "".join(rng.choice(parts) for _ in range(rng.randint(0, 9))) for _ in range(600)] + ["gam be", "gam", None]
+
+    def weight(url):
+        return sum(w for t, w in vocabulary.items() if re.search(rf"(?<![^\W_]){re.escape(t)}(?![^\W_])", (url or "").lower()))
+
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r.page_id: (r.term_weight, r.verdict) for r in url_filter.judge(pages, rules=(), vocabulary=vocabulary).collect()}
+    assert found == {i: (weight(u), "block" if weight(u) >= 2 else "allow") for i, u in enumerate(urls)}
+    assert {r.term_weight for r in url_filter.judge(pages, vocabulary={}).collect()} == {0}
+    with pytest.raises(ValueError, match="more than 2 terms"):
+        url_filter.read_vocabulary(spark.createDataFrame(listed, "term string, weight int"), most_terms=2)
+
+
 def test_empty_tables(spark):
     assert quality_rules.judge(frame(spark, [])).count() == 0
     assert url_filter.judge(spark.createDataFrame([], "page_id long, url string")).count() == 0
