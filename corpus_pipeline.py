@@ -8,6 +8,11 @@ kept, and returns a DataFrame that is stored before the next one starts:
 3. decontamination: documents with a benchmark passage go
 4. personal_data: personal data in the texts is replaced by its kind
 5. tokens: SentencePiece ids of every document
+
+Defined cases: a missing text is treated as an empty one, so it is similar to nothing,
+holds no benchmark passage and encodes to no ids; the classifier alone decides whether it
+stays. Of repeated rows one stays. Empty tables give an empty result, and without labels
+of both kinds every document gets the same score.
 """
 
 from __future__ import annotations
