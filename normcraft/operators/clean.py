@@ -28,6 +28,12 @@ WORK_COLUMNS = (
     "target_qty", "act_qty", "remain_qty",
 )
 
+# Those that material totals, and units derived from them, need.
+TOTALS_COLUMNS = (
+    "row_ord", "source_file", "proj_id", "task_id", "rsrc_id", "rsrc_type", "user_field_130",
+    "target_qty", "act_qty", "remain_qty",
+)
+
 
 def dedupe_copies(assignments: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """One row per ``row_ord`` (copies are identical), keeping ``columns`` (all if None)."""

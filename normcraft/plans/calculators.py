@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from normcraft.functions.text import LABOR, NONLABOR, clean_text, fold_type
 from normcraft.operators import generate, quantities
 from normcraft.functions import parse_number
-from normcraft.operators.clean import UNITS, clean_assignments, dedupe_copies, with_keys, with_norm_set
+from normcraft.operators.clean import TOTALS_COLUMNS, UNITS, clean_assignments, dedupe_copies, with_keys, with_norm_set
 from normcraft.operators.joins import broadcast_bounded, null_safe_keys
 from normcraft.operators.schema import from_report_headings, to_report_headings
 from normcraft.operators.validate import NORM_COLUMNS, TYPED_NORM_COLUMNS, require_landed
@@ -26,12 +26,6 @@ from normcraft.sources.tables import ASSIGNMENTS_SCHEMA, table_path
 from normcraft.sources.versions import read_table, replace_table, table_exists, versions
 
 
-TOTALS_COLUMNS = (
-    "row_ord", "source_file", "proj_id", "task_id", "rsrc_id", "rsrc_type", "user_field_130",
-    "target_qty", "act_qty", "remain_qty",
-)
-
-
 def equipment_units_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Calculated equipment units next to each export's material and equipment rows."""
     t = load(spark, base_dir)
@@ -209,7 +203,7 @@ def weekly_resource_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 def rejected_recalculation_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Equipment rows matching several norm lines, which block recalculation of their run."""
     t = load(spark, base_dir)
-    return quantities.ambiguous_runs(clean_rows(t, with_sets=True), norms(t), norm_size(t))
+    return quantities.ambiguous_runs(clean_rows(t, with_sets=True, columns=TOTALS_COLUMNS[:7]), norms(t), norm_size(t))
 
 
 def assign_nonlabor(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -248,7 +242,7 @@ def activity_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _report(spark: SparkSession, base_dir: str) -> DataFrame:
     t = load(spark, base_dir)
-    return quantities.equipment_units_report(clean_rows(t, with_sets=True), norms(t), norm_size=norm_size(t))
+    return quantities.equipment_units_report(clean_rows(t, with_sets=True, columns=TOTALS_COLUMNS), norms(t), norm_size=norm_size(t))
 
 
 def calc_coverage_by_export(spark: SparkSession, base_dir: str) -> DataFrame:

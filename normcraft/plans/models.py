@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from normcraft.operators import quantities
 from normcraft.operators.joins import null_safe_keys
+from normcraft.operators.clean import TOTALS_COLUMNS
 from normcraft.plans.common import clean_rows, load, norms
 
 # Levels of a fit, most specific first: name and grouping columns.
@@ -74,7 +75,7 @@ def predict_remaining_equipment_units(spark: SparkSession, base_dir: str) -> Dat
     The model is fitted on the other equipment rows, so it never sees its targets.
     """
     t = load(spark, base_dir)
-    rows = clean_rows(t, with_sets=True)
+    rows = clean_rows(t, with_sets=True, columns=TOTALS_COLUMNS)
     eq = quantities.attach_material_totals(
         quantities.equipment_norm_matches(rows, norms(t)), quantities.material_totals(rows)
     )
@@ -124,7 +125,8 @@ def anomalous_assignment_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     Rows of a small group are compared with all rows of their resource, and those of a
     rare resource with all rows, so every row is scored.
     """
-    rows = clean_rows(load(spark, base_dir)).withColumn(
+    columns = ("row_ord", "source_file", "task_id", "rsrc_id", "user_field_130", "target_cost", "target_qty")
+    rows = clean_rows(load(spark, base_dir), columns=columns).withColumn(
         "unit_cost", F.when(F.col("budgeted") > 0, F.col("target_cost") / F.col("budgeted"))
     )
     for name, keys in SCORE_LEVELS:

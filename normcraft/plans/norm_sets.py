@@ -80,7 +80,8 @@ def norm_set_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 def norm_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many labor/equipment rows, and in how many exports, each norm line serves."""
     t = load(spark, base_dir)
-    rows = clean_rows(t, with_sets=True).filter(F.col("type_key").isin("labor", "nonlabor"))
+    columns = ("row_ord", "source_file", "proj_id", "rsrc_id", "rsrc_type", "user_field_130")
+    rows = clean_rows(t, with_sets=True, columns=columns).filter(F.col("type_key").isin("labor", "nonlabor"))
     used = rows.groupBy("boq_file", "item_key", "rsrc_key").agg(
         F.count("*").alias("matched_rows"),
         F.countDistinct("source_file").alias("matched_files"),
@@ -103,7 +104,8 @@ def norm_usage(spark: SparkSession, base_dir: str) -> DataFrame:
 def orphan_boq_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """BOQ items used in an export but absent from its project's norm set."""
     t = load(spark, base_dir)
-    rows = clean_rows(t, with_sets=True).filter(F.col("item_key").isNotNull())
+    columns = ("row_ord", "source_file", "proj_id", "rsrc_type", "user_field_130")
+    rows = clean_rows(t, with_sets=True, columns=columns).filter(F.col("item_key").isNotNull())
     items = broadcast_bounded(
         norms(t).select(F.col("boq_file").alias("i_file"), F.col("n_item").alias("i_item")).distinct()
     )

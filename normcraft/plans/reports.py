@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from normcraft.functions import clean_text, type_class
 from normcraft.operators import quantities
-from normcraft.operators.clean import dedupe_copies
+from normcraft.operators.clean import TOTALS_COLUMNS, dedupe_copies
 from normcraft.operators.generate import activity_status
 from normcraft.operators.joins import broadcast_bounded, null_safe_keys
 from normcraft.operators.norms import norm_key_summary
@@ -149,7 +149,8 @@ def stratified_sample_rows(spark: SparkSession, base_dir: str, fraction: float =
 def equipment_units_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Calculated equipment units per project and weekly data date, with the prior week."""
     t = load(spark, base_dir)
-    report = quantities.equipment_units_report(clean_rows(t, with_sets=True), norms(t), carry=("proj_id", "data_date"))
+    report = quantities.equipment_units_report(
+        clean_rows(t, with_sets=True, columns=(*TOTALS_COLUMNS, "data_date")), norms(t), carry=("proj_id", "data_date"))
     eq = report.filter(F.col("calc_ok").isNotNull())
     per = eq.groupBy("proj_id", "data_date").agg(
         F.sum("calc_budgeted").alias("calc_budgeted"),
@@ -164,7 +165,7 @@ def equipment_units_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 def norm_revision_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Equipment budget per export with repeated norm keys resolved to the first vs last line."""
     t = load(spark, base_dir)
-    rows = clean_rows(t, with_sets=True)
+    rows = clean_rows(t, with_sets=True, columns=TOTALS_COLUMNS)
     nm = norms(t)
     repeated_sets = broadcast_bounded(
         norm_key_summary(nm).filter(F.col("lines") >= 2).select(F.col("boq_file").alias("rep_file")).distinct()
@@ -200,7 +201,7 @@ def generation_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per export: rows BOQ generation would add, those duplicating assigned resources,
     and the largest fan-out of one row."""
     t = load(spark, base_dir)
-    rows = clean_rows(t, with_sets=True)
+    rows = clean_rows(t, with_sets=True, columns=("row_ord", "source_file", "proj_id", "task_id", "rsrc_id", "user_field_130"))
     nm = norms(t)
     per_group = rows.groupBy("source_file", "boq_file", "task_key", "item_key").agg(F.count("*").alias("n"))
     per_group = per_group.join(
@@ -236,7 +237,8 @@ def rerun_generation_growth(spark: SparkSession, base_dir: str, rounds: int = 3)
     from normcraft.operators.generate import accepted_runs
 
     t = load(spark, base_dir)
-    rows = accepted_runs(clean_rows(t, with_sets=True), norms(t))
+    rows = accepted_runs(
+        clean_rows(t, with_sets=True, columns=("row_ord", "source_file", "proj_id", "user_field_130")), norms(t))
     per_item = rows.groupBy("source_file", "boq_file", "item_key").agg(F.count("*").alias("n"))
     per_item = per_item.join(
         _lines_per_item(norms(t)), null_safe_keys([("boq_file", "c_file"), ("item_key", "c_item")]), "left"
@@ -252,7 +254,7 @@ def calibrate_norms_from_actuals(spark: SparkSession, base_dir: str, min_observa
     """Least-squares norm per (set, item, resource) from actual labor/equipment units
     against the actual material total of their activity and item."""
     t = load(spark, base_dir)
-    rows = clean_rows(t, with_sets=True)
+    rows = clean_rows(t, with_sets=True, columns=TOTALS_COLUMNS)
     nm = norms(t)
     calc = rows.filter(F.col("type_key").isin("labor", "nonlabor"))
     obs = quantities.attach_material_totals(calc, quantities.material_totals(rows)).filter(
