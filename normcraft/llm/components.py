@@ -1,41 +1,7 @@
-"""Connected components of a large graph.
-
-Alternating star contraction: every node hands its neighbours to the least node it knows,
-first the larger ones, then the smaller ones, until nothing changes. Each round is a few
-joins and aggregations over the edge table, which is stored between rounds; no node's
-neighbours are ever gathered in one place.
-"""
+"""Connected components of a large graph, by alternating star contraction."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from normcraft.llm.storage import materialize
-
-
-def _larger_to_least(edges: DataFrame) -> DataFrame:
-    both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-
-
-def _smaller_to_least(edges: DataFrame) -> DataFrame:
-    down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    least = down.groupBy("a").agg(F.min("b").alias("m"))
-    moved = down.join(least, "a").filter("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return moved.union(least).distinct()
-
-
-def components(edges: DataFrame) -> DataFrame:
-    """``node`` and the least node of its component, for every node but the least ones.
+from normcraft.operators.graph import components
 
-    ``edges`` has the columns ``a`` and ``b``, never null; edges to oneself are ignored.
-    """
-    current, seen = materialize(edges.filter("a <> b").select("a", "b").distinct(), "edges"), None
-    while True:
-        count, mark = current.agg(F.count("*"), F.bit_xor(F.xxhash64("a", F.lit(0), "b"))).first()
-        if (count, mark) == seen or count == 0:
-            return current.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        seen = (count, mark)
-        current = materialize(_smaller_to_least(_larger_to_least(current)), "edges")
+__all__ = ["components"]

@@ -7,20 +7,6 @@ lost machine costs only the tasks it was running, and the plan above it stays sh
 
 from __future__ import annotations
 
-import uuid
+from normcraft.sources.storage import materialize, new_folder
 
-from pyspark.sql import DataFrame, SparkSession
-
-from normcraft.session import checkpoint_dir
-
-
-def new_folder(spark: SparkSession, label: str) -> str:
-    """A path of its own for this run below the shared folder."""
-    return f"{checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex}"
-
-
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Write the rows once and return the stored table."""
-    path = new_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["materialize", "new_folder"]

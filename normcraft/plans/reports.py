@@ -277,13 +277,11 @@ def calibrate_norms_from_actuals(spark: SparkSession, base_dir: str, min_observa
 def activity_item_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Work packages: activities of an export connected through shared BOQ items."""
     from normcraft.operators.graph import activity_components
-    from normcraft.session import checkpoint_dir
 
-    checkpoint_dir(spark)
     rows = clean_rows(load(spark, base_dir), columns=("row_ord", "source_file", "task_id", "user_field_130")).filter(F.col("task_key").isNotNull())
     activities = rows.select("source_file", F.col("task_key").alias("task")).distinct()
     edges = rows.filter(F.col("item_key").isNotNull()).select(
         "source_file", F.col("task_key").alias("task"), F.col("item_key").alias("item")
-    ).distinct().checkpoint()
+    ).distinct()
     comps = activity_components(edges, activities)
     return comps.select("source_file", F.col("task").alias("task_id"), "group_id", "group_size")

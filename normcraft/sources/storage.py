@@ -1,6 +1,7 @@
 """Writing tables, and fitting a result to the columns and types of a stored one.
 
-Tables that are replaced again and again are kept in versions, see ``versions``.
+Tables that are replaced again and again are kept in versions, see ``versions``. A result
+that a job needs more than once is kept with ``materialize``.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from normcraft.session import checkpoint_dir
+
 
 def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -18,6 +21,22 @@ def file_system(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path of its own for this run below the shared folder."""
+    return f"{checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, label: str, options: dict[str, str] | None = None) -> DataFrame:
+    """Write the rows once, with these Parquet options, and return the stored table.
+
+    The table is compressed, outlives every executor and keeps the plan above it short.
+    Its size is that of its files, not an estimate carried over from the joins behind it.
+    """
+    path = new_folder(df.sparkSession, label)
+    df.write.options(**options or {}).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = file_system(spark, path)
     return bool(fs.exists(p))

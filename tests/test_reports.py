@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from normcraft.operators import generate
 from normcraft.operators.clean import with_keys
+from normcraft.operators.graph import activity_components
 from normcraft.plans import models, reports
 from normcraft.plans.common import clean_rows, load, norms
 from tests.fixtures import GOLDEN_ASSIGNMENTS, GOLDEN_NORMS, assignment, norm, write_tables
@@ -205,3 +206,15 @@ def test_anomaly_in_a_constant_group_and_in_a_small_one(spark, scratch_dir):
 def test_every_row_without_a_norm_gets_a_prediction(spark, sf_small):
     got = models.predict_remaining_equipment_units(spark, sf_small)
     assert got.count() > 0 and got.filter("predicted_remaining IS NULL").count() == 0
+
+
+def test_linked_activities_keep_size_estimates_small(spark):
+    """A long chain takes several rounds; estimates that multiply with each would fill the driver's memory."""
+    order = [7, 2, 11, 4, 9, 0, 6, 1, 10, 3, 8, 5]
+    chain = [("x", f"A{a:02}", f"i{n}") for n, pair in enumerate(zip(order, order[1:])) for a in pair]
+    edges = spark.createDataFrame([*chain, ("y", "A01", "i0"), ("y", "A02", "i0")], "source_file string, task string, item string")
+    alone = spark.createDataFrame([("y", "A00")], "source_file string, task string")
+    found = activity_components(edges, edges.select("source_file", "task").distinct().union(alone))
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 1000
+    assert {tuple(r) for r in found.collect()} == {
+        *(("x", f"A{a:02}", "A00", 12) for a in order), ("y", "A00", "A00", 1), ("y", "A01", "A01", 2), ("y", "A02", "A01", 2)}
