@@ -33,7 +33,11 @@ from normcraft.llm.words import byte_table, slices, split_words
 
 WINDOW = 10
 PART_BYTES = 16_000_000
-SEGMENT_BYTES = 3_000_000
+SEGMENT_BYTES = 1_000_000
+
+# Postings are long arrays, so a task holds few rows of the index at a time: Parquet looks
+# at the size of a row group after every segment, not only after a hundred.
+STORED_IN = {"parquet.block.size": "16777216", "parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"}
 
 # A word is a run of digits, ASCII letters and any characters beyond ASCII.
 _WORD_BYTES = b"0123456789abcdefghijklmnopqrstuvwxyz" + bytes(range(128, 256))
@@ -238,7 +242,7 @@ def search(
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, slack: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Index the documents, store the index and search it for the benchmark."""
-    return search(materialize(build(docs, id_col, text_col), "positional-index"), benchmark, slack=slack)
+    return search(materialize(build(docs, id_col, text_col), "positional-index", STORED_IN), benchmark, slack=slack)
 
 
 def keep_clean(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from normcraft.llm import benchmark_index
@@ -59,3 +60,13 @@ def test_clean_documents_stay(spark):
     assert kept.columns == docs.columns
     assert as_sorted(kept.select("doc_id", "text").collect()) == as_sorted([(1, "d e f"), (2, None)])
     assert benchmark_index.find_contamination(frame(spark, []), docs.withColumnRenamed("doc_id", "item_id")).count() == 0
+
+
+def test_index_is_stored_in_small_row_groups(spark):
+    """A task that reads the index must not hold all segments of a large file at once."""
+    words = "array_join(transform(sequence(1, 60000), n -> hex(xxhash64(id, n))), ' ')"
+    docs = spark.range(0, 40, 1, 1).selectExpr("id AS doc_id", f"{words} AS text")
+    found = benchmark_index.find_contamination(docs, spark.createDataFrame([("q", "no such phrase")], "item_id string, text string"))
+    files = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in found.inputFiles()]
+    sizes = [m.row_group(i).total_byte_size for m in files for i in range(m.num_row_groups)]
+    assert sum(sizes) > 25_000_000 and max(sizes) < 20_000_000
