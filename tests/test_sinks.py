@@ -131,3 +131,9 @@ def test_logical_names_round_trip(spark):
     logical = to_logical_names(df)
     assert logical.columns == ["Activity ID", "Resource ID", "Budgeted Units", "other"]
     assert to_export_names(logical).columns == df.columns
+
+
+def test_sorted_rows_are_stored_compressed(spark):
+    rows = spark.range(50_000).selectExpr("'x' AS g", "id", "repeat('text ', 40) AS t")
+    files = with_positions(rows, "g", ["id"]).inputFiles()
+    assert files and sum(os.path.getsize(f.removeprefix("file://")) for f in files) < 2_000_000
