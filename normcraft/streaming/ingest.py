@@ -24,7 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from normcraft.functions import clean_text, fold_type, parse_number
 from normcraft.functions.numbers import exact_sum, total
-from normcraft.operators.clean import MEASURES, UNITS
+from normcraft.operators.clean import MEASURES, UNITS, drop_copies
+from normcraft.operators.joins import broadcast_bounded
 from normcraft.operators.snapshots import diff_counts_from_key_counts, export_pairs
 from normcraft.sources.storage import path_exists, write_runs
 from normcraft.sources.tables import ASSIGNMENTS_SCHEMA
@@ -67,10 +68,13 @@ def start_ingest(spark: SparkSession, landing_path: str, table_path: str, checkp
     stream = reader.parquet(landing_path)
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        rows = clean_landing_rows(batch.distinct())
+        rows = drop_copies(batch)
         if path_exists(spark, table_path):
-            stored = of_same_exports(read_ingested(spark, table_path), rows).select("row_ord")
-            rows = rows.join(stored, "row_ord", "left_anti")
+            # Only ordinals are compared; the few that are stored already then leave the rows out.
+            stored = of_same_exports(read_ingested(spark, table_path), batch).select("row_ord")
+            again = stored.join(batch.select("row_ord"), "row_ord", "left_semi")
+            rows = rows.join(broadcast_bounded(again), "row_ord", "left_anti")
+        rows = clean_landing_rows(rows)
         write_runs(rows, table_path, mode="append")
 
     return (

@@ -76,3 +76,19 @@ def test_only_erased_rows_are_joined_to_get_their_units_back(spark, scratch_dir,
     found = calculators.undo_erased_units(spark, _tables(spark, scratch_dir))
     assert {r.row_ord for r in found.filter("restored > 0").collect()} >= {20}
     assert plans["restored"].startswith("Union") and "Join" in plans["restored"]
+
+
+def test_streamed_rows_come_from_where_they_are(spark, scratch_dir, monkeypatch):
+    plans, write = [], ingest.write_runs
+
+    def watched(df, *args, **options):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write(df, *args, **options)
+
+    monkeypatch.setattr(ingest, "write_runs", watched)
+    table = os.path.join(scratch_dir, "table")
+    query = ingest.start_ingest(spark, os.path.join(_tables(spark, scratch_dir), "assignments.parquet"), table, os.path.join(scratch_dir, "chk"))
+    query.processAllAvailable()
+    query.stop()
+    assert ingest.read_ingested(spark, table).count() == 19
+    assert "_repeated" in plans[0]
