@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from normcraft.functions import clean_text, parse_number, title_case
 from normcraft.operators import generate
-from normcraft.operators.clean import dedupe_copies, with_keys, with_norm_set
+from normcraft.operators.clean import drop_copies, with_keys, with_norm_set
 from normcraft.operators.joins import broadcast_bounded
 from normcraft.operators.norms import invalid_norm_types
 from normcraft.operators.schema import to_norm_names
@@ -40,7 +40,7 @@ def scan_export_workbooks(spark: SparkSession, base_dir: str, out_dir: str | Non
     table, listing = f"{out}/assignments", f"{out}/workbooks"
     landed = spark.read.parquet(table_path(base_dir, "landed_workbooks"))
     if not path_exists(spark, table):
-        create_table(spark, dedupe_copies(load(spark, base_dir).assignments).withColumn("landing", F.lit(0)), table, ("landing",))
+        create_table(spark, drop_copies(load(spark, base_dir).assignments).withColumn("landing", F.lit(0)), table, ("landing",))
     new, landing = landed, 1
     if path_exists(spark, listing):
         listed = spark.read.parquet(listing)

@@ -52,6 +52,7 @@ def _tables(spark, scratch_dir):
 @pytest.mark.parametrize("module, writer, job", [
     (snapshots, "replace_groups", snapshots.write_snapshot_comparison),
     (calculators, "replace_table", calculators.store_recalculated_units),
+    (landing, "create_table", landing.scan_export_workbooks),
     (batch, "write_runs", batch.batch_assign_all_exports),
 ], ids=lambda v: getattr(v, "__name__", str(v)))
 def test_stored_rows_come_from_where_they_are(spark, scratch_dir, monkeypatch, module, writer, job):
