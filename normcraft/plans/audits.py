@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from normcraft.functions import clean_text, is_junk_number, is_padded, parse_number, type_class
-from normcraft.operators.clean import MEASURES, dedupe_copies
+from normcraft.operators.clean import MEASURES, dedupe_copies, drop_copies
 from normcraft.operators.generate import activity_status
 from normcraft.operators.joins import broadcast_bounded
 from normcraft.operators.repair import fill_from_earlier
@@ -64,16 +64,24 @@ def land_assignment_exports(spark: SparkSession, base_dir: str, table_path: str,
 
 def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per export: rows, rows loaded more than seven days after the data date, first/last load."""
-    rows = dedupe_copies(load(spark, base_dir).assignments.select("row_ord", "source_file", "proj_id", "data_date", "loaded_at"))
+    rows = drop_copies(load(spark, base_dir).assignments, ("row_ord", "source_file", "proj_id", "data_date", "loaded_at"))
     late = (F.unix_micros("loaded_at") - F.unix_micros("data_date")) > SECONDS_PER_WEEK * 1_000_000
-    return rows.groupBy("source_file").agg(
-        F.first("proj_id").alias("proj_id"),
+    # Text can only be aggregated by sorting, so the rows are first reduced by hashing, project included.
+    per_project = rows.groupBy("source_file", "proj_id").agg(
         F.min("data_date").alias("data_date"),
         F.count("*").alias("rows"),
         F.count_if(late).alias("late_rows"),
         F.min("loaded_at").alias("first_loaded"),
         F.max("loaded_at").alias("last_loaded"),
     )
+    return per_project.groupBy("source_file").agg(
+        F.first("proj_id").alias("proj_id"),
+        F.min("data_date").alias("data_date"),
+        F.sum("rows").alias("rows"),
+        F.sum("late_rows").alias("late_rows"),
+        F.min("first_loaded").alias("first_loaded"),
+        F.max("last_loaded").alias("last_loaded"),
+    )
 
 
 def replayed_rows_by_file(spark: SparkSession, base_dir: str) -> DataFrame:

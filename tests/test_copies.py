@@ -14,6 +14,7 @@ from tests.fixtures import GOLDEN_ASSIGNMENTS, GOLDEN_NORMS, assignment, sheet,
 from tests.helpers import assert_same
 
 JOBS = [
+    audits.late_arrivals,
     snapshots.snapshot_diff_counts,
 ]
 
