@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from normcraft.functions import clean_text, type_class
 from normcraft.operators import quantities
-from normcraft.operators.clean import TOTALS_COLUMNS, dedupe_copies
+from normcraft.operators.clean import TOTALS_COLUMNS, dedupe_copies, drop_copies, with_keys, with_norm_set
 from normcraft.operators.generate import activity_status
 from normcraft.operators.joins import broadcast_bounded, null_safe_keys
 from normcraft.operators.norms import norm_key_summary
@@ -201,7 +201,8 @@ def generation_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per export: rows BOQ generation would add, those duplicating assigned resources,
     and the largest fan-out of one row."""
     t = load(spark, base_dir)
-    rows = clean_rows(t, with_sets=True, columns=("row_ord", "source_file", "proj_id", "task_id", "rsrc_id", "user_field_130"))
+    rows = with_keys(drop_copies(t.assignments, ("row_ord", "source_file", "proj_id", "task_id", "rsrc_id", "user_field_130")))
+    rows = with_norm_set(rows, t.projects, t.size("projects"))
     nm = norms(t)
     per_group = rows.groupBy("source_file", "boq_file", "task_key", "item_key").agg(F.count("*").alias("n"))
     per_group = per_group.join(

@@ -16,6 +16,7 @@ from tests.helpers import assert_same
 JOBS = [
     audits.late_arrivals,
     snapshots.snapshot_diff_counts,
+    reports.generation_fanout,
 ]
 
 
