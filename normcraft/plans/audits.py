@@ -28,7 +28,7 @@ def landed_assignments(assignments: DataFrame, export_files: DataFrame) -> DataF
     class and ``bad_qty`` (quantity cells present but not numbers).
     """
     listed = broadcast_bounded(export_files.select(F.col("source_file").alias("_listed")))
-    rows = dedupe_copies(assignments).join(listed, F.col("source_file") == F.col("_listed"), "left_semi")
+    rows = drop_copies(assignments).join(listed, F.col("source_file") == F.col("_listed"), "left_semi")
     bad = sum((is_junk_number(m).cast("int") for m in MEASURES), F.lit(0))
     return rows.withColumns(
         {

@@ -15,6 +15,7 @@ from tests.helpers import assert_same
 
 JOBS = [
     audits.late_arrivals,
+    audits.ingest_assignment_exports,
     snapshots.snapshot_diff_counts,
     reports.generation_fanout,
 ]
