@@ -28,7 +28,7 @@ def test_only_repeated_rows_are_shuffled_whole(spark, sf_small, job):
         plan = job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    several_keys = r"Exchange hashpartitioning\((?=[^)]*row_ord)(?!row_ord#\d+L, \d+\))"
+    several_keys = r"(?<=- )Exchange hashpartitioning\((?=[^)]*row_ord)(?!row_ord#\d+L, \d+\))"
     parts = re.split(several_keys, plan)[1:]
     assert parts and all("_repeated" in part.split("FileScan")[0] for part in parts)
 
