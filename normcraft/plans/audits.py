@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from normcraft.functions import clean_text, is_junk_number, is_padded, parse_number, type_class
-from normcraft.operators.clean import MEASURES, dedupe_copies, drop_copies
+from normcraft.operators.clean import MEASURES, dedupe_copies, drop_copies, with_keys
 from normcraft.operators.generate import activity_status
 from normcraft.operators.joins import broadcast_bounded
 from normcraft.operators.repair import fill_from_earlier
@@ -168,17 +168,27 @@ def status_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+# Rows that one task groups by key.
+KEYED_ROWS = 250_000
+
+
 def duplicate_assignment_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    """(export, task, resource) keys assigned more than once."""
-    rows = clean_rows(load(spark, base_dir), columns=("row_ord", "source_file", "task_id", "rsrc_id", "user_field_130"))
-    per = rows.groupBy("source_file", "task_key", "rsrc_key").agg(
-        F.count("*").alias("rows"),
-        (F.countDistinct("item_key") + F.max(F.col("item_key").isNull().cast("int"))).alias("items"),
-        F.min("row_ord").alias("first_row_ord"),
-    )
+    """(export, task, resource) keys assigned more than once.
+
+    Nearly every row has a key of its own, so adding up before the shuffle would save nothing
+    and hold all rows of a task in memory. Rows are shuffled by key instead, once, to tasks
+    whose number grows with the table.
+    """
+    assignments, key = load(spark, base_dir).assignments, ("source_file", "task_key", "rsrc_key")
+    rows = with_keys(assignments.select("row_ord", "source_file", "task_id", "rsrc_id", "user_field_130"))
+    tasks = 1 + assignments.count() // KEYED_ROWS
+    once = rows.select("row_ord", *key, "item_key").repartition(tasks, *key).distinct()
+    by_item = once.groupBy(*key, "item_key").agg(F.count("*").alias("n"), F.min("row_ord").alias("first"))
+    per = by_item.groupBy(*key).agg(
+        F.sum("n").alias("rows"), F.count("*").alias("items"), F.min("first").alias("first_row_ord"))
     return per.filter(F.col("rows") >= 2).select(
         "source_file", F.col("task_key").alias("task_id"), F.col("rsrc_key").alias("rsrc_id"),
-        "rows", F.col("items").cast("bigint").alias("items"), "first_row_ord",
+        "rows", "items", "first_row_ord",
     )
 
 

@@ -98,3 +98,13 @@ def test_streamed_rows_come_from_where_they_are(spark, scratch_dir, monkeypatch)
     query.stop()
     assert ingest.read_ingested(spark, table).count() == 19
     assert "_repeated" in plans[0]
+
+
+def test_duplicate_keys_take_one_shuffle_to_as_many_tasks_as_needed(spark, scratch_dir, monkeypatch):
+    tables = _tables(spark, scratch_dir)
+    expected = sorted(audits.duplicate_assignment_keys(spark, tables).collect(), key=str)
+    monkeypatch.setattr(audits, "KEYED_ROWS", 5)
+    found = audits.duplicate_assignment_keys(spark, tables)
+    (exchange,) = re.findall("Exchange hashpartitioning.*", found._jdf.queryExecution().executedPlan().toString())
+    assert ", 5)" in exchange
+    assert sorted(found.collect(), key=str) == expected
