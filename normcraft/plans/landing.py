@@ -21,10 +21,20 @@ from normcraft.sources.tables import ASSIGNMENTS_SCHEMA, table_path
 from normcraft.sources.versions import read_table, replace_groups
 
 
+# Workbook bytes that one task decodes: a few seconds' work.
+DECODED_BYTES = 2**20
+
+
 def _decoded(files: DataFrame) -> DataFrame:
-    """Every workbook decoded once, whatever is read from the result."""
+    """Every workbook decoded once, whatever is read from the result.
+
+    Workbooks are dealt out first: many of them fit into one block of a stored table, which
+    a single task would read and decode.
+    """
     checkpoint_dir(files.sparkSession)
-    return workbooks.decode_workbooks(files, workbooks.EXPORT_SHEET_COLUMNS).checkpoint()
+    size = files.agg(F.sum(F.octet_length("content"))).first()[0] or 0
+    dealt = files.repartition(1 + size // DECODED_BYTES)
+    return workbooks.decode_workbooks(dealt, workbooks.EXPORT_SHEET_COLUMNS).checkpoint()
 
 
 def scan_export_workbooks(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -109,3 +109,11 @@ def test_norm_workbooks_land_once_and_incomplete_ones_are_refused(spark, scratch
     missing = {r.source_file: r.missing for r in spark.read.parquet(os.path.join(out, "refused")).collect()}
     assert missing["short.xlsx"] == ["Resource Type", "Qty/Unit (Norms)"] and len(missing["broken.xlsx"]) == 4 and len(missing) == 2
     assert read_table(spark, os.path.join(out, "norms")).count() == 2
+
+
+def test_workbooks_stored_in_one_block_are_decoded_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(landing, "DECODED_BYTES", 1, raising=False)
+    files = spark.createDataFrame([(f"W{i}.xlsx", bytearray(b"made up: no workbook")) for i in range(4)], "source_file string, content binary")
+    decoded = landing._decoded(files.coalesce(1))
+    assert decoded.rdd.getNumPartitions() > 4
+    assert decoded.filter("sheet_row is null").count() == 4
