@@ -2,10 +2,11 @@
 
 Ingest reads the landing folder as a file stream with the declared schema. Each
 micro-batch is cleaned, deduplicated on ``row_ord`` and anti-joined with the rows
-already stored for the same export files (the stored table is partitioned by
-``source_file``, so only those partitions are read), then appended. A replayed
-micro-batch after a restart, or a copy arriving weeks late, therefore never writes
-a row twice, and no per-row streaming state has to be kept.
+already stored for the same export files, then appended. A replayed micro-batch after a
+restart, or a copy arriving weeks late, therefore never writes a row twice, and no per-row
+streaming state has to be kept. The stored table has ``SHELVES`` folders, and an export is
+always in the same one: a few exports are found without reading the others, yet listing
+the table, which every micro-batch does several times, takes no longer with more exports.
 
 Downstream streams read the stored table as it grows. For each micro-batch they work out
 the results of the exports it touched anew, from all their stored rows, and replace these
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -27,19 +28,21 @@ from normcraft.functions.numbers import exact_sum, total
 from normcraft.operators.clean import MEASURES, UNITS, drop_copies
 from normcraft.operators.joins import broadcast_bounded
 from normcraft.operators.snapshots import diff_counts_from_key_counts, export_pairs
-from normcraft.sources.storage import path_exists, write_runs
+from normcraft.sources.storage import file_system, path_exists, write_runs
 from normcraft.sources.tables import ASSIGNMENTS_SCHEMA
 
 # Exports named in a filter, which reads only their partitions; more are joined instead.
 LISTED_EXPORTS = 1000
 
+# Folders of the stored table. Up to 32 are listed without a Spark job.
+SHELVES = 32
+
 TOTALS_SCHEMA = (
     "source_file string, task_id string, boq_item string, mat_budgeted double, mat_actual double, mat_remaining double, rows long"
 )
 KEY_COUNTS_SCHEMA = "proj_id string, source_file string, data_date timestamp, task_id string, rsrc_id string, n long"
 
-# The stored table: landed columns, quantities as numbers. Its types are declared, since Spark
-# would take an export named 0101 for a number.
+# The stored table: landed columns, quantities as numbers.
 INGESTED_SCHEMA = T.StructType(
     [T.StructField(f.name, T.DoubleType() if f.name in MEASURES else f.dataType) for f in ASSIGNMENTS_SCHEMA]
 )
@@ -52,18 +55,29 @@ def clean_landing_rows(df: DataFrame) -> DataFrame:
     return df.withColumns({**{c: clean_text(c) for c in KEY_COLUMNS}, **{m: parse_number(m) for m in MEASURES}})
 
 
+def shelf(export: str) -> Column:
+    """Folder of the stored table that an export's rows are in."""
+    return F.pmod(F.crc32(F.col(export).cast("binary")), F.lit(SHELVES)).cast("int")
+
+
 def of_same_exports(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Stored rows of the exports that a micro-batch has rows of."""
     exports = batch.select(F.col("source_file").alias("touched")).distinct()
-    some = [r.touched for r in exports.limit(LISTED_EXPORTS + 1).collect()]
+    some = exports.limit(LISTED_EXPORTS + 1).select("touched", shelf("touched").alias("shelf")).collect()
     if len(some) <= LISTED_EXPORTS:
-        return stored.filter(F.col("source_file").isin(some))
+        if "shelf" in stored.columns:
+            stored = stored.filter(F.col("shelf").isin({r.shelf for r in some}))
+        return stored.filter(F.col("source_file").isin([r.touched for r in some]))
     return stored.join(exports, F.col("source_file") == F.col("touched"), "left_semi")
 
 
 def start_ingest(spark: SparkSession, landing_path: str, table_path: str, checkpoint_path: str,
                  files_per_trigger: int = 1000) -> StreamingQuery:
     """Start the landing -> assignments table stream (append, no duplicates)."""
+    if path_exists(spark, table_path):
+        fs, path = file_system(spark, table_path)
+        if any(status.getPath().getName().startswith("source_file=") for status in fs.listStatus(path)):
+            raise ValueError(f"{table_path} has a folder for each export; ingest the exports into a new table")
     reader = spark.readStream.schema(ASSIGNMENTS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
     stream = reader.parquet(landing_path)
 
@@ -71,11 +85,11 @@ def start_ingest(spark: SparkSession, landing_path: str, table_path: str, checkp
         rows = drop_copies(batch)
         if path_exists(spark, table_path):
             # Only ordinals are compared; the few that are stored already then leave the rows out.
-            stored = of_same_exports(read_ingested(spark, table_path), batch).select("row_ord")
+            stored = of_same_exports(_shelved(spark, table_path), batch).select("row_ord")
             again = stored.join(batch.select("row_ord"), "row_ord", "left_semi")
             rows = rows.join(broadcast_bounded(again), "row_ord", "left_anti")
-        rows = clean_landing_rows(rows)
-        write_runs(rows, table_path, mode="append")
+        rows = clean_landing_rows(rows).withColumn("shelf", shelf("source_file"))
+        write_runs(rows, table_path, order=("source_file", "row_ord"), run_column="shelf", mode="append")
 
     return (
         stream.writeStream.foreachBatch(append_new)
@@ -85,9 +99,14 @@ def start_ingest(spark: SparkSession, landing_path: str, table_path: str, checkp
     )
 
 
+def _shelved(spark: SparkSession, table_path: str) -> DataFrame:
+    """The rows stored so far, with their folder."""
+    return spark.read.schema(T.StructType([*INGESTED_SCHEMA, T.StructField("shelf", T.IntegerType())])).parquet(table_path)
+
+
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
     """The rows stored so far."""
-    return spark.read.schema(INGESTED_SCHEMA).parquet(table_path)
+    return _shelved(spark, table_path).drop("shelf")
 
 
 def _start_results(spark: SparkSession, table_path: str, results_path: str, checkpoint_path: str, name: str,
@@ -96,7 +115,7 @@ def _start_results(spark: SparkSession, table_path: str, results_path: str, chec
     stream = spark.readStream.schema(INGESTED_SCHEMA).option("basePath", table_path).parquet(table_path)
 
     def replace_touched(batch: DataFrame, batch_id: int) -> None:
-        rows = of_same_exports(read_ingested(spark, table_path), batch)
+        rows = of_same_exports(_shelved(spark, table_path), batch)
         write_runs(compute(rows), results_path, order=("task_id",))
 
     return (

@@ -93,3 +93,13 @@ def test_export_names_of_digits_stay_text(spark, scratch_dir):
     assert {r.source_file for r in ingest.current_material_totals(spark, totals).collect()} == {"0101", "0202"}
     (pair,) = ingest.current_diff_counts(spark, counts).collect()
     assert (pair.before_file, pair.after_file, pair.both_rows) == ("0101", "0202", 1)
+
+
+def test_folders_of_the_stored_table_do_not_grow_with_exports(spark, scratch_dir):
+    landing, table = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "table")
+    _deliver(spark, landing, "d0", [assignment(i, "A1", "M1", "Material", "B1", "1", "1", "1", source_file=f"F{i}.xlsx") for i in range(60)])
+    query = ingest.start_ingest(spark, os.path.join(landing, "*"), table, os.path.join(scratch_dir, "chk"))
+    query.processAllAvailable()
+    query.stop()
+    assert len([name for name in os.listdir(table) if "=" in name]) <= 32
+    assert {r.source_file for r in ingest.read_ingested(spark, table).collect()} == {f"F{i}.xlsx" for i in range(60)}
