@@ -7,6 +7,7 @@ that a job needs more than once is kept with ``materialize``.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,15 +93,18 @@ def create_table(spark: SparkSession, df: DataFrame, table_path: str, partition_
 
 
 def write_runs(df: DataFrame, path: str, order: tuple[str, ...] = ("row_ord",), run_column: str = "source_file",
-               mode: str = "overwrite") -> None:
+               mode: str = "overwrite", finish: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
     """Write ``df`` partitioned by run, rows of each run in ``order``.
 
     A range-partitioned sort on (run, order) splits even a very large run over many
     tasks, and each task's files hold a contiguous, sorted slice, so the files of a
     run read in part-number order give the run's rows in order.
+
+    The sort reads ``df`` twice, first for its ranges. Costly columns that rows are not sorted
+    by are better added by ``finish``, which is applied once, to the sorted rows.
     """
     keys = [run_column, *order]
     (
-        df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        finish(df.repartitionByRange(*keys).sortWithinPartitions(*keys))
         .write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(run_column).parquet(path)
     )

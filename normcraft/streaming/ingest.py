@@ -88,8 +88,8 @@ def start_ingest(spark: SparkSession, landing_path: str, table_path: str, checkp
             stored = of_same_exports(_shelved(spark, table_path), batch).select("row_ord")
             again = stored.join(batch.select("row_ord"), "row_ord", "left_semi")
             rows = rows.join(broadcast_bounded(again), "row_ord", "left_anti")
-        rows = clean_landing_rows(rows).withColumn("shelf", shelf("source_file"))
-        write_runs(rows, table_path, order=("source_file", "row_ord"), run_column="shelf", mode="append")
+        rows = rows.withColumn("shelf", shelf("source_file"))
+        write_runs(rows, table_path, order=("source_file", "row_ord"), run_column="shelf", mode="append", finish=clean_landing_rows)
 
     return (
         stream.writeStream.foreachBatch(append_new)
