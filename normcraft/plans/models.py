@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from normcraft.operators import quantities
-from normcraft.operators.joins import null_safe_keys
+from normcraft.operators.joins import broadcast_bounded, null_safe_keys
 from normcraft.operators.clean import TOTALS_COLUMNS
 from normcraft.plans.common import clean_rows, load, norms
+from normcraft.sources.storage import materialize
 
 # Levels of a fit, most specific first: name and grouping columns.
 FIT_LEVELS = (("item_resource", ("boq_file", "item_key", "rsrc_key")), ("resource", ("rsrc_key",)), ("overall", ()))
@@ -98,17 +99,20 @@ SCORE_LEVELS = (("pair", ("rsrc_key", "item_key")), ("resource", ("rsrc_key",)),
 
 
 def robust_scores(rows: DataFrame, keys: tuple[str, ...], features: list[str], name: str, accuracy: int = 10000) -> DataFrame:
-    """Struct column ``name``: group size, medians and modified z-scores of the features."""
+    """Struct column ``name``: group size, medians and modified z-scores of the features.
+
+    The statistics are stored, so that each is worked out once and small ones are sent to the rows.
+    """
     medians = rows.groupBy(*keys).agg(F.struct(
         F.count("*").alias("rows"), *(F.percentile_approx(f, 0.5, accuracy).alias(f"med_{f}") for f in features)
     ).alias("_median"))
-    rows = _attach(rows, medians, keys, "_median")
+    rows = _attach(rows, broadcast_bounded(materialize(medians, "medians")), keys, "_median")
     off = {f: F.abs(F.col(f) - F.col("_median")[f"med_{f}"]) for f in features}
     spreads = rows.groupBy(*keys).agg(F.struct(
         *(F.percentile_approx(off[f], 0.5, accuracy).alias(f"mad_{f}") for f in features),
         *(F.avg(off[f]).alias(f"mean_{f}") for f in features),
     ).alias("_spread"))
-    rows = _attach(rows, spreads, keys, "_spread")
+    rows = _attach(rows, broadcast_bounded(materialize(spreads, "spreads")), keys, "_spread")
 
     def score(f: str) -> Column:
         mad, mean = F.col("_spread")[f"mad_{f}"], F.col("_spread")[f"mean_{f}"]
@@ -129,6 +133,7 @@ def anomalous_assignment_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = clean_rows(load(spark, base_dir), columns=columns).withColumn(
         "unit_cost", F.when(F.col("budgeted") > 0, F.col("target_cost") / F.col("budgeted"))
     )
+    rows = materialize(rows.select("row_ord", "source_file", "task_key", "rsrc_key", "item_key", "budgeted", "unit_cost"), "scored-rows")
     for name, keys in SCORE_LEVELS:
         rows = robust_scores(rows, keys, ["budgeted", "unit_cost"], name)
     large = [F.when(F.col(name)["rows"] >= SMALL_GROUP, F.col(name)) for name, _ in SCORE_LEVELS]

@@ -218,3 +218,8 @@ def test_linked_activities_keep_size_estimates_small(spark):
     assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 1000
     assert {tuple(r) for r in found.collect()} == {
         *(("x", f"A{a:02}", "A00", 12) for a in order), ("y", "A00", "A00", 1), ("y", "A01", "A01", 2), ("y", "A02", "A01", 2)}
+
+
+def test_rows_are_scored_where_they_are_stored(spark, sf_small):
+    plan = models.anomalous_assignment_rows(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
